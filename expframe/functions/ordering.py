@@ -4,16 +4,17 @@ A window ``partitionBy(g).orderBy(o)`` sends every row of a group to one
 task. When one run or study holds a large share of all rows, that task
 becomes the straggler of the whole job. The helpers here instead
 
-1. range-partition the rows on ``(g, o)``: the sampled range bounds split a
-   hot group over many partitions and pack small groups together;
-2. number rows (or sum values) inside each (group, partition) slice;
+1. cut the key range ``(g, o)`` into slices at bounds taken from a small
+   sample: a hot group is split over many slices and small groups share one;
+2. number rows (or sum values) inside each (group, slice);
 3. add, per slice, the total of all earlier slices of the same group. The
    slice table has at most (groups x partitions) rows, so this window is
    small however skewed the data is.
 
-The order columns must make the order total (add a unique key as the last
-order column) so that recomputing a lost partition reproduces the same
-numbers.
+The slice of a row depends only on its key, so recomputing a lost
+partition reproduces the same slices. Rows with equal keys may swap
+positions between runs; add a unique key as the last order column when
+that matters.
 """
 
 from __future__ import annotations
@@ -51,35 +52,64 @@ def _window(group: Sequence[str]):
     return Window.partitionBy(*group) if group else Window
 
 
+def _slice_of(df: DataFrame, keys: list[str], n: int, seed: int = 17, per_slice: int = 16,
+              max_sample: int = 100_000) -> Column:
+    """Slice number of each row: how many sampled range bounds are <= the row's key.
+
+    A small sample of the keys (at most ``max_sample`` rows reach the driver)
+    fixes ``n - 1`` bounds once. The slice is then a pure function of the
+    key, so every task, retry and plan branch computes the same slices, and
+    a group holding a large share of the rows spreads over many slices.
+    """
+    total = df.count()
+    if total == 0 or n <= 1:
+        return F.lit(0)
+    want = min(total, n * per_slice, max_sample)
+    frac = min(1.0, 2.0 * want / total)
+    sample = df.select(*keys).sample(False, frac, seed).orderBy(*keys).limit(2 * want).collect()
+    if not sample:
+        return F.lit(0)
+    picks = []
+    for i in range(1, n):
+        b = tuple(sample[min(len(sample) - 1, int(i * len(sample) / n))])
+        if not picks or picks[-1] != b:
+            picks.append(b)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    bounds = F.array(*[F.struct(*[F.lit(v).cast(types[k]).alias(k) for k, v in zip(keys, b)]) for b in picks])
+    key = F.struct(*[F.col(k) for k in keys])
+    return F.size(F.filter(bounds, lambda bound: F.coalesce(bound <= key, F.lit(False))))
+
+
 def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
                    sums: dict[str, Column] | None = None, position: str | None = "pos",
                    num_partitions: int | None = None) -> DataFrame:
-    """Add 1-based ``position`` and inclusive running sums within each group.
+    """Add 1-based ``position`` and inclusive running sums within each group, ascending order.
 
     ``sums`` maps output name -> numeric Column; each output is the sum of
     that column over the group's rows up to and including the current row.
+    Order columns are ascending (negate a number for descending order).
     """
     sums = dict(sums or {})
     if position:
         sums[position] = F.lit(1)
     n = num_partitions or shuffle_partitions(df.sparkSession)
     group = list(group_cols)
-    order = _cols(order_cols)
+    order_names = [f"_o{i}" for i in range(len(order_cols))]
     tmp = {name: f"_v_{i}" for i, name in enumerate(sums)}
-    base = df.select("*", *[c.alias(tmp[name]) for name, c in sums.items()])
-    ranged = base.repartitionByRange(n, *_cols(group), *order).withColumn(_SLICE, F.spark_partition_id())
-    local_w = (Window.partitionBy(*group, _SLICE).orderBy(*order)
+    base = df.select("*", *[c.alias(o) for c, o in zip(_cols(order_cols), order_names)],
+                     *[c.alias(tmp[name]) for name, c in sums.items()])
+    base = base.withColumn(_SLICE, _slice_of(base, [*group, *order_names], n))
+    local_w = (Window.partitionBy(*group, _SLICE).orderBy(*order_names)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.select("*", *[F.sum(tmp[name]).over(local_w).alias(f"_l_{tmp[name]}") for name in sums])
-    slice_tot = ranged.groupBy(*group, _SLICE).agg(*[F.sum(tmp[name]).alias(f"_t_{tmp[name]}") for name in sums])
+    local = base.select("*", *[F.sum(tmp[name]).over(local_w).alias(f"_l_{tmp[name]}") for name in sums])
+    slice_tot = base.groupBy(*group, _SLICE).agg(*[F.sum(tmp[name]).alias(f"_t_{tmp[name]}") for name in sums])
     before_w = _window(group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = slice_tot.select(*group, _SLICE, *[
         F.coalesce(F.sum(f"_t_{tmp[name]}").over(before_w), F.lit(0)).alias(f"_o_{tmp[name]}")
         for name in sums])
     joined = join_null_safe(local, offsets, [*group, _SLICE])
-    out = joined.select(*df.columns, *[
+    return joined.select(*df.columns, *[
         (F.col(f"_o_{tmp[name]}") + F.col(f"_l_{tmp[name]}")).alias(name) for name in sums])
-    return out
 
 
 def positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],

@@ -76,7 +76,7 @@ def build_vocabulary(documents: DataFrame, vocab_size: int = 30000, text_col: st
     toks = documents.select(F.explode(whitespace_tokens(F.col(text_col))).alias("token"))
     counts = toks.groupBy("token").agg(F.count(F.lit(1)).alias("_n"))
     top = counts.orderBy(F.desc("_n"), "token").limit(vocab_size - 2)
-    ranked = positions(top, [], [F.desc("_n"), "token"], name="_r")
+    ranked = positions(top, [], [-F.col("_n"), "token"], name="_r")
     return ranked.select("token", (F.col("_r") + 1).cast("int").alias("id"))
 
 

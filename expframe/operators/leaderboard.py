@@ -60,7 +60,8 @@ def merge_leaderboard(existing: DataFrame | None, summaries: DataFrame,
     allrows = parts[0] if len(parts) == 1 else parts[1].unionByName(parts[0])
     order = F.struct("_side", "_old", "_n1", "logged_at", "run_id", "_n2", "task", "_m", "_s")
     firsts = allrows.groupBy(*DESCRIPTOR).agg(F.min(order).alias("_o"))
-    ranked = positions(firsts, [], ["_o", *DESCRIPTOR])
+    order_fields = ["_side", "_old", "_n1", "logged_at", "run_id", "_n2", "task", "_m", "_s"]
+    ranked = positions(firsts, [], [*[F.col("_o")[f] for f in order_fields], *DESCRIPTOR])
     return ranked.select(F.col("pos").cast("bigint").alias("pos"), *DESCRIPTOR)
 
 
