@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from expframe.session import shuffle_partitions
+from expframe.session import shuffle_partitions, work_dir
 
 _SLICE = "_slice"
 
@@ -52,23 +52,32 @@ def _window(group: Sequence[str]):
     return Window.partitionBy(*group) if group else Window
 
 
-def _slice_of(df: DataFrame, keys: list[str], n: int, seed: int = 17, per_slice: int = 16,
-              max_sample: int = 100_000) -> Column:
-    """Slice number of each row: how many sampled range bounds are <= the row's key.
+# Inputs up to this many rows are numbered in one slice per group: a
+# group that small sorts in one task in about a second.
+SINGLE_SLICE_ROWS = 1_000_000
 
-    A small sample of the keys (at most ``max_sample`` rows reach the driver)
-    fixes ``n - 1`` bounds once. The slice is then a pure function of the
-    key, so every task, retry and plan branch computes the same slices, and
-    a group holding a large share of the rows spreads over many slices.
+
+def _sliced(df: DataFrame, keys: list[str], n: int, seed: int = 17, per_slice: int = 16,
+            max_sample: int = 100_000) -> DataFrame:
+    """``df`` with a ``_slice`` column: how many sampled range bounds are <= the row's key.
+
+    Small inputs get one slice. Larger ones are checkpointed (so the
+    upstream plan runs once), then a small sample of the keys (at most
+    ``max_sample`` rows reach the driver) fixes ``n - 1`` bounds. The slice
+    is a pure function of the key, so every task, retry and plan branch
+    computes the same slices, and a group holding a large share of the rows
+    spreads over many slices.
     """
     total = df.count()
-    if total == 0 or n <= 1:
-        return F.lit(0)
+    if total <= SINGLE_SLICE_ROWS or n <= 1:
+        return df.withColumn(_SLICE, F.lit(0))
+    work_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     want = min(total, n * per_slice, max_sample)
     frac = min(1.0, 2.0 * want / total)
     sample = df.select(*keys).sample(False, frac, seed).orderBy(*keys).limit(2 * want).collect()
     if not sample:
-        return F.lit(0)
+        return df.withColumn(_SLICE, F.lit(0))
     picks = []
     for i in range(1, n):
         b = tuple(sample[min(len(sample) - 1, int(i * len(sample) / n))])
@@ -77,7 +86,7 @@ def _slice_of(df: DataFrame, keys: list[str], n: int, seed: int = 17, per_slice:
     types = {f.name: f.dataType for f in df.schema.fields}
     bounds = F.array(*[F.struct(*[F.lit(v).cast(types[k]).alias(k) for k, v in zip(keys, b)]) for b in picks])
     key = F.struct(*[F.col(k) for k in keys])
-    return F.size(F.filter(bounds, lambda bound: F.coalesce(bound <= key, F.lit(False))))
+    return df.withColumn(_SLICE, F.size(F.filter(bounds, lambda bound: F.coalesce(bound <= key, F.lit(False)))))
 
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
@@ -98,7 +107,7 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     tmp = {name: f"_v_{i}" for i, name in enumerate(sums)}
     base = df.select("*", *[c.alias(o) for c, o in zip(_cols(order_cols), order_names)],
                      *[c.alias(tmp[name]) for name, c in sums.items()])
-    base = base.withColumn(_SLICE, _slice_of(base, [*group, *order_names], n))
+    base = _sliced(base, [*group, *order_names], n)
     local_w = (Window.partitionBy(*group, _SLICE).orderBy(*order_names)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = base.select("*", *[F.sum(tmp[name]).over(local_w).alias(f"_l_{tmp[name]}") for name in sums])

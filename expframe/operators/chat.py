@@ -32,6 +32,25 @@ def messages(prompt_v: Column) -> Column:
                                                J.as_text(J.field(m, "$.content")).alias("content")))
 
 
+def extended_conversation(sampling_v: Column, match_v: Column, choice: Column) -> Column:
+    """The prompt's messages plus the answer as an assistant message flagged with correctness.
+
+    ``sampling_v`` / ``match_v`` are the parsed first sampling and match
+    payloads (null when absent) and ``choice`` the first string grader
+    choice. A prompt that is not a list of messages gives an empty list.
+    """
+    prompt_msgs = messages(J.field(sampling_v, "$.prompt"))
+    sampled = J.string_list_at(sampling_v, "$.sampled")
+    correct = (F.when(match_v.isNotNull(), J.boolean_at(match_v, "$.correct"))
+               .when(choice.isNotNull(), choice == "Y"))
+    answer = F.struct(F.lit("assistant").alias("role"), F.array_join(sampled, "\n").alias("content"),
+                      correct.alias("correct"))
+    convo = F.transform(prompt_msgs, lambda m: F.struct(m["role"].alias("role"), m["content"].alias("content"),
+                                                        F.lit(None).cast("boolean").alias("correct")))
+    return F.when(prompt_msgs.isNotNull(), F.concat(convo, F.array(answer))).otherwise(
+        F.array().cast("array<struct<role:string,content:string,correct:boolean>>"))
+
+
 def append_completion(log: DataFrame) -> DataFrame:
     """Each sample's chat prompt followed by its answer as an assistant message.
 
@@ -41,31 +60,20 @@ def append_completion(log: DataFrame) -> DataFrame:
     an empty conversation.
     """
     s = sample_lines(log).where(F.col("first_sampling").isNotNull())
-    ev = object_events(log).where(F.col("type") == "metrics")
-    ch = J.string_at(F.col("_v"), "$.choice")
-    choice = (ev.where(ch.isNotNull()).groupBy("run_id", "sample_id")
-              .agg(F.min_by(ch, "line_no").alias("_choice")))
-    v = F.col("first_sampling._v")
-    prompt_msgs = messages(J.field(v, "$.prompt"))
-    sampled = J.string_list_at(v, "$.sampled")
-    correct = (F.when(F.col("first_match").isNotNull(), J.boolean_at(F.col("first_match._v"), "$.correct"))
-               .when(F.col("_choice").isNotNull(), F.col("_choice") == "Y"))
-    answer = F.struct(F.lit("assistant").alias("role"), F.array_join(sampled, "\n").alias("content"),
-                      correct.alias("correct"))
-    convo = F.transform(prompt_msgs, lambda m: F.struct(m["role"].alias("role"), m["content"].alias("content"),
-                                                        F.lit(None).cast("boolean").alias("correct")))
-    extended = F.when(prompt_msgs.isNotNull(), F.concat(convo, F.array(answer))).otherwise(
-        F.array().cast("array<struct<role:string,content:string,correct:boolean>>"))
-    return (s.join(choice, ["run_id", "sample_id"], "left")
-            .select("run_id", "sample_id", extended.alias("extended")))
+    return s.select("run_id", "sample_id", extended_conversation(
+        F.col("first_sampling._v"), F.col("first_match._v"), F.col("first_choice")).alias("extended"))
 
 
-def render_markdown(convos: DataFrame, col: str = "extended") -> DataFrame:
-    """``# role`` headings followed by the content, one block per message."""
-    md = F.array_join(F.transform(col, lambda m: F.concat(
+def markdown_of(col: Column) -> Column:
+    """``# role`` heading, content and a blank line per message, concatenated."""
+    return F.array_join(F.transform(col, lambda m: F.concat(
         F.lit("# "), F.coalesce(m["role"], F.lit("")), F.lit("\n"),
         F.coalesce(m["content"], F.lit("")), F.lit("\n\n"))), "")
-    return convos.select("run_id", "sample_id", md.alias("markdown"))
+
+
+def render_markdown(convos: DataFrame, col: str = "extended") -> DataFrame:
+    """``# role`` headings followed by the content, one block per message."""
+    return convos.select("run_id", "sample_id", markdown_of(F.col(col)).alias("markdown"))
 
 
 # The stylesheet of rendered transcripts; include it once per report page.
@@ -80,12 +88,8 @@ HTML_STYLE = """<style>
 </style>"""
 
 
-def render_html(convos: DataFrame, col: str = "extended") -> DataFrame:
-    """One escaped HTML bubble per message, classed by role and correctness.
-
-    A null flag adds no correctness class; the stylesheet is kept apart
-    (``HTML_STYLE``) so it is not repeated on every row.
-    """
+def html_of(col: Column) -> Column:
+    """One escaped HTML bubble per message, classed by role and correctness."""
     def bubble(m):
         role = F.coalesce(m["role"], F.lit(""))
         role_class = F.regexp_replace(F.lower(role), "[^a-z0-9_-]", "_")
@@ -94,8 +98,16 @@ def render_html(convos: DataFrame, col: str = "extended") -> DataFrame:
         return F.concat(F.lit('<div class="msg role-'), role_class, verdict, F.lit('"><b>'),
                         html_escape(role), F.lit("</b><br>"),
                         html_escape(F.coalesce(m["content"], F.lit(""))), F.lit("</div>"))
-    html = F.concat(F.lit('<div class="chat">\n'), F.array_join(F.transform(col, bubble), "\n"), F.lit("\n</div>"))
-    return convos.select("run_id", "sample_id", html.alias("html"))
+    return F.concat(F.lit('<div class="chat">\n'), F.array_join(F.transform(col, bubble), "\n"), F.lit("\n</div>"))
+
+
+def render_html(convos: DataFrame, col: str = "extended") -> DataFrame:
+    """One escaped HTML bubble per message, classed by role and correctness.
+
+    A null flag adds no correctness class; the stylesheet is kept apart
+    (``HTML_STYLE``) so it is not repeated on every row.
+    """
+    return convos.select("run_id", "sample_id", html_of(F.col(col)).alias("html"))
 
 
 def render_chat_template(log: DataFrame, template: dict[str, tuple[str, str]] | None = None) -> DataFrame:

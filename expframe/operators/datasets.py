@@ -6,7 +6,7 @@ so every result is the same at any partition count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from expframe.functions.joins import bounded_broadcast
@@ -76,16 +76,21 @@ def build_vocabulary(documents: DataFrame, vocab_size: int = 30000, text_col: st
     toks = documents.select(F.explode(whitespace_tokens(F.col(text_col))).alias("token"))
     counts = toks.groupBy("token").agg(F.count(F.lit(1)).alias("_n"))
     top = counts.orderBy(F.desc("_n"), "token").limit(vocab_size - 2)
-    ranked = positions(top, [], [-F.col("_n"), "token"], name="_r")
+    # The numbering window sees at most vocab_size - 2 rows (the limit above).
+    ranked = top.withColumn("_r", F.row_number().over(Window.orderBy(F.desc("_n"), "token")))
     return ranked.select("token", (F.col("_r") + 1).cast("int").alias("id"))
 
 
 def encode_text(documents: DataFrame, vocab: DataFrame, max_length: int = 128, text_col: str = "text",
-                id_col: str = "doc_id") -> DataFrame:
-    """Fixed-length token ids and attention mask per document (truncate, then pad with 0)."""
+                id_col: str = "doc_id", vocab_rows_bounded: bool = False) -> DataFrame:
+    """Fixed-length token ids and attention mask per document (truncate, then pad with 0).
+
+    ``vocab_rows_bounded`` says the vocabulary's row count is already capped
+    (as by ``build_vocabulary``), so it is broadcast without a size check.
+    """
     first = documents.select(id_col, F.slice(whitespace_tokens(F.col(text_col)), 1, max_length).alias("_t"))
     exploded = first.select(id_col, F.posexplode("_t").alias("_p", "token"))
-    vb = bounded_broadcast(vocab, max_rows=1_000_000)
+    vb = F.broadcast(vocab) if vocab_rows_bounded else bounded_broadcast(vocab, max_rows=1_000_000)
     ids = exploded.join(vb, "token", "left").select(id_col, "_p", F.coalesce("id", F.lit(1)).alias("id"))
     per_doc = ids.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("_p", "id"))).alias("_ids"))
     full = first.select(id_col).join(per_doc, id_col, "left")

@@ -89,7 +89,9 @@ def sample_lines(log: DataFrame) -> DataFrame:
     """Per sample, the first line of each main event type, in one aggregation.
 
     Columns: run_id, sample_id, and for sampling / match / metrics the first
-    line as a struct (``line_no``, ``_v``) or null when the sample has none.
+    line as a struct (``line_no``, ``created_at``, ``_v``) or null when the
+    sample has none, plus ``first_choice``: the string ``choice`` of the
+    first metrics line that has one.
     """
     ev = object_events(log)
     aggs = []
@@ -97,6 +99,9 @@ def sample_lines(log: DataFrame) -> DataFrame:
         is_t = F.col("type") == t
         aggs.append(F.min_by(F.when(is_t, F.struct("line_no", "created_at", "_v")),
                              F.when(is_t, F.col("line_no"))).alias(f"first_{t}"))
+    choice = J.string_at(F.col("_v"), "$.choice")
+    has_choice = (F.col("type") == "metrics") & choice.isNotNull()
+    aggs.append(F.min_by(F.when(has_choice, choice), F.when(has_choice, F.col("line_no"))).alias("first_choice"))
     return ev.groupBy("run_id", "sample_id").agg(*aggs)
 
 

@@ -116,21 +116,29 @@ def apply_pruning(decisions: DataFrame) -> DataFrame:
 
 
 def successive_halving(steps: DataFrame, studies: DataFrame, trials: DataFrame, group_cols: list[str],
-                       rung_step: Column, max_rungs: int, r: int = 1, eta: int = 3) -> DataFrame:
-    """Successive halving within each group; ``rung_step(k)`` is built from column ``_k``.
+                       rung_step: Column, r: int = 1, eta: int = 3) -> DataFrame:
+    """Successive halving within each group; ``rung_step`` is built from column ``_k``.
 
     At rung k the contenders are surviving trials with a value at the rung's
     step; the best ``max(1, n // eta)`` (NaN worst; ties by number, trial_id)
-    go on and the others are pruned there. The number of rungs is
-    logarithmic in the longest history, and each rung's survivors are
-    checkpointed to keep the plan short.
+    go on and the others are pruned there. Only rows at rung steps
+    (r * eta^j - 1) matter, so they are selected once and checkpointed; the
+    number of rungs is logarithmic in the longest history, and each rung's
+    decisions are checkpointed to keep the plan short.
     """
     work_dir(steps.sparkSession)
     s = _steps_with_direction(steps, studies).join(trials.select("trial_id", "number"), "trial_id")
-    base = s.select(*group_cols, "trial_id", "number", "step", "value", "_min")
-    alive = base.select(*group_cols, "trial_id").distinct()
+    all_rows = s.select(*group_cols, "trial_id", "number", "step", "value", "_min")
+    with_values = all_rows.select(*group_cols, "trial_id").distinct()
+    max_step = all_rows.agg(F.max("step")).first()[0]
+    rung_steps, j = [], 0
+    while max_step is not None and r * eta ** j - 1 <= max_step:
+        rung_steps.append(r * eta ** j - 1)
+        j += 1
+    base = all_rows.where(F.col("step").isin(rung_steps)).checkpoint()
+    alive = with_values
     results = []
-    for k in range(max_rungs):
+    for k in range(max(len(rung_steps), 1)):
         at = base.withColumn("_k", F.lit(k)).where(F.col("step") == rung_step)
         cont = at.join(alive, [*group_cols, "trial_id"], "left_semi")
         nan_last = F.isnan("value").cast("int")
@@ -149,25 +157,13 @@ def successive_halving(steps: DataFrame, studies: DataFrame, trials: DataFrame,
     per_trial = allr.groupBy("trial_id").agg(
         F.max("_rung").cast("int").alias("last_rung"),
         F.min(F.when(~F.col("_survive"), F.col("step"))).alias("pruned_at_step"))
-    with_values = base.select(*group_cols, "trial_id").distinct()
     return with_values.join(per_trial, "trial_id", "left").select(
         *group_cols, "trial_id", "pruned_at_step", "last_rung")
 
 
-def _rungs_needed(steps: DataFrame, r: int, eta: int, offset: int = 0) -> int:
-    max_step = steps.agg(F.max("step")).first()[0]
-    if max_step is None:
-        return 1
-    k = 0
-    while r * eta ** (offset + k) - 1 <= max_step:
-        k += 1
-    return max(k, 1)
-
-
 def prune_halving(steps: DataFrame, studies: DataFrame, trials: DataFrame, r: int = 1, eta: int = 3) -> DataFrame:
-    rungs = _rungs_needed(steps, r, eta)
     rung_step = F.lit(r) * F.pow(F.lit(eta), F.col("_k")).cast("bigint") - 1
-    out = successive_halving(steps, studies, trials, ["study_id"], rung_step, rungs, r, eta)
+    out = successive_halving(steps, studies, trials, ["study_id"], rung_step, r, eta)
     return out.select("study_id", "trial_id", "pruned_at_step", "last_rung")
 
 
@@ -175,9 +171,8 @@ def prune_hyperband(steps: DataFrame, studies: DataFrame, trials: DataFrame, r:
                     eta: int = 3) -> DataFrame:
     """Hyperband: bracket b = number mod n_brackets runs halving from step r * eta^b - 1."""
     n_brackets = int(math.floor(math.log(max_resource / r, eta) + 1e-9)) + 1
-    rungs = _rungs_needed(steps, r, eta)
     t = trials.select("trial_id", "number", (F.col("number") % n_brackets).cast("int").alias("bracket"))
     s = steps.join(t.select("trial_id", "bracket"), "trial_id")
     rung_step = F.lit(r) * F.pow(F.lit(eta), F.col("bracket") + F.col("_k")).cast("bigint") - 1
-    out = successive_halving(s, studies, trials, ["study_id", "bracket"], rung_step, rungs, r, eta)
+    out = successive_halving(s, studies, trials, ["study_id", "bracket"], rung_step, r, eta)
     return out.select("study_id", "trial_id", F.col("bracket").cast("int"), "pruned_at_step", "last_rung")

@@ -61,18 +61,21 @@ def evals_table(log: DataFrame, runs: DataFrame, rates: DataFrame) -> DataFrame:
     """One wide row per sample with a stable schema.
 
     Columns: the three model-call levels; the first match and metrics events
-    flattened under ``match_`` and ``metrics_``; run settings; the first
-    call's price; and the conversation with its answer as a list plus
-    Markdown and HTML transcripts. All joins are on (run_id, sample_id)
-    except the per-run settings, which AQE broadcasts or splits when one run
-    is much larger than the others.
+    flattened under ``match_`` and ``metrics_``; the conversation with its
+    answer plus Markdown and HTML transcripts; the first call's price; and
+    the run settings. Per-sample values come from one aggregation and one
+    three-row window per sample, joined on (run_id, sample_id); transcripts
+    and prices are columns of that row. Only the per-run settings and the
+    per-model rates are joined on other keys (AQE broadcasts them when small
+    and splits a run that is much larger than the others).
     """
     key = ["run_id", "sample_id"]
     levels = evallog.pivot_levels(log)
-    firsts = evallog.sample_lines(log)
+    firsts = evallog.sample_lines(log).where(F.col("first_sampling").isNotNull())
     m = F.col("first_match._v")
     x = F.col("first_metrics._v")
-    events = firsts.select(
+    convo = chat.extended_conversation(F.col("first_sampling._v"), m, F.col("first_choice"))
+    per_sample = firsts.select(
         *key,
         J.boolean_at(m, "$.correct").alias("match_correct"),
         J.string_list_at(m, "$.expected").alias("match_expected"),
@@ -81,17 +84,23 @@ def evals_table(log: DataFrame, runs: DataFrame, rates: DataFrame) -> DataFrame:
         J.string_at(x, "$.choice").alias("metrics_choice"),
         J.number_at(x, "$.score").alias("metrics_score"),
         J.number_at(x, "$.sacrebleu_sentence_score").alias("metrics_sacrebleu_sentence_score"),
-        J.string_list_at(x, "$.expected").alias("metrics_expected"))
-    convo = chat.append_completion(log)
-    md = chat.render_markdown(convo)
-    html = chat.render_html(convo)
+        J.string_list_at(x, "$.expected").alias("metrics_expected"),
+        convo.alias("extended"))
+    per_sample = per_sample.select("*", chat.markdown_of(F.col("extended")).alias("markdown"),
+                                   chat.html_of(F.col("extended")).alias("html"))
     settings = evallog.annotate_runs(runs, log)
-    price = costs.price_completions(log, runs, rates).select(*key, "model_name", "rate_pattern", "completion_cost")
-    wide = (levels.join(events, key, "left")
-            .join(convo, key, "left").join(md, key, "left").join(html, key, "left")
-            .join(price, key, "left")
-            .join(settings, "run_id", "left"))
-    return wide
+    models = runs.select("run_id", "model_name")
+    rated = models.join(costs.match_rates(models, rates), "model_name", "left").select(
+        "run_id", "model_name", "rate_pattern", "usd_per_1k")
+    wide = levels.join(per_sample, key, "inner").join(rated, "run_id", "left").join(settings, "run_id", "left")
+    cost = F.when(F.col("rate_pattern").isNull(), F.lit(0.0)).otherwise(
+        F.col("usd_per_1k") / 1000 * F.col("usage_total_tokens"))
+    cols = [c for c in wide.columns if c not in ("usd_per_1k",)]
+    out = wide.select(*cols, cost.alias("completion_cost"))
+    order = (levels.columns + [c for c in per_sample.columns if c not in key]
+             + ["model_name", "rate_pattern", "completion_cost", "completion_fns", "eval_name",
+                "registry_version", "override_prompt"])
+    return out.select(*order)
 
 
 def stringify_nested(wide: DataFrame, keep: tuple[str, ...] = ("html",)) -> DataFrame:

@@ -34,7 +34,7 @@ def shard_batches(spark: SparkSession, base: str) -> DataFrame:
 
 def encode_text(spark: SparkSession, base: str) -> DataFrame:
     docs = Tables(spark, base).documents
-    return datasets.encode_text(docs, datasets.build_vocabulary(docs, 30000))
+    return datasets.encode_text(docs, datasets.build_vocabulary(docs, 30000), vocab_rows_bounded=True)
 
 
 def predict_labels(spark: SparkSession, base: str) -> DataFrame:
