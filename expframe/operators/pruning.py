@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from expframe.functions.ordering import exact_percentiles, positions
+from expframe.operators.trials import METRIC_HISTORY_STEPS_SQL as _STEPS_SQL
 from expframe.operators.trials import single_objective
 from expframe.session import work_dir
 
@@ -144,7 +145,7 @@ def successive_halving(steps: DataFrame, studies: DataFrame, trials: DataFrame,
         nan_last = F.isnan("value").cast("int")
         key = F.when(F.col("_min"), F.col("value")).otherwise(-F.col("value"))
         ranked = positions(cont.withColumn("_nan", nan_last).withColumn("_key", key), group_cols,
-                           ["_nan", "_key", "number", "trial_id"], name="_pos")
+                           ["_nan", "_key", F.col("number").isNull(), "number", "trial_id"], name="_pos")
         counts = cont.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
         decided = ranked.join(counts, group_cols).withColumn(
             "_survive", F.col("_pos") <= F.greatest(F.lit(1), F.floor(F.col("_n") / eta)))
@@ -176,3 +177,58 @@ def prune_hyperband(steps: DataFrame, studies: DataFrame, trials: DataFrame, r:
     rung_step = F.lit(r) * F.pow(F.lit(eta), F.col("bracket") + F.col("_k")).cast("bigint") - 1
     out = successive_halving(s, studies, trials, ["study_id", "bracket"], rung_step, r, eta)
     return out.select("study_id", "trial_id", F.col("bracket").cast("int"), "pruned_at_step", "last_rung")
+
+
+# Reference SQL for DuckDB.
+
+_DUCK_STEPS = _STEPS_SQL.replace(
+    "select study_id, trial_id, metric, _step, logged_at,", ", s0 as (select study_id, trial_id, metric, _step, logged_at,", 1
+).replace("from x\n", "from x),\n", 1) + """so as (select study_id, coalesce(objectives[1].goal = 'minimize', false) as mn from studies
+  where len(objectives) = 1),
+s as (select s0.*, so.mn from s0 join so using (study_id)),
+b as (select *, case when mn then min(case when not vnan then value end) over w
+                     else max(case when not vnan then value end) over w end as best_so_far
+      from s window w as (partition by trial_id order by step rows unbounded preceding))
+"""
+
+
+def _percentile_sql(q_min: float) -> str:
+    return _DUCK_STEPS + f"""
+, base as (select study_id, step, count(*) as n,
+             case when any_value(mn) then quantile_cont(value, {q_min}) else quantile_cont(value, {1 - q_min}) end as q
+           from s where not vnan group by all),
+j as (select b.*, case when base.n >= 5 then base.q end as baseline from b left join base using (study_id, step))
+select study_id, trial_id, step, value, best_so_far, baseline,
+  coalesce(step >= 0 and baseline is not null and (best_so_far is null or
+    case when mn then best_so_far > baseline else best_so_far < baseline end), false) as should_prune
+from j
+"""
+
+
+PRUNE_MEDIAN_SQL = _percentile_sql(0.5)
+PRUNE_PERCENTILE_SQL = _percentile_sql(0.25)
+
+PRUNE_THRESHOLD_SQL = _DUCK_STEPS + """
+select study_id, trial_id, step, value, (vnan or value < 0.0 or value > 5.0) as should_prune from s
+"""
+
+PRUNE_PATIENT_SQL = _DUCK_STEPS + """
+, p as (select *,
+    case when mn then min(case when not vnan then value end) over wb
+         else max(case when not vnan then value end) over wb end as bef,
+    case when mn then min(case when not vnan then value end) over wr
+         else max(case when not vnan then value end) over wr end as rec
+  from s window wb as (partition by trial_id order by step rows between unbounded preceding and 3 preceding),
+                wr as (partition by trial_id order by step rows between 2 preceding and current row))
+select study_id, trial_id, step, value,
+  coalesce(step >= 3 and bef is not null and rec is not null and
+    case when mn then rec > bef - 0.001 else rec < bef + 0.001 end, false) as should_prune
+from p
+"""
+
+APPLY_PRUNING_SQL = PRUNE_MEDIAN_SQL.replace("select study_id, trial_id, step, value, best_so_far, baseline,\n  coalesce(",
+                                             ", d as (select study_id, trial_id, step, value, coalesce(", 1) + """)
+, c as (select trial_id, min(step) filter (where should_prune) as cut from d group by trial_id)
+select d.study_id, d.trial_id, d.step, d.value, c.cut is not null as pruned from d join c using (trial_id)
+where c.cut is null or d.step <= c.cut
+"""

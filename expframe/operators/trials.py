@@ -17,6 +17,12 @@ from expframe.functions import json as J
 from expframe.functions.ordering import positions, running_totals
 
 
+def round_half_away(x: Column, digits: int) -> Column:
+    """Round the binary value ``x * 10^digits`` half away from zero, then scale back."""
+    scale = float(10 ** digits)
+    return F.when(F.isnan(x), x).otherwise(F.round(x * scale) / scale)
+
+
 def minimizes(goal: Column) -> Column:
     return F.coalesce(goal == "minimize", F.lit(False))
 
@@ -40,11 +46,12 @@ def metric_history_steps(history: DataFrame, trials: DataFrame, studies: DataFra
 
 
 METRIC_HISTORY_STEPS_SQL = """
-with h as (select distinct * from metric_history where value is not null),
+with h as (select distinct *, value::varchar in ('nan', '-nan') as vnan from metric_history where value is not null),
 o as (select study_id, unnest(objectives).name as metric from studies),
 x as (select t.study_id, t.trial_id, h.* from h join trials t using (run_id) join o on o.study_id = t.study_id and o.metric = h.metric)
 select study_id, trial_id, metric, _step, logged_at,
-  (row_number() over (partition by trial_id, metric order by _step, logged_at, value) - 1)::bigint as step, value
+  (row_number() over (partition by trial_id, metric order by _step, logged_at, value) - 1)::bigint as step, value,
+  vnan
 from x
 """
 
@@ -107,7 +114,7 @@ def failure_streaks(outcomes: DataFrame, studies: DataFrame, limit: int = 3) ->
          .select("study_id", "trial_id", "number", "ended_at",
                  (F.col("state") == "COMPLETE").cast("int").alias("_c"),
                  ((F.col("state") == "FAIL") & (F.col("run_state") == "finished")).cast("int").alias("_f")))
-    cum = running_totals(t, ["study_id"], ["ended_at", "number", "trial_id"],
+    cum = running_totals(t, ["study_id"], ["ended_at", F.col("number").isNull(), "number", "trial_id"],
                          {"_cc": F.col("_c"), "_cf": F.col("_f")}, position=None)
     # Misconfigured count at each COMPLETE trial opens an island of the same id.
     resets = cum.where(F.col("_c") == 1).select("study_id", F.col("_cc").alias("_island"),
@@ -117,7 +124,8 @@ def failure_streaks(outcomes: DataFrame, studies: DataFrame, limit: int = 3) ->
     in_island = F.col("_cf") - F.coalesce(F.col("_base"), F.lit(0))
     hits = x.where(in_island == limit)
     return hits.groupBy("study_id").agg(
-        F.min_by(F.struct("trial_id", "number"), F.struct("ended_at", "number", "trial_id")).alias("_t")
+        F.min_by(F.struct("trial_id", "number"),
+                 F.struct("ended_at", F.col("number").isNull(), "number", "trial_id")).alias("_t")
     ).select("study_id", F.col("_t.trial_id").alias("trial_id"), F.col("_t.number").alias("number"))
 
 
@@ -135,7 +143,7 @@ def trial_summary(outcomes: DataFrame, history: DataFrame, trials: DataFrame, st
     best_arr = F.when(single, best_single).otherwise(F.col("final_values"))
     return c.select("study_id", "trial_id", "number", "state",
                     F.when(single, F.col("n_values")).cast("bigint").alias("num_metrics"),
-                    F.transform(best_arr, lambda x: F.round(x, 5)).alias("best"))
+                    F.transform(best_arr, lambda x: round_half_away(x, 5)).alias("best"))
 
 
 def recent_trials(summary: DataFrame, n: int = 10) -> DataFrame:
@@ -152,7 +160,8 @@ def study_best_trials(outcomes: DataFrame, studies: DataFrame) -> DataFrame:
     c = outcomes.where(F.col("state") == "COMPLETE").join(so, "study_id")
     v = F.col("final_values")[0]
     key = F.when(F.col("_min"), v).otherwise(-v)
-    cand = F.when(~F.isnan(v), F.struct(key.alias("k"), F.col("number"), F.col("trial_id")))
+    cand = F.when(~F.isnan(v), F.struct(key.alias("k"), F.col("number").isNull().alias("_nn"), F.col("number"),
+                                        F.col("trial_id")))
     agg = c.groupBy("study_id").agg(
         F.min(cand).alias("_best"), F.count(F.lit(1)).alias("n_complete"),
         F.min_by(F.struct("trial_id", "number", v.alias("value")), cand).alias("_t"))
@@ -187,9 +196,9 @@ def new_trials(trials: DataFrame, studies: DataFrame) -> DataFrame:
     """
     canon = F.coalesce(J.canonical("params"), F.col("params"))
     first = (trials.withColumn("_canon", canon).groupBy("study_id", "_canon")
-             .agg(F.min(F.struct("number", "trial_id")).alias("_f")))
+             .agg(F.min(F.struct(F.col("number").isNull().alias("_nn"), "number", "trial_id")).alias("_f")))
     kept = first.select("study_id", F.col("_f.number").alias("number"), F.col("_f.trial_id").alias("trial_id"))
-    ranked = positions(kept, ["study_id"], ["number", "trial_id"], name="seq")
+    ranked = positions(kept, ["study_id"], [F.col("number").isNull(), "number", "trial_id"], name="seq")
     caps = studies.select("study_id", "run_cap")
     return (ranked.join(caps, "study_id", "left")
             .where(F.col("run_cap").isNull() | (F.col("seq") <= F.col("run_cap")))
@@ -220,10 +229,85 @@ def learning_curves(history: DataFrame) -> DataFrame:
 LEARNING_CURVES_SQL = """
 with h as (select distinct * from metric_history),
 e as (select run_id, _step, logged_at, value from h where metric = 'epoch'),
-m as (select * from h where metric <> 'epoch' and value is not null and not isnan(value)),
+m as (select * from h where metric <> 'epoch' and value is not null and value::varchar not in ('nan', '-nan')),
 j as (select m.*, (select try_cast(trunc(e.value) as bigint) from e where e.run_id = m.run_id and e._step <= m._step
                    order by e._step desc, e.logged_at desc, e.value desc limit 1) as epoch from m)
 select run_id, metric, epoch, count(*) as n, avg(value) as mean_value,
   arg_max_null(value, (_step, logged_at, value)) as last_value
 from j group by all
 """
+
+
+# Reference SQL for DuckDB, built on the trial outcomes above.
+_DUCK_OUTCOMES = TRIAL_OUTCOMES_SQL.replace(
+    "select study_id, trial_id, number, state, case when state = 'COMPLETE' then vals end as final_values,\n"
+    "  coalesce(n1, 0)::bigint as n_values from st",
+    ", outc as (select study_id, trial_id, number, state, run_state, ended_at, params,\n"
+    "  case when state = 'COMPLETE' then vals end as final_values, coalesce(n1, 0)::bigint as n_values from st)")
+_DUCK_SINGLE = """, so as (select study_id, coalesce(objectives[1].goal = 'minimize', false) as mn from studies
+  where len(objectives) = 1)"""
+
+FAILURE_STREAKS_SQL = _DUCK_OUTCOMES + _DUCK_SINGLE + """
+, t as (select o.*, (state = 'COMPLETE')::int as c, (state = 'FAIL' and run_state = 'finished')::int as f
+        from outc o where study_id in (select study_id from so) and ended_at is not null),
+cum as (select *, sum(c) over w as cc, sum(f) over w as cf from t
+        window w as (partition by study_id order by ended_at, number, trial_id rows unbounded preceding)),
+base as (select study_id, cc as island, cf as b from cum where c = 1),
+hits as (select cum.* from cum left join base on cum.study_id = base.study_id and cum.cc = base.island
+         where f = 1 and cf - coalesce(b, 0) = 3)
+select study_id, arg_min_null(trial_id, (ended_at, number is null, number, trial_id)) as trial_id,
+  arg_min_null(number, (ended_at, number is null, number, trial_id)) as number from hits group by study_id
+"""
+
+TRIAL_SUMMARY_SQL = _DUCK_OUTCOMES + _DUCK_SINGLE + """
+, b as (select s.trial_id, min(value) lo, max(value) hi from s join so using (study_id)
+        where not vnan group by s.trial_id)
+select o.study_id, o.trial_id, o.number, o.state,
+  case when so.study_id is not null then o.n_values end::bigint as num_metrics,
+  case when so.study_id is not null then [round(case when so.mn then b.lo else b.hi end, 5)::double]
+       else list_transform(o.final_values, lambda x: round(x, 5)) end as best
+from outc o left join so using (study_id) left join b using (trial_id) where o.state = 'COMPLETE'
+"""
+
+RECENT_TRIALS_SQL = TRIAL_SUMMARY_SQL.replace(
+    "select o.study_id, o.trial_id, o.number, o.state,", ", summ as (select o.study_id, o.trial_id, o.number, o.state,"
+) + """)
+, r as (select *, row_number() over (partition by study_id order by number desc, trial_id desc) as rc from summ)
+select study_id, trial_id, 'trial-' || (number + 1)::varchar as label, rc::int as recency from r where rc <= 10
+"""
+
+STUDY_BEST_TRIALS_SQL = _DUCK_OUTCOMES + _DUCK_SINGLE + """
+, c as (select o.*, so.mn, o.final_values[1] as v from outc o join so using (study_id) where state = 'COMPLETE'),
+k as (select study_id, count(*) as n_complete,
+        arg_min_null(trial_id, (case when mn then v else -v end, number is null, number, trial_id)) filter (where v::varchar not in ('nan', '-nan')) as trial_id
+      from c group by study_id)
+select k.study_id, k.trial_id, c.number, c.v as value, k.n_complete from k join c using (trial_id)
+where k.trial_id is not null
+"""
+
+SHARED_PARAMS_SQL = _DUCK_OUTCOMES + """
+, c as (select * from outc where state = 'COMPLETE'),
+n as (select study_id, count(*) as n from c group by study_id),
+kv as (select c.study_id, c.trial_id, unnest(json_keys(params)) as param, params from c
+       where json_valid(params) and json_type(params) = 'OBJECT'),
+ty as (select study_id, param,
+         case when json_type(params, '$."' || param || '".value') in ('BIGINT', 'UBIGINT', 'DOUBLE') then 'number'
+              when json_type(params, '$."' || param || '".value') = 'VARCHAR' then 'string'
+              when json_type(params, '$."' || param || '".value') = 'BOOLEAN' then 'boolean' end as kind
+       from kv),
+per as (select study_id, param, count(*) k, count(distinct kind) types, count(*) filter (where kind is null) other
+        from ty group by all)
+select per.study_id, per.param from per join n using (study_id) where k = n and types = 1 and other = 0
+"""
+
+NEW_TRIALS_SQL = """
+with t as (select *, coalesce(case when json_valid(params) and json_type(params) = 'OBJECT' then
+    array_to_string(list_sort(list_transform(json_keys(params),
+      lambda k: k || '=' || json_extract(params, '$."' || k || '"')::varchar)), chr(31))
+  when json_valid(params) then json(params)::varchar end, params) as canon from trials),
+f as (select study_id, canon, min((number is null, number, trial_id)) as ft from t group by all),
+k as (select study_id, ft[2] as number, ft[3] as trial_id from f),
+r as (select k.*, row_number() over (partition by study_id order by number, trial_id) as seq from k)
+select r.study_id, r.trial_id, r.number, r.seq::bigint as seq from r left join studies s using (study_id)
+where s.run_cap is null or r.seq <= s.run_cap
+"""

@@ -51,7 +51,7 @@ JOBS: dict[str, Job] = {
 
 
 def _more_jobs() -> dict[str, Job]:
-    from expframe.operators import calls, catalog, datasets, latency, leaderboard, trials
+    from expframe.operators import calls, catalog, datasets, latency, leaderboard, pruning, trials
     from expframe.plans import suites as S, sweeps as W, training as R
     from expframe.sources import evallog as ingest
     from expframe.plans import ingest as I
@@ -72,22 +72,22 @@ def _more_jobs() -> dict[str, Job]:
         "latency_compare": Job(S.latency_compare, latency.LATENCY_COMPARE_SQL),
         "metric_history_steps": Job(W.metric_history_steps, trials.METRIC_HISTORY_STEPS_SQL),
         "trial_outcomes": Job(W.trial_outcomes, trials.TRIAL_OUTCOMES_SQL),
-        "failure_streaks": Job(W.failure_streaks),
-        "trial_summary": Job(W.trial_summary),
-        "recent_trials": Job(W.recent_trials),
-        "study_best_trials": Job(W.study_best_trials),
-        "shared_params": Job(W.shared_params),
-        "new_trials": Job(W.new_trials),
+        "failure_streaks": Job(W.failure_streaks, trials.FAILURE_STREAKS_SQL),
+        "trial_summary": Job(W.trial_summary, trials.TRIAL_SUMMARY_SQL),
+        "recent_trials": Job(W.recent_trials, trials.RECENT_TRIALS_SQL),
+        "study_best_trials": Job(W.study_best_trials, trials.STUDY_BEST_TRIALS_SQL),
+        "shared_params": Job(W.shared_params, trials.SHARED_PARAMS_SQL),
+        "new_trials": Job(W.new_trials, trials.NEW_TRIALS_SQL),
         "learning_curves": Job(W.learning_curves, trials.LEARNING_CURVES_SQL),
         "pareto_rank": Job(W.pareto_rank),
-        "prune_median": Job(W.prune_median),
+        "prune_median": Job(W.prune_median, pruning.PRUNE_MEDIAN_SQL),
         "prune_median_approx": Job(W.prune_median_approx),
-        "prune_percentile": Job(W.prune_percentile),
-        "prune_threshold": Job(W.prune_threshold),
-        "prune_patient": Job(W.prune_patient),
+        "prune_percentile": Job(W.prune_percentile, pruning.PRUNE_PERCENTILE_SQL),
+        "prune_threshold": Job(W.prune_threshold, pruning.PRUNE_THRESHOLD_SQL),
+        "prune_patient": Job(W.prune_patient, pruning.PRUNE_PATIENT_SQL),
         "prune_halving": Job(W.prune_halving),
         "prune_hyperband": Job(W.prune_hyperband),
-        "apply_pruning": Job(W.apply_pruning),
+        "apply_pruning": Job(W.apply_pruning, pruning.APPLY_PRUNING_SQL),
         "random_trials": Job(W.random_trials),
         "grid_trials": Job(W.grid_trials),
         "qmc_trials": Job(W.qmc_trials),
