@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from expframe.functions import json as J
+from expframe.functions.ordering import positions
 
 LEVEL_PREFIXES = ("", "modelgraded_", "meta_modelgraded_")
 
@@ -266,3 +267,28 @@ select run_id, completion_fns, eval_name, registry_version,
        else override_prompt end as override_prompt
 from j
 """
+
+
+def limit_samples(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """At most ``max_samples`` samples per run, the smallest sample ids first; 0 or unset means all.
+
+    Sample ids are ranked within each run by the distributed sample-sort in
+    ``functions.ordering``, so the largest run is split over many tasks.
+    """
+    samples = (event_rows(log).where(F.col("sample_id").isNotNull())
+               .select("run_id", "sample_id").distinct())
+    ranked = positions(samples, ["run_id"], ["sample_id"], name="_rank")
+    limits = runs.select("run_id", "max_samples")
+    n = F.col("max_samples")
+    return (ranked.join(limits, "run_id", "left")
+            .where(n.isNull() | (n == 0) | (F.col("_rank") <= n))
+            .select("run_id", "sample_id"))
+
+
+LIMIT_SAMPLES_SQL = """
+with s as (select distinct run_id, sample_id from eval_log
+           where spec is null and final_report is null and sample_id is not null),
+r as (select *, row_number() over (partition by run_id order by sample_id) as rk from s)
+select r.run_id, r.sample_id from r left join eval_runs e using (run_id)
+where e.max_samples is null or e.max_samples = 0 or r.rk <= e.max_samples
+"""

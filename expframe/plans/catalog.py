@@ -29,6 +29,7 @@ JOBS: dict[str, Job] = {
     "merge_on_key": Job(E.merge_on_key, evallog.MERGE_ON_KEY_SQL),
     "run_headers": Job(E.run_headers, evallog.RUN_HEADERS_SQL),
     "annotate_runs": Job(E.annotate_runs, evallog.ANNOTATE_RUNS_SQL),
+    "limit_samples": Job(E.limit_samples, evallog.LIMIT_SAMPLES_SQL),
     "price_completions": Job(E.price_completions, costs.PRICE_COMPLETIONS_SQL),
     "eval_run_totals": Job(E.eval_run_totals, costs.EVAL_RUN_TOTALS_SQL),
     "daily_token_spend": Job(E.daily_token_spend, costs.DAILY_TOKEN_SPEND_SQL),

@@ -37,6 +37,11 @@ def run_headers(spark: SparkSession, base: str) -> DataFrame:
     return evallog.run_headers(Tables(spark, base).eval_log)
 
 
+def limit_samples(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return evallog.limit_samples(t.eval_log, t.eval_runs)
+
+
 def annotate_runs(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return evallog.annotate_runs(t.eval_runs, t.eval_log)
