@@ -52,31 +52,30 @@ def _window(group: Sequence[str]):
     return Window.partitionBy(*group) if group else Window
 
 
-# Inputs up to this many rows are numbered in one slice per group: a
-# group that small sorts in one task in about a second.
+# Inputs up to this many rows are numbered with one window per group: a
+# group that small sorts in one task in about a second. Without a group
+# the whole input is one window, so the bound is lower.
 SINGLE_SLICE_ROWS = 1_000_000
+SINGLE_TASK_ROWS = 200_000
 
 
-def _sliced(df: DataFrame, keys: list[str], n: int, seed: int = 17, per_slice: int = 16,
-            max_sample: int = 100_000) -> DataFrame:
+def _small(total: int, group: Sequence[str]) -> bool:
+    return total <= (SINGLE_SLICE_ROWS if group else SINGLE_TASK_ROWS)
+
+
+def _with_slices(df: DataFrame, keys: list[str], n: int, total: int, seed: int = 17, per_slice: int = 16,
+                 max_sample: int = 100_000) -> DataFrame:
     """``df`` with a ``_slice`` column: how many sampled range bounds are <= the row's key.
 
-    Small inputs get one slice. Larger ones are checkpointed (so the
-    upstream plan runs once), then a small sample of the keys (at most
-    ``max_sample`` rows reach the driver) fixes ``n - 1`` bounds. The slice
-    is a pure function of the key, so every task, retry and plan branch
-    computes the same slices, and a group holding a large share of the rows
-    spreads over many slices.
+    A small sample of the keys (at most ``max_sample`` rows reach the
+    driver) fixes ``n - 1`` bounds. The slice is a pure function of the
+    key, so every task, retry and plan branch computes the same slices, and
+    a group holding a large share of the rows spreads over many slices.
     """
-    total = df.count()
-    if total <= SINGLE_SLICE_ROWS or n <= 1:
-        return df.withColumn(_SLICE, F.lit(0))
-    work_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
     want = min(total, n * per_slice, max_sample)
-    frac = min(1.0, 2.0 * want / total)
+    frac = min(1.0, 2.0 * want / max(total, 1))
     sample = df.select(*keys).sample(False, frac, seed).orderBy(*keys).limit(2 * want).collect()
-    if not sample:
+    if not sample or n <= 1:
         return df.withColumn(_SLICE, F.lit(0))
     picks = []
     for i in range(1, n):
@@ -91,23 +90,32 @@ def _sliced(df: DataFrame, keys: list[str], n: int, seed: int = 17, per_slice: i
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
                    sums: dict[str, Column] | None = None, position: str | None = "pos",
-                   num_partitions: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None, total: int | None = None) -> DataFrame:
     """Add 1-based ``position`` and inclusive running sums within each group, ascending order.
 
     ``sums`` maps output name -> numeric Column; each output is the sum of
     that column over the group's rows up to and including the current row.
     Order columns are ascending (negate a number for descending order).
+    The input is counted once (pass ``total`` when known): small inputs use
+    one window pass; larger ones are checkpointed, so the plan above runs
+    once, and numbered by slices.
     """
     sums = dict(sums or {})
     if position:
         sums[position] = F.lit(1)
-    n = num_partitions or shuffle_partitions(df.sparkSession)
+    spark = df.sparkSession
+    n = num_partitions or shuffle_partitions(spark)
     group = list(group_cols)
     order_names = [f"_o{i}" for i in range(len(order_cols))]
     tmp = {name: f"_v_{i}" for i, name in enumerate(sums)}
     base = df.select("*", *[c.alias(o) for c, o in zip(_cols(order_cols), order_names)],
                      *[c.alias(tmp[name]) for name, c in sums.items()])
-    base = _sliced(base, [*group, *order_names], n)
+    total = base.count() if total is None else total
+    if _small(total, group):
+        w = _window(group).orderBy(*order_names).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return base.select(*df.columns, *[F.sum(tmp[name]).over(w).alias(name) for name in sums])
+    work_dir(spark)
+    base = _with_slices(base.checkpoint(eager=True), [*group, *order_names], n, total)
     local_w = (Window.partitionBy(*group, _SLICE).orderBy(*order_names)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = base.select("*", *[F.sum(tmp[name]).over(local_w).alias(f"_l_{tmp[name]}") for name in sums])
@@ -122,54 +130,57 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
 
 
 def positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
-              name: str = "pos", num_partitions: int | None = None) -> DataFrame:
-    """1-based row number within each group, computed without a per-group window."""
+              name: str = "pos", num_partitions: int | None = None, total: int | None = None) -> DataFrame:
+    """1-based row number within each group, computed without a per-group window on large inputs."""
     return running_totals(df, group_cols, order_cols, None, position=name,
-                          num_partitions=num_partitions)
+                          num_partitions=num_partitions, total=total)
 
 
 def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                       quantiles: dict[str, float | Column], count_name: str = "n") -> DataFrame:
     """Exact percentiles with linear interpolation, one row per group.
 
-    Values are sorted by a distributed range sort, never gathered into one
-    task. For a group of n values and quantile q, the percentile is
+    For a group of n values and quantile q, the percentile is
     ``v[lo] + (v[hi] - v[lo]) * (r - lo)`` with ``r = q * (n - 1)``,
-    ``lo = floor(r)``, ``hi = ceil(r)`` on 0-based ranks. ``quantiles``
-    maps output names to a fraction in [0, 1] or to a Column of the input
-    that holds a per-group fraction. Null values are ignored.
+    ``lo = floor(r)``, ``hi = ceil(r)`` on 0-based ranks. ``quantiles`` maps
+    output names to a fraction in [0, 1] or to a Column of the input that
+    holds a per-group fraction. Null values are ignored. Ranks come from
+    ``positions``: one window pass on small inputs, a distributed
+    sample-sort on large ones, never a whole hot group in one task.
     """
     group = list(group_cols)
     if not group:
         res = exact_percentiles(df.withColumn("_all", F.lit(0)), ["_all"], value_col, quantiles, count_name)
         return res.drop("_all")
-    vals = df.where(F.col(value_col).isNotNull())
-    qcols = {}
-    for out_name, q in quantiles.items():
-        qcols[out_name] = q if isinstance(q, Column) else F.lit(float(q))
-    vals = vals.select(*group, F.col(value_col).alias("_x"),
-                       *[c.cast("double").alias(f"_q_{k}") for k, c in qcols.items()])
-    ranked = positions(vals, group, ["_x"], name="_r")
-    counts = ranked.groupBy(*group).agg(
-        F.count(F.lit(1)).alias(count_name),
-        *[F.first(f"_q_{k}", ignorenulls=True).alias(f"_q_{k}") for k in qcols])
-    targets = counts
+    qcols = {k: (q if isinstance(q, Column) else F.lit(float(q))) for k, q in quantiles.items()}
+    vals = df.where(F.col(value_col).isNotNull()).select(
+        *group, F.col(value_col).alias("_x"), *[c.cast("double").alias(f"_q_{k}") for k, c in qcols.items()])
+    total = vals.count()
+    if _small(total, group):
+        ranked = vals.select("*", F.row_number().over(Window.partitionBy(*group).orderBy("_x")).alias("_r"),
+                             F.count(F.lit(1)).over(Window.partitionBy(*group)).alias(count_name))
+    else:
+        work_dir(vals.sparkSession)
+        vals = vals.checkpoint(eager=True)
+        ranked = positions(vals, group, ["_x"], name="_r", total=total)
+        counts = ranked.groupBy(*group).agg(F.count(F.lit(1)).alias(count_name))
+        ranked = join_null_safe(ranked, counts, group)
+    targets = []
     for k in qcols:
         r = F.col(f"_q_{k}") * (F.col(count_name) - 1)
-        targets = targets.withColumn(f"_lo_{k}", F.floor(r) + 1).withColumn(f"_hi_{k}", F.ceil(r) + 1) \
-                         .withColumn(f"_fr_{k}", r - F.floor(r))
-    # Only the rows at the wanted ranks survive the join, so the result is small.
-    wanted = targets.select(*group, F.explode(F.array_distinct(F.array(
-        *[F.col(f"_lo_{k}") for k in qcols], *[F.col(f"_hi_{k}") for k in qcols]))).alias("_r"))
-    picked = join_null_safe(ranked, wanted, [*group, "_r"], how="left_semi").select(*group, "_r", "_x")
-    picked_map = picked.groupBy(*group).agg(F.map_from_entries(F.collect_list(F.struct("_r", "_x"))).alias("_m"))
-    res = join_null_safe(targets, picked_map, group, how="left")
-    outs = []
+        ranked = (ranked.withColumn(f"_lo_{k}", F.floor(r) + 1).withColumn(f"_hi_{k}", F.ceil(r) + 1)
+                  .withColumn(f"_fr_{k}", r - F.floor(r)))
+        targets += [F.col(f"_lo_{k}"), F.col(f"_hi_{k}")]
+    wanted = F.array_contains(F.array(*targets), F.col("_r"))
+    aggs = [F.first(count_name).alias(count_name)]
     for k in qcols:
-        lo = F.element_at("_m", F.col(f"_lo_{k}"))
-        hi = F.element_at("_m", F.col(f"_hi_{k}"))
-        outs.append((lo + (hi - lo) * F.col(f"_fr_{k}")).alias(k))
-    return res.select(*group, count_name, *outs)
+        aggs += [F.max(F.when(F.col("_r") == F.col(f"_lo_{k}"), F.col("_x"))).alias(f"_vlo_{k}"),
+                 F.max(F.when(F.col("_r") == F.col(f"_hi_{k}"), F.col("_x"))).alias(f"_vhi_{k}"),
+                 F.first(f"_fr_{k}").alias(f"_fr_{k}")]
+    picked = ranked.where(wanted).groupBy(*group).agg(*aggs)
+    outs = [(F.col(f"_vlo_{k}") + (F.col(f"_vhi_{k}") - F.col(f"_vlo_{k}")) * F.col(f"_fr_{k}")).alias(k)
+            for k in qcols]
+    return picked.select(*group, count_name, *outs)
 
 
 def first_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],

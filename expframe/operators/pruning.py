@@ -110,8 +110,8 @@ def prune_patient(steps: DataFrame, studies: DataFrame, patience: int = 3, min_d
 
 def apply_pruning(decisions: DataFrame) -> DataFrame:
     """Cut each trial's history at its first flagged step."""
-    cut = decisions.groupBy("trial_id").agg(F.min(F.when(F.col("should_prune"), F.col("step"))).alias("_cut"))
-    x = decisions.join(cut, "trial_id")
+    cut = F.min(F.when(F.col("should_prune"), F.col("step"))).over(Window.partitionBy("trial_id"))
+    x = decisions.withColumn("_cut", cut)
     return (x.where(F.col("_cut").isNull() | (F.col("step") <= F.col("_cut")))
             .select("study_id", "trial_id", "step", "value", F.col("_cut").isNotNull().alias("pruned")))
 
