@@ -21,9 +21,20 @@ def rstrip_ws(c: Column) -> Column:
     return F.regexp_replace(c, f"{WS_CLASS}+$", "")
 
 
+# The same characters as a plain string, for the faster character mapping.
+WS_CHARS = "".join(chr(c) for c in [*range(0x09, 0x0E), *range(0x1C, 0x21), 0x85, 0xA0, 0x1680,
+                                     *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+
+
 def whitespace_tokens(c: Column) -> Column:
-    """Maximal runs of non-white-space characters, in order; null text gives null."""
-    return F.filter(F.split(c, f"{WS_CLASS}+"), lambda t: t != "")
+    """Maximal runs of non-white-space characters, in order; null text gives null.
+
+    Every white-space character is first mapped to a plain space
+    (``translate``), then the text is split on single spaces and the empty
+    pieces are dropped; this avoids running a regex over long texts.
+    """
+    spaced = F.translate(c, WS_CHARS, " " * len(WS_CHARS))
+    return F.filter(F.split(spaced, " "), lambda t: t != "")
 
 
 def html_escape(c: Column) -> Column:
