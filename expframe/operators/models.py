@@ -36,43 +36,67 @@ def _prob_of_prediction(pred: DataFrame) -> DataFrame:
     return pred.withColumn("_p", F.element_at(probs, (F.col("prediction") + 1).cast("int")))
 
 
+def _accuracy(pred: DataFrame, label_col: str = "label", pred_col: str = "prediction") -> float:
+    return pred.select(F.avg((F.col(pred_col) == F.col(label_col)).cast("double"))).first()[0] or 0.0
+
+
+def cross_validate(data: DataFrame, fit: Callable[[DataFrame], object], id_col: str, label_col: str,
+                   folds: int = 3, seed: int = 11) -> tuple[float, float, int]:
+    """Mean fold accuracy of ``fit`` and of the majority label, and the folds the model won.
+
+    Folds come from a seeded hash of the row id, so they do not depend on
+    partitioning. Only training rows are used.
+    """
+    fold = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(folds))
+    accs, majs, wins = [], [], 0
+    for k in range(folds):
+        tr, va = data.where(fold != k), data.where(fold == k)
+        if va.isEmpty() or tr.isEmpty():
+            continue
+        model = fit(tr)
+        acc = _accuracy(model.transform(va), label_col)
+        top = majority_label(tr, label_col)
+        maj = va.select(F.avg((F.col(label_col) == top).cast("double"))).first()[0] or 0.0
+        accs.append(acc)
+        majs.append(maj)
+        wins += acc > maj
+    if not accs:
+        return 0.0, 0.0, 0
+    return sum(accs) / len(accs), sum(majs) / len(majs), wins
+
+
 def train_text_classifier(train: DataFrame, test: DataFrame, model_dir: str | None = None,
                           max_train: int = 4000, seed: int = 42, features: int = 1 << 16, max_iter: int = 30,
-                          reg_grid: tuple[float, ...] = (0.01, 1.0, 100.0)) -> tuple[DataFrame, dict]:
+                          reg_grid: tuple[float, ...] = (0.01, 1.0), folds: int = 3,
+                          margin: float = 0.02) -> tuple[DataFrame, dict]:
     """Fit hashed TF-IDF + multinomial logistic regression; predict every test row.
 
     At most ``max_train`` training rows are used, drawn as in ``shuffle_take``.
-    The regularisation strength is chosen on a held-out part of the training
-    rows (test labels are never read), and the fit is kept only if it beats
-    always predicting the majority training label on that part; otherwise
-    the majority label is predicted. Returns the predictions and a report
-    with per-iteration loss, validation and test accuracy.
+    The regularisation strength is chosen by cross-validation on the
+    training rows (test labels are never read). The model is kept only if
+    its mean fold accuracy beats always predicting the fold's majority
+    training label by ``margin`` and it wins most folds; otherwise the
+    majority training label is predicted. Returns the predictions and a
+    report with the per-iteration loss and the selection figures.
     """
     sample = shuffle_take(train, max_train, seed)
     featurizer = Pipeline(stages=[RegexTokenizer(inputCol="text", outputCol="_tok", pattern=r"\s+"),
                                   HashingTF(inputCol="_tok", outputCol="_tf", numFeatures=features),
                                   IDF(inputCol="_tf", outputCol="features")]).fit(sample)
     data = featurizer.transform(sample).select("doc_id", "label", "features").cache()
-    inner_val = data.where(F.xxhash64(F.lit(seed + 1), "doc_id") % 5 == 0)
-    inner_fit = data.join(inner_val.select("doc_id"), "doc_id", "left_anti")
-    majority = majority_label(inner_fit)
-    val_majority = inner_val.select(F.avg((F.col("label") == majority).cast("double"))).first()[0] or 0.0
 
     def estimator(reg: float) -> LogisticRegression:
         return LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg,
                                   family="multinomial")
-    best = None
-    for reg in reg_grid:
-        m = estimator(reg).fit(inner_fit)
-        acc = m.transform(inner_val).select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-        acc = acc or 0.0
-        if best is None or acc > best[0]:
-            best = (acc, reg)
-    use_model = best is not None and best[0] >= val_majority
-    report = {"validation_accuracy": best[0] if best else None, "validation_majority": val_majority,
-              "reg_param": best[1] if best else None, "uses_model": use_model}
+    scores = {reg: cross_validate(data, estimator(reg).fit, "doc_id", "label", folds) for reg in reg_grid}
+    best_reg = max(scores, key=lambda r: scores[r][0])
+    cv_acc, cv_major, wins = scores[best_reg]
+    use_model = cv_acc >= cv_major + margin and wins * 2 > folds
+    majority = majority_label(data)
+    report = {"cv_accuracy": cv_acc, "cv_majority": cv_major, "cv_wins": wins, "reg_param": best_reg,
+              "uses_model": use_model}
     if use_model:
-        lr_model = estimator(best[1]).fit(data)
+        lr_model = estimator(best_reg).fit(data)
         report["loss_history"] = list(lr_model.summary.objectiveHistory)
         model = PipelineModel(stages=[*featurizer.stages, lr_model])
         if model_dir:
@@ -89,12 +113,14 @@ def train_text_classifier(train: DataFrame, test: DataFrame, model_dir: str | No
 
 
 def train_vector_classifier(train: DataFrame, validation: DataFrame, hidden: tuple[int, ...] = (32,),
-                            max_iter: int = 100, seed: int = 7, model_dir: str | None = None) -> tuple[DataFrame, dict]:
+                            max_iter: int = 100, seed: int = 7, model_dir: str | None = None, folds: int = 3,
+                            margin: float = 0.02) -> tuple[DataFrame, dict]:
     """Multilayer perceptron over embedding vectors, trained data-parallel by MLlib.
 
-    The model is kept only if it beats the majority label on a held-out part
-    of the training rows; otherwise the majority label is predicted. The
-    loss per iteration is ``objectiveHistory``.
+    Labels are mapped to class indices; cross-validation on the training
+    rows decides whether the network beats the majority label (by
+    ``margin``, winning most folds); otherwise the majority label is
+    predicted. The loss per iteration is the model's ``objectiveHistory``.
     """
     tr = train.withColumn("features", array_to_vector(F.col("embedding").cast("array<double>")))
     va = validation.withColumn("features", array_to_vector(F.col("embedding").cast("array<double>")))
@@ -103,18 +129,22 @@ def train_vector_classifier(train: DataFrame, validation: DataFrame, hidden: tup
     index = {lab: i for i, lab in enumerate(labels)}
     mapping = F.create_map(*[x for lab, i in index.items() for x in (F.lit(lab), F.lit(float(i)))])
     back = F.create_map(*[x for lab, i in index.items() for x in (F.lit(float(i)), F.lit(lab))])
-    tr = tr.withColumn("_y", F.element_at(mapping, F.col("label")))
-    hold = tr.where(F.xxhash64(F.lit(seed), "vec_id") % 5 == 0)
-    fit = tr.join(hold.select("vec_id"), "vec_id", "left_anti")
+    tr = tr.withColumn("_y", F.element_at(mapping, F.col("label"))).cache()
     majority = majority_label(tr)
     mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="_y", layers=[dim, *hidden, len(labels)],
                                          maxIter=max_iter, seed=seed, blockSize=128)
-    m = mlp.fit(fit)
-    hold_acc = m.transform(hold).select(F.avg((F.col("prediction") == F.col("_y")).cast("double"))).first()[0] or 0.0
-    hold_major = hold.select(F.avg((F.col("label") == majority).cast("double"))).first()[0] or 0.0
-    report = {"holdout_accuracy": hold_acc, "holdout_majority": hold_major,
-              "loss_history": list(m.summary().objectiveHistory)}
-    if hold_acc >= hold_major:
+
+    def fit(df: DataFrame):
+        model = mlp.fit(df)
+
+        class Relabel:
+            def transform(self, x: DataFrame) -> DataFrame:
+                return model.transform(x).withColumn("prediction", F.element_at(back, F.col("prediction")))
+        return Relabel()
+    cv_acc, cv_major, wins = cross_validate(tr, fit, "vec_id", "label", folds)
+    use_model = cv_acc >= cv_major + margin and wins * 2 > folds
+    report = {"cv_accuracy": cv_acc, "cv_majority": cv_major, "cv_wins": wins, "uses_model": use_model}
+    if use_model:
         model = mlp.fit(tr)
         report["loss_history"] = list(model.summary().objectiveHistory)
         if model_dir:
@@ -122,11 +152,11 @@ def train_vector_classifier(train: DataFrame, validation: DataFrame, hidden: tup
         pred = _prob_of_prediction(model.transform(va))
         out = pred.select("vec_id", F.element_at(back, F.col("prediction")).cast("int").alias("predicted"),
                           F.col("_p").alias("probability"), "label")
-        report["uses_model"] = True
     else:
         share = tr.select(F.avg((F.col("label") == majority).cast("double"))).first()[0]
         out = va.select("vec_id", F.lit(majority).alias("predicted"), F.lit(share).alias("probability"), "label")
-        report["uses_model"] = False
+        report["loss_history"] = []
+    tr.unpersist()
     return out, report
 
 
@@ -196,7 +226,9 @@ def run_trials(trials: DataFrame, objective: Callable[[dict, int], float] = quad
             out = []
             for tid, rid, params in zip(pdf["trial_id"], pdf["run_id"], pdf["params"]):
                 try:
-                    p = json.loads(params) if params is not None else {}
+                    if params is None:
+                        raise ValueError("trial has no params")
+                    p = json.loads(params)
                     if not isinstance(p, dict):
                         raise ValueError("params is not an object")
                     for s in range(steps):

@@ -281,8 +281,28 @@ def test_pareto_rank(spark, data_dir, folder):
             for k in layer:
                 want[k] = front
             remaining -= layer
-    got = {r.trial_id: r.front for r in sweeps.pareto_rank(spark, base).collect()}
-    assert got == want
+    rows = sweeps.pareto_rank(spark, base).collect()
+    assert {r.trial_id: r.front for r in rows} == want
+    crowd_want = {}
+    for sid, mins in studies.items():
+        members = {}
+        for r in out[out.study_id == sid].itertuples():
+            if r.trial_id in want:
+                members.setdefault(want[r.trial_id], []).append((r.trial_id, list(r.final_values)))
+        for front, items in members.items():
+            dist = {tid: 0.0 for tid, _ in items}
+            for j in range(len(mins)):
+                order = sorted(items, key=lambda it: (it[1][j], it[0]))
+                lo, hi = order[0][1][j], order[-1][1][j]
+                for pos, (tid, vals) in enumerate(order):
+                    if pos == 0 or pos == len(order) - 1:
+                        dist[tid] += math.inf
+                    elif hi != lo:
+                        dist[tid] += (order[pos + 1][1][j] - order[pos - 1][1][j]) / (hi - lo)
+            crowd_want.update(dist)
+    for r in rows:
+        w = crowd_want[r.trial_id]
+        assert (math.isinf(w) and math.isinf(r.crowding)) or math.isclose(r.crowding, w, rel_tol=1e-9, abs_tol=1e-12)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
