@@ -88,45 +88,67 @@ def _with_slices(df: DataFrame, keys: list[str], n: int, total: int, seed: int =
     return df.withColumn(_SLICE, F.size(F.filter(bounds, lambda bound: F.coalesce(bound <= key, F.lit(False)))))
 
 
-def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
-                   sums: dict[str, Column] | None = None, position: str | None = "pos",
-                   num_partitions: int | None = None, total: int | None = None) -> DataFrame:
-    """Add 1-based ``position`` and inclusive running sums within each group, ascending order.
-
-    ``sums`` maps output name -> numeric Column; each output is the sum of
-    that column over the group's rows up to and including the current row.
-    Order columns are ascending (negate a number for descending order).
-    The input is counted once (pass ``total`` when known): small inputs use
-    one window pass; larger ones are checkpointed, so the plan above runs
-    once, and numbered by slices.
+_COMBINE = {
+    "sum": lambda off, local: F.coalesce(off, F.lit(0)) + local,
+    "min": lambda off, local: F.least(off, local),
+    "max": lambda off, local: F.greatest(off, local),
+}
+_AGG = {"sum": F.sum, "min": F.min, "max": F.max}
+
+
+def running_aggregates(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
+                       aggs: dict[str, tuple[Column, str]], inclusive: bool = True,
+                       num_partitions: int | None = None, total: int | None = None) -> DataFrame:
+    """Running sum / min / max of columns within each group, in ascending order.
+
+    ``aggs`` maps output name -> (Column, "sum" | "min" | "max"). With
+    ``inclusive`` the current row counts, otherwise only earlier rows (an
+    empty prefix gives null, or 0 for sums). Order columns are ascending
+    (negate a number for descending order). The input is counted once (pass
+    ``total`` when known): small inputs use one window pass; larger ones are
+    checkpointed, so the plan above runs once, and cut into key-range slices
+    whose totals are carried from slice to slice.
     """
-    sums = dict(sums or {})
-    if position:
-        sums[position] = F.lit(1)
     spark = df.sparkSession
     n = num_partitions or shuffle_partitions(spark)
     group = list(group_cols)
     order_names = [f"_o{i}" for i in range(len(order_cols))]
-    tmp = {name: f"_v_{i}" for i, name in enumerate(sums)}
+    tmp = {name: f"_v_{i}" for i, name in enumerate(aggs)}
     base = df.select("*", *[c.alias(o) for c, o in zip(_cols(order_cols), order_names)],
-                     *[c.alias(tmp[name]) for name, c in sums.items()])
+                     *[c.alias(tmp[name]) for name, (c, _) in aggs.items()])
+    upper = Window.currentRow if inclusive else -1
     total = base.count() if total is None else total
+
+    def finish(name: str, col: Column) -> Column:
+        return (F.coalesce(col, F.lit(0)) if aggs[name][1] == "sum" else col).alias(name)
     if _small(total, group):
-        w = _window(group).orderBy(*order_names).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return base.select(*df.columns, *[F.sum(tmp[name]).over(w).alias(name) for name in sums])
+        w = _window(group).orderBy(*order_names).rowsBetween(Window.unboundedPreceding, upper)
+        return base.select(*df.columns, *[finish(name, _AGG[kind](tmp[name]).over(w))
+                                          for name, (_, kind) in aggs.items()])
     work_dir(spark)
     base = _with_slices(base.checkpoint(eager=True), [*group, *order_names], n, total)
-    local_w = (Window.partitionBy(*group, _SLICE).orderBy(*order_names)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = base.select("*", *[F.sum(tmp[name]).over(local_w).alias(f"_l_{tmp[name]}") for name in sums])
-    slice_tot = base.groupBy(*group, _SLICE).agg(*[F.sum(tmp[name]).alias(f"_t_{tmp[name]}") for name in sums])
+    local_w = Window.partitionBy(*group, _SLICE).orderBy(*order_names).rowsBetween(Window.unboundedPreceding, upper)
+    local = base.select("*", *[_AGG[kind](tmp[name]).over(local_w).alias(f"_l_{tmp[name]}")
+                               for name, (_, kind) in aggs.items()])
+    slice_tot = base.groupBy(*group, _SLICE).agg(*[_AGG[kind](tmp[name]).alias(f"_t_{tmp[name]}")
+                                                   for name, (_, kind) in aggs.items()])
     before_w = _window(group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slice_tot.select(*group, _SLICE, *[
-        F.coalesce(F.sum(f"_t_{tmp[name]}").over(before_w), F.lit(0)).alias(f"_o_{tmp[name]}")
-        for name in sums])
+    offsets = slice_tot.select(*group, _SLICE, *[_AGG[kind](f"_t_{tmp[name]}").over(before_w).alias(f"_f_{tmp[name]}")
+                                                 for name, (_, kind) in aggs.items()])
     joined = join_null_safe(local, offsets, [*group, _SLICE])
     return joined.select(*df.columns, *[
-        (F.col(f"_o_{tmp[name]}") + F.col(f"_l_{tmp[name]}")).alias(name) for name in sums])
+        finish(name, _COMBINE[kind](F.col(f"_f_{tmp[name]}"), F.col(f"_l_{tmp[name]}")))
+        for name, (_, kind) in aggs.items()])
+
+
+def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
+                   sums: dict[str, Column] | None = None, position: str | None = "pos",
+                   num_partitions: int | None = None, total: int | None = None) -> DataFrame:
+    """Add 1-based ``position`` and inclusive running sums within each group, ascending order."""
+    aggs = {name: (c, "sum") for name, c in (sums or {}).items()}
+    if position:
+        aggs[position] = (F.lit(1), "sum")
+    return running_aggregates(df, group_cols, order_cols, aggs, True, num_partitions, total)
 
 
 def positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],

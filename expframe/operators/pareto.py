@@ -3,10 +3,10 @@
 Candidates are COMPLETE trials of studies with two or more objectives whose
 final values hold no NaN. Fronts are peeled in rounds: in each round a
 trial stays in the current front unless another remaining trial of its
-study dominates it. For two objectives the dominance test is a running
-minimum over a distributed sort (no pairs are formed); for more objectives
-each study's remaining trials are compared with the study's current front
-candidates inside ``applyInPandas``, vectorised with NumPy.
+study dominates it. For two objectives the dominance test is an exclusive
+running minimum over a distributed sort of the distinct points (no pairs
+are formed); for more objectives each study's remaining trials are compared
+inside ``applyInPandas``, vectorised with NumPy.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from expframe.functions.ordering import running_aggregates
 from expframe.operators.trials import minimizes
 from expframe.session import ship_package, work_dir
 
@@ -33,21 +34,17 @@ def _oriented(outcomes: DataFrame, studies: DataFrame) -> DataFrame:
 def _front_2d(rem: DataFrame) -> DataFrame:
     """Trials of ``rem`` (2 objectives) that no other remaining trial dominates.
 
-    Sorted by (f1, f2), a trial is dominated exactly when an earlier trial
-    with a strictly smaller f1 has f2 <= its f2, or an earlier trial with an
-    equal f1 has a strictly smaller f2. A distributed prefix minimum gives
-    the best f2 among earlier, strictly-better-f1 trials.
+    Distinct points are sorted by (f1, f2). A point is dominated exactly
+    when an earlier distinct point has f2 <= its f2, so the test is an
+    exclusive running minimum of f2, computed by key-range slices; trials
+    then join back to their point.
     """
     x = rem.select("study_id", "trial_id", F.col("_f")[0].alias("_a"), F.col("_f")[1].alias("_b"))
-    # minimum f2 over trials with f1 strictly smaller: group by f1 value first
-    g = x.groupBy("study_id", "_a").agg(F.min("_b").alias("_bmin"))
-    # running minimum of _bmin over f1 ascending, exclusive of the current f1
-    w = Window.partitionBy("study_id").orderBy("_a").rowsBetween(Window.unboundedPreceding, -1)
-    prior = g.withColumn("_prior", F.min("_bmin").over(w))
-    x = x.join(prior.select("study_id", "_a", "_bmin", "_prior"), ["study_id", "_a"])
-    dominated = (F.coalesce(F.col("_prior") <= F.col("_b"), F.lit(False))
-                 | (F.col("_bmin") < F.col("_b")))
-    return x.where(~dominated).select("study_id", "trial_id")
+    pts = x.select("study_id", "_a", "_b").distinct()
+    prior = running_aggregates(pts, ["study_id"], ["_a", "_b"], {"_prior": (F.col("_b"), "min")}, inclusive=False)
+    front = prior.where(F.col("_prior").isNull() | (F.col("_prior") > F.col("_b")))
+    return x.join(front.select("study_id", "_a", "_b"), ["study_id", "_a", "_b"], "left_semi").select(
+        "study_id", "trial_id")
 
 
 def _front_nd(rem: DataFrame) -> DataFrame:

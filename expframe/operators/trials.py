@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from expframe.functions import json as J
-from expframe.functions.ordering import positions, running_totals
+from expframe.functions.ordering import positions, running_aggregates, running_totals
 
 
 def round_half_away(x: Column, digits: int) -> Column:
@@ -211,14 +211,18 @@ def learning_curves(history: DataFrame) -> DataFrame:
     A row's epoch is the value of the run's latest ``epoch`` row at or
     before its step: an as-of lookup done as a carry-forward over each run's
     rows ordered by step, with epoch rows sorted ahead of metric rows at the
-    same step.
+    same step (ties: the latest logged_at).
     """
     h = history.dropDuplicates()
     is_epoch = F.col("metric") == "epoch"
-    marker = F.when(is_epoch, F.struct(F.col("value").alias("v")))
-    w = (Window.partitionBy("run_id").orderBy("_step", F.when(is_epoch, 0).otherwise(1), "logged_at", "value")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    x = h.withColumn("_e", F.last(marker, ignorenulls=True).over(w))
+    rank = F.when(is_epoch, 0).otherwise(1)
+    # The latest epoch row at or before a row is the greatest (step, logged_at,
+    # value) marker so far in the run's order: a running maximum, computed
+    # by slices so a run with a very long history is not one task.
+    marker = F.when(is_epoch, F.struct(F.col("_step").alias("s"), F.col("logged_at").alias("t"),
+                                       F.col("value").alias("o"), F.col("value").alias("v")))
+    x = running_aggregates(h, ["run_id"], ["_step", rank, "logged_at", "value", "metric"],
+                           {"_e": (marker, "max")})
     rows = (x.where(~is_epoch & F.col("value").isNotNull() & ~F.isnan("value"))
             .withColumn("epoch", F.col("_e.v").try_cast("bigint")))
     return rows.groupBy("run_id", "metric", "epoch").agg(

@@ -141,3 +141,16 @@ def test_exact_percentiles_interpolate(spark, monkeypatch):
     got = {r.g: (r.n, r.p50, r.p25) for r in
            ordering.exact_percentiles(df, ["g"], "x", {"p50": 0.5, "p25": 0.25}, count_name="n").collect()}
     assert got == {"a": (4, 2.5, 1.75), "b": (1, 10.0, 10.0)}
+
+
+@pytest.mark.parametrize("threshold", [0, 10 ** 9])
+def test_running_min_max_exclusive_match_windows(spark, monkeypatch, threshold):
+    monkeypatch.setattr(ordering, "SINGLE_SLICE_ROWS", threshold)
+    df = spark.range(0, 2000).select(F.when(F.col("id") % 4 == 0, F.lit("hot")).otherwise(
+        (F.col("id") % 30).cast("string")).alias("g"), "id", (F.xxhash64("id") % 1000).alias("v"))
+    got = ordering.running_aggregates(df, ["g"], ["id"], {"lo": (F.col("v"), "min"), "hi": (F.col("v"), "max")},
+                                      inclusive=False, num_partitions=12)
+    from pyspark.sql import Window
+    w = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.select("*", F.min("v").over(w).alias("lo"), F.max("v").over(w).alias("hi"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
