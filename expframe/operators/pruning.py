@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from expframe.functions.ordering import exact_percentiles, positions
+from expframe.functions.ordering import exact_percentiles, positions, running_aggregates
 from expframe.operators.trials import METRIC_HISTORY_STEPS_SQL as _STEPS_SQL
 from expframe.operators.trials import single_objective
 from expframe.session import work_dir
@@ -25,10 +25,14 @@ def _steps_with_direction(steps: DataFrame, studies: DataFrame) -> DataFrame:
 
 
 def best_so_far(steps: DataFrame) -> DataFrame:
-    """Running best non-NaN value per trial (by the study's direction); needs ``_min``."""
-    w = Window.partitionBy("trial_id").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    clean = F.when(~F.isnan("value"), F.col("value"))
-    return steps.withColumn("best_so_far", F.when(F.col("_min"), F.min(clean).over(w)).otherwise(F.max(clean).over(w)))
+    """Running best non-NaN value per trial (by the study's direction); needs ``_min``.
+
+    The running extreme is computed on the value turned into "smaller is
+    better", by slices when a trial's history is long.
+    """
+    clean = F.when(~F.isnan("value"), F.when(F.col("_min"), F.col("value")).otherwise(-F.col("value")))
+    x = running_aggregates(steps, ["trial_id"], ["step"], {"_best": (clean, "min")})
+    return x.withColumn("best_so_far", F.when(F.col("_min"), F.col("_best")).otherwise(-F.col("_best"))).drop("_best")
 
 
 def _worse(a: Column, b: Column, minimize: Column) -> Column:

@@ -40,9 +40,9 @@ def metric_history_steps(history: DataFrame, trials: DataFrame, studies: DataFra
     t = trials.select("trial_id", "study_id", "run_id")
     obj = study_objectives(studies).select("study_id", "metric")
     x = h.join(t, "run_id").join(obj, ["study_id", "metric"])
-    w = Window.partitionBy("trial_id", "metric").orderBy("_step", "logged_at", "value")
-    return x.select("study_id", "trial_id", "metric", "_step", "logged_at",
-                    (F.row_number().over(w) - 1).cast("bigint").alias("step"), "value")
+    ranked = positions(x, ["trial_id", "metric"], ["_step", "logged_at", "value"], name="_pos")
+    return ranked.select("study_id", "trial_id", "metric", "_step", "logged_at",
+                         (F.col("_pos") - 1).cast("bigint").alias("step"), "value")
 
 
 METRIC_HISTORY_STEPS_SQL = """
