@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from expframe.functions.ordering import exact_percentiles, positions, running_aggregates
-from expframe.operators.trials import METRIC_HISTORY_STEPS_SQL as _STEPS_SQL
+from expframe.operators.trials import STEPS_WITH_NAN_FLAG_SQL as _STEPS_SQL
 from expframe.operators.trials import single_objective
 from expframe.session import work_dir
 

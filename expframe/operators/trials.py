@@ -45,7 +45,7 @@ def metric_history_steps(history: DataFrame, trials: DataFrame, studies: DataFra
                          (F.col("_pos") - 1).cast("bigint").alias("step"), "value")
 
 
-METRIC_HISTORY_STEPS_SQL = """
+STEPS_WITH_NAN_FLAG_SQL = """
 with h as (select distinct *, value::varchar in ('nan', '-nan') as vnan from metric_history where value is not null),
 o as (select study_id, unnest(objectives).name as metric from studies),
 x as (select t.study_id, t.trial_id, h.* from h join trials t using (run_id) join o on o.study_id = t.study_id and o.metric = h.metric)
@@ -55,6 +55,10 @@ select study_id, trial_id, metric, _step, logged_at,
 from x
 """
 
+METRIC_HISTORY_STEPS_SQL = ("select study_id, trial_id, metric, _step, logged_at, step, value from ("
+                            + STEPS_WITH_NAN_FLAG_SQL + ")")
+
+
 
 def trial_outcomes(history: DataFrame, trials: DataFrame, studies: DataFrame) -> DataFrame:
     """Final state per trial: PRUNED, RUNNING, FAIL or COMPLETE with the last objective values."""
@@ -79,7 +83,7 @@ def trial_outcomes(history: DataFrame, trials: DataFrame, studies: DataFrame) ->
                     n_values.alias("n_values"), "run_state", "ended_at", "params")
 
 
-TRIAL_OUTCOMES_SQL = METRIC_HISTORY_STEPS_SQL.replace("select study_id, trial_id, metric, _step, logged_at,", """
+TRIAL_OUTCOMES_SQL = STEPS_WITH_NAN_FLAG_SQL.replace("select study_id, trial_id, metric, _step, logged_at,", """
 , s as (select study_id, trial_id, metric, _step, logged_at,""", 1).replace("from x\n", "from x)\n") + """
 , pm as (select trial_id, metric, count(*) as n, arg_max_null(value, step) as last from s group by all),
 ob as (select study_id, unnest(objectives).name as metric, generate_subscripts(objectives, 1) as idx from studies),

@@ -154,3 +154,23 @@ def test_running_min_max_exclusive_match_windows(spark, monkeypatch, threshold):
     w = Window.partitionBy("g").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     want = df.select("*", F.min("v").over(w).alias("lo"), F.max("v").over(w).alias("hi"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_failure_streaks_counts_finished_failures_and_resets_on_complete(spark):
+    from expframe.operators.trials import failure_streaks
+    import datetime as dt
+    t0 = dt.datetime(2026, 6, 1)
+    # (trial, number, state, run_state, minutes after t0); PRUNED leaves the count alone,
+    # a crashed FAIL does not count, COMPLETE resets.
+    rows = [(1, 0, "FAIL", "finished", 1), (2, 1, "FAIL", "finished", 2), (3, 2, "COMPLETE", "finished", 3),
+            (4, 3, "FAIL", "finished", 4), (5, 4, "PRUNED", "killed", 5), (6, 5, "FAIL", "crashed", 6),
+            (7, 6, "FAIL", "finished", 7), (8, 7, "RUNNING", "running", None), (9, 8, "FAIL", "finished", 9),
+            (10, 9, "FAIL", "finished", 10)]
+    outcomes = spark.createDataFrame(
+        [(1, tid, num, st, rs, t0 + dt.timedelta(minutes=m) if m is not None else None)
+         for tid, num, st, rs, m in rows],
+        "study_id long, trial_id long, number long, state string, run_state string, ended_at timestamp")
+    studies = spark.createDataFrame([(1, [("loss", "minimize")])],
+                                    "study_id long, objectives array<struct<name:string,goal:string>>")
+    got = [(r.study_id, r.trial_id, r.number) for r in failure_streaks(outcomes, studies).collect()]
+    assert got == [(1, 9, 8)]
