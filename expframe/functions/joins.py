@@ -19,3 +19,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Repartition ``df`` only when it has fewer partitions than the cluster has cores.
+
+    Small tables stored in few row groups otherwise leave most cores idle
+    during CPU-heavy per-row work (tokenising long texts); a large table has
+    far more input splits than cores and is left as it is.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df

@@ -59,10 +59,40 @@ SINGLE_SLICE_ROWS = 1_000_000
 SINGLE_TASK_ROWS = 200_000
 
 
+# Per-group windows are used without counting when the files under the
+# plan add up to at most this many bytes (and there are few of them).
+SMALL_INPUT_BYTES = 256 << 20
+_MAX_FILES_TO_STAT = 1000
+
+
 def _small(total: int, group: Sequence[str]) -> bool:
     return total <= (SINGLE_SLICE_ROWS if group else SINGLE_TASK_ROWS)
 
 
+def _input_bytes(df: DataFrame) -> int | None:
+    """Total size of the files the plan reads, or None when unknown or too many files to stat."""
+    files = df.inputFiles()
+    if not files or len(files) > _MAX_FILES_TO_STAT:
+        return None
+    from pyarrow import fs
+    size = 0
+    for f in files:
+        filesystem, path = fs.FileSystem.from_uri(f)
+        size += filesystem.get_file_info(path).size or 0
+    return size
+
+
+def _is_small(df: DataFrame, group: Sequence[str], total: int | None) -> tuple[bool, int | None]:
+    """Whether one window per group is enough; counts the rows only when the input size cannot tell."""
+    if total is None and group and SINGLE_SLICE_ROWS > 0:
+        size = _input_bytes(df)
+        if size is not None and size <= SMALL_INPUT_BYTES:
+            return True, None
+    if total is None:
+        total = df.count()
+    return _small(total, group), total
+
+
 def _with_slices(df: DataFrame, keys: list[str], n: int, total: int, seed: int = 17, per_slice: int = 16,
                  max_sample: int = 100_000) -> DataFrame:
     """``df`` with a ``_slice`` column: how many sampled range bounds are <= the row's key.
@@ -117,11 +147,11 @@ def running_aggregates(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
     base = df.select("*", *[c.alias(o) for c, o in zip(_cols(order_cols), order_names)],
                      *[c.alias(tmp[name]) for name, (c, _) in aggs.items()])
     upper = Window.currentRow if inclusive else -1
-    total = base.count() if total is None else total
+    small, total = _is_small(base, group, total)
 
     def finish(name: str, col: Column) -> Column:
         return (F.coalesce(col, F.lit(0)) if aggs[name][1] == "sum" else col).alias(name)
-    if _small(total, group):
+    if small:
         w = _window(group).orderBy(*order_names).rowsBetween(Window.unboundedPreceding, upper)
         return base.select(*df.columns, *[finish(name, _AGG[kind](tmp[name]).over(w))
                                           for name, (_, kind) in aggs.items()])
@@ -177,8 +207,8 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     qcols = {k: (q if isinstance(q, Column) else F.lit(float(q))) for k, q in quantiles.items()}
     vals = df.where(F.col(value_col).isNotNull()).select(
         *group, F.col(value_col).alias("_x"), *[c.cast("double").alias(f"_q_{k}") for k, c in qcols.items()])
-    total = vals.count()
-    if _small(total, group):
+    small, total = _is_small(vals, group, None)
+    if small:
         ranked = vals.select("*", F.row_number().over(Window.partitionBy(*group).orderBy("_x")).alias("_r"),
                              F.count(F.lit(1)).over(Window.partitionBy(*group)).alias(count_name))
     else:

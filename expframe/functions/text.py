@@ -31,10 +31,11 @@ def whitespace_tokens(c: Column) -> Column:
 
     Every white-space character is first mapped to a plain space
     (``translate``), then the text is split on single spaces and the empty
-    pieces are dropped; this avoids running a regex over long texts.
+    pieces are dropped; this avoids running a regex or a per-element
+    lambda over long texts.
     """
     spaced = F.translate(c, WS_CHARS, " " * len(WS_CHARS))
-    return F.filter(F.split(spaced, " "), lambda t: t != "")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def html_escape(c: Column) -> Column:
