@@ -63,20 +63,21 @@ def evals_table(log: DataFrame, runs: DataFrame, rates: DataFrame) -> DataFrame:
     Columns: the three model-call levels; the first match and metrics events
     flattened under ``match_`` and ``metrics_``; the conversation with its
     answer plus Markdown and HTML transcripts; the first call's price; and
-    the run settings. Per-sample values come from one aggregation and one
-    three-row window per sample, joined on (run_id, sample_id); transcripts
-    and prices are columns of that row. Only the per-run settings and the
-    per-model rates are joined on other keys (AQE broadcasts them when small
-    and splits a run that is much larger than the others).
+    the run settings. Per-sample values come from one pass over the parsed
+    events (``sample_profile``); transcripts and prices are columns of that
+    row. Only the per-run settings and the per-model rates are joined on
+    other keys (AQE broadcasts them when small and splits a run that is much
+    larger than the others).
     """
     key = ["run_id", "sample_id"]
-    levels = evallog.pivot_levels(log)
-    firsts = evallog.sample_lines(log).where(F.col("first_sampling").isNotNull())
-    m = F.col("first_match._v")
-    x = F.col("first_metrics._v")
-    convo = chat.extended_conversation(F.col("first_sampling._v"), m, F.col("first_choice"))
-    per_sample = firsts.select(
-        *key,
+    prof = evallog.sample_profile(log).where(F.col("_s1").isNotNull())
+    level_cols = [c for i, p in enumerate(evallog.LEVEL_PREFIXES, start=1)
+                  for c in evallog.sampling_fields(F.col(f"_s{i}"), p)]
+    m = F.col("_m1")
+    x = F.col("_x1")
+    convo = chat.extended_conversation(F.col("_s1"), m, F.col("_c1"))
+    per_sample = prof.select(
+        *key, *level_cols,
         J.boolean_at(m, "$.correct").alias("match_correct"),
         J.string_list_at(m, "$.expected").alias("match_expected"),
         J.string_at(m, "$.picked").alias("match_picked"),
@@ -92,12 +93,12 @@ def evals_table(log: DataFrame, runs: DataFrame, rates: DataFrame) -> DataFrame:
     models = runs.select("run_id", "model_name")
     rated = models.join(costs.match_rates(models, rates), "model_name", "left").select(
         "run_id", "model_name", "rate_pattern", "usd_per_1k")
-    wide = levels.join(per_sample, key, "inner").join(rated, "run_id", "left").join(settings, "run_id", "left")
+    wide = per_sample.join(rated, "run_id", "left").join(settings, "run_id", "left")
     cost = F.when(F.col("rate_pattern").isNull(), F.lit(0.0)).otherwise(
         F.col("usd_per_1k") / 1000 * F.col("usage_total_tokens"))
     cols = [c for c in wide.columns if c not in ("usd_per_1k",)]
     out = wide.select(*cols, cost.alias("completion_cost"))
-    order = (levels.columns + [c for c in per_sample.columns if c not in key]
+    order = (per_sample.columns
              + ["model_name", "rate_pattern", "completion_cost", "completion_fns", "eval_name",
                 "registry_version", "override_prompt"])
     return out.select(*order)
