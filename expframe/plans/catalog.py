@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Callable
 
-from expframe.operators import chat, costs, evallog, scoring
+from expframe.operators import chat, costs, evallog, health, scoring
 from expframe.plans import evals as E
 
 
@@ -30,6 +30,7 @@ JOBS: dict[str, Job] = {
     "run_headers": Job(E.run_headers, evallog.RUN_HEADERS_SQL),
     "annotate_runs": Job(E.annotate_runs, evallog.ANNOTATE_RUNS_SQL),
     "limit_samples": Job(E.limit_samples, evallog.LIMIT_SAMPLES_SQL),
+    "run_health": Job(E.run_health, health.RUN_HEALTH_SQL),
     "price_completions": Job(E.price_completions, costs.PRICE_COMPLETIONS_SQL),
     "eval_run_totals": Job(E.eval_run_totals, costs.EVAL_RUN_TOTALS_SQL),
     "daily_token_spend": Job(E.daily_token_spend, costs.DAILY_TOKEN_SPEND_SQL),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from expframe.operators import chat, costs, evallog, scoring, widetable
+from expframe.operators import chat, costs, evallog, health, scoring, widetable
 from expframe.session import fresh_dir
 from expframe.sources.tables import Tables
 
@@ -37,6 +37,10 @@ def run_headers(spark: SparkSession, base: str) -> DataFrame:
     return evallog.run_headers(Tables(spark, base).eval_log)
 
 
+def run_health(spark: SparkSession, base: str) -> DataFrame:
+    return health.run_health(Tables(spark, base).eval_log)
+
+
 def limit_samples(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return evallog.limit_samples(t.eval_log, t.eval_runs)
