@@ -26,6 +26,7 @@ def _sampling(line_no, sample_id, prompt, sampled=("ok",), tokens=10, run_id="r1
 
 
 def test_override_system_prompt_cases(spark):
+    # Chat turns made up for the test.
     prompts = {
         "lead": [{"role": "system", "content": "a"}, {"role": "system", "content": "b"},
                  {"role": "user", "content": "q"}, {"role": "system", "content": "late"}],
@@ -59,6 +60,7 @@ def test_run_headers_wraps_non_object_reports(spark):
 
 
 def test_markdown_and_completion_flags(spark):
+    # Chat turns and grader payloads made up for the test.
     rows = [_sampling(1, "s1", [{"role": "user", "content": "hi"}], sampled=("a", "b")),
             dict(line_no=2, event_id=2, sample_id="s1", type="match", data='{"correct": false}'),
             _sampling(3, "s2", "not a list"),
@@ -72,6 +74,7 @@ def test_markdown_and_completion_flags(spark):
 
 
 def test_chat_template_strips_trailing_space(spark):
+    # Chat turns made up for the test.
     rows = [_sampling(1, "s", [{"role": "system", "content": "be brief  \n"}, {"role": "user", "content": "q"},
                                {"role": "assistant", "content": "a"}, {"role": "tool", "content": "t "}])]
     got = chat.render_chat_template(_log(spark, rows)).first().text
@@ -79,6 +82,7 @@ def test_chat_template_strips_trailing_space(spark):
 
 
 def test_prompt_kinds(spark):
+    # Prompt payloads made up for the test, including a truncated one.
     prompts = ['"s"', "[1, 2]", "[]", '["a", "b"]', '[{"role": "u"}]', "[1, true]", "[1.5]", '{"a": 1}', "7",
                "null", "[1, ", None]
     df = spark.createDataFrame([(i, p) for i, p in enumerate(prompts)], "call_id long, prompt string")

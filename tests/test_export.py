@@ -40,6 +40,7 @@ def test_unknown_output_type_writes_nothing(spark, data_dir):
 
 
 def test_missing_credential_variable_is_an_error(spark, monkeypatch):
+    # The variable names and the password are made up for the test; no database is contacted.
     monkeypatch.delenv("EXPFRAME_TEST_USER", raising=False)
     monkeypatch.setenv("EXPFRAME_TEST_PASSWORD", "made-up-for-test")
     with pytest.raises(KeyError):
