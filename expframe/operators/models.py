@@ -199,6 +199,36 @@ def batch_inference(df: DataFrame, model: dict, vec_col: str = "embedding", batc
     return scored.select("vec_id", "scores", lab.alias("predicted"), best.alias("probability"))
 
 
+def pattern_image_factory():
+    """A deterministic stand-in image generator: a small greyscale PGM image per (prompt, seed)."""
+    import hashlib
+
+    class PatternImage:
+        def generate(self, prompt: str, seed: int, size: int = 16) -> bytes:
+            digest = hashlib.sha256(f"{seed}:{prompt}".encode("utf-8")).digest()
+            pixels = bytes(digest[i % len(digest)] ^ (i * 7 % 256) for i in range(size * size))
+            return f"P5 {size} {size} 255\n".encode("ascii") + pixels
+    return PatternImage()
+
+
+def generate_media(prompts: DataFrame, generator_factory: Callable = pattern_image_factory,
+                   prompt_col: str = "prompt", seed_col: str = "seed", id_col: str = "id") -> DataFrame:
+    """Generated media (bytes) for every prompt, with a per-row seed, in Arrow batches.
+
+    One generator is built per task; the same prompt and seed always give
+    the same bytes, so a rerun task reproduces its output.
+    """
+    schema = f"{id_col} long, {seed_col} long, media binary"
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        gen = generator_factory()
+        for pdf in batches:
+            media = [gen.generate(p if p is not None else "", int(s)) for p, s in zip(pdf[prompt_col], pdf[seed_col])]
+            yield pd.DataFrame({id_col: pdf[id_col], seed_col: pdf[seed_col], "media": media})
+    ship_package(prompts.sparkSession)
+    return prompts.select(id_col, prompt_col, seed_col).mapInPandas(run, schema)
+
+
 def quadratic_objective(params: dict, step: int) -> float:
     """Default objective: a smooth bowl in the numeric parameters that improves with steps."""
     total = 0.0

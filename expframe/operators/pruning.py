@@ -96,8 +96,13 @@ def prune_threshold(steps: DataFrame, studies: DataFrame, lower: float = 0.0, up
     return s.select("study_id", "trial_id", "step", "value", prune.alias("should_prune"))
 
 
-def prune_patient(steps: DataFrame, studies: DataFrame, patience: int = 3, min_delta: float = 0.001) -> DataFrame:
-    """Prune when the last ``patience`` steps did not beat the earlier best by ``min_delta``."""
+def prune_patient(steps: DataFrame, studies: DataFrame, patience: int = 3, min_delta: float = 0.001,
+                  inner: DataFrame | None = None) -> DataFrame:
+    """Prune when the last ``patience`` steps did not beat the earlier best by ``min_delta``.
+
+    With ``inner`` (decisions of another rule: trial_id, step, should_prune)
+    a step is pruned only when both rules agree.
+    """
     s = _steps_with_direction(steps, studies)
     clean = F.when(~F.isnan("value"), F.col("value"))
     before_w = Window.partitionBy("trial_id").orderBy("step").rowsBetween(Window.unboundedPreceding, -patience)
@@ -109,7 +114,13 @@ def prune_patient(steps: DataFrame, studies: DataFrame, patience: int = 3, min_d
     no_gain = F.when(mn, F.col("_recent") > F.col("_before") - min_delta).otherwise(
         F.col("_recent") < F.col("_before") + min_delta)
     prune = (F.col("step") >= patience) & F.col("_before").isNotNull() & F.col("_recent").isNotNull() & no_gain
-    return x.select("study_id", "trial_id", "step", "value", F.coalesce(prune, F.lit(False)).alias("should_prune"))
+    out = x.select("study_id", "trial_id", "step", "value", F.coalesce(prune, F.lit(False)).alias("should_prune"))
+    if inner is not None:
+        agree = inner.select("trial_id", "step", F.col("should_prune").alias("_inner"))
+        out = out.join(agree, ["trial_id", "step"], "left").select(
+            "study_id", "trial_id", "step", "value",
+            (F.col("should_prune") & F.coalesce(F.col("_inner"), F.lit(False))).alias("should_prune"))
+    return out
 
 
 def apply_pruning(decisions: DataFrame) -> DataFrame:

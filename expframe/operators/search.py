@@ -11,6 +11,8 @@ same uniform number in Spark and in DuckDB.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -218,3 +220,39 @@ def tpe_candidates(outcomes: DataFrame, studies: DataFrame, n_candidates: int =
     per = scored.groupBy("study_id", "idx", "params").agg(F.sum(F.log("_l") - F.log("_gb")).alias("score"))
     top = first_rows(per, ["study_id"], [F.desc("score"), "idx"], k, name="rank")
     return top.select("study_id", F.col("rank").cast("int"), "idx", "params", "score")
+
+
+def conditional_trials(studies: DataFrame, conditions: dict[str, tuple[str, list]], seed: int = 0,
+                       default_n: int = 10, n: int | None = None) -> DataFrame:
+    """Random trials where a parameter is active only when its parent takes one of some values.
+
+    ``conditions`` maps a parameter to ``(parent, allowed_values)``; the
+    parameter is drawn as in ``random_trials`` and set to null (JSON null)
+    when the parent is inactive or its drawn value is not allowed. Parents
+    are resolved in dependency order, so chains of conditions work.
+    """
+    drawn = random_trials(studies, seed=seed, default_n=default_n, n=n)
+    params = F.try_variant_get(J.parse("params"), "$", "map<string,variant>")
+    x = drawn.withColumn("_p", params)
+    done: set[str] = set()
+    order: list[str] = []
+
+    def visit(name: str, trail: tuple = ()) -> None:
+        if name in done or name not in conditions:
+            return
+        if name in trail:
+            raise ValueError(f"conditions form a cycle through {name}")
+        visit(conditions[name][0], trail + (name,))
+        done.add(name)
+        order.append(name)
+    for name in conditions:
+        visit(name)
+    for name in order:
+        parent, allowed = conditions[name]
+        pv = F.element_at("_p", F.lit(parent))
+        active = F.coalesce(F.to_json(pv).isin(*[json.dumps(v) for v in allowed]), F.lit(False))
+        x = x.withColumn("_p", F.when(F.map_contains_key("_p", F.lit(name)) & ~active,
+                                      F.map_concat(F.map_filter("_p", lambda k, v: k != name),
+                                                   F.create_map(F.lit(name), F.parse_json(F.lit("null")))))
+                         .otherwise(F.col("_p")))
+    return x.select("study_id", "idx", F.to_json("_p").alias("params"))
