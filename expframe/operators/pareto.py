@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from expframe.functions.ordering import running_aggregates
@@ -90,12 +90,20 @@ def pareto_rank(outcomes: DataFrame, studies: DataFrame, max_rounds: int | None
 
 
 def crowding(ranked: DataFrame) -> DataFrame:
-    """Crowding distance within each (study, front), summed over objectives."""
+    """Crowding distance within each (study, front), summed over objectives.
+
+    Sorted by (value, trial_id), a trial's previous value is the running
+    maximum of the values before it and its next value the running minimum
+    of the values after it, so both come from slice-wise running aggregates
+    instead of a window over the whole front.
+    """
     x = ranked.select("study_id", "trial_id", "front", F.posexplode("final_values").alias("_j", "_v"))
-    w = Window.partitionBy("study_id", "front", "_j").orderBy("_v", "trial_id")
-    wa = Window.partitionBy("study_id", "front", "_j")
-    y = (x.withColumn("_prev", F.lag("_v").over(w)).withColumn("_next", F.lead("_v").over(w))
-         .withColumn("_lo", F.min("_v").over(wa)).withColumn("_hi", F.max("_v").over(wa)))
+    g = ["study_id", "front", "_j"]
+    prev = running_aggregates(x, g, ["_v", "trial_id"], {"_prev": (F.col("_v"), "max")}, inclusive=False)
+    both = running_aggregates(prev, g, [-F.col("_v"), -F.col("trial_id")], {"_next": (F.col("_v"), "min")},
+                              inclusive=False)
+    span = x.groupBy(*g).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
+    y = both.join(span, g)
     part = (F.when(F.col("_prev").isNull() | F.col("_next").isNull(), F.lit(float("inf")))
             .when(F.col("_hi") == F.col("_lo"), F.lit(0.0))
             .otherwise((F.col("_next") - F.col("_prev")) / (F.col("_hi") - F.col("_lo"))))

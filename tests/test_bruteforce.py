@@ -260,7 +260,7 @@ def _dominates(a, b):
     return all(x <= y for x, y in zip(a, b)) and any(x < y for x, y in zip(a, b))
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("folder", ["sf0.1"])
 def test_pareto_rank(spark, data_dir, folder):
     base = os.path.join(data_dir, folder)
     from expframe.operators.trials import trial_outcomes

@@ -178,3 +178,19 @@ def test_failure_streaks_counts_finished_failures_and_resets_on_complete(spark):
                                     "study_id long, objectives array<struct<name:string,goal:string>>")
     got = [(r.study_id, r.trial_id, r.number) for r in failure_streaks(outcomes, studies).collect()]
     assert got == [(1, 9, 8)]
+
+
+def test_pareto_fronts_and_crowding_three_objectives(spark):
+    from expframe.operators.pareto import pareto_rank
+    # Made-up trial outcomes: minimize, maximize, minimize.
+    vals = {1: [1.0, 5.0, 1.0], 2: [2.0, 4.0, 2.0], 3: [1.0, 5.0, 1.0], 4: [0.5, 1.0, 3.0],
+            5: [3.0, 1.0, 3.0], 6: [float("nan"), 1.0, 1.0]}
+    outcomes = spark.createDataFrame([(7, t, "COMPLETE", v) for t, v in vals.items()],
+                                     "study_id long, trial_id long, state string, final_values array<double>")
+    studies = spark.createDataFrame([(7, [("a", "minimize"), ("b", "maximize"), ("c", "minimize")])],
+                                    "study_id long, objectives array<struct<name:string,goal:string>>")
+    got = {r.trial_id: (r.front, r.crowding) for r in pareto_rank(outcomes, studies).collect()}
+    assert {k: v[0] for k, v in got.items()} == {1: 1, 3: 1, 4: 1, 2: 2, 5: 3}
+    assert got[5][1] == float("inf") and got[2][1] == float("inf")
+    # front 1 = {1, 3, 4}: trial 1 sits between 4 and 3 on a (0.5, 1, 1) and is an end elsewhere
+    assert got[4][1] == float("inf") and got[3][1] == float("inf") and got[1][1] == float("inf")
