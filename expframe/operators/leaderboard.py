@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from expframe.functions.ordering import positions
+from expframe.functions.ordering import join_null_safe, positions
 
 DESCRIPTOR = ["evaluation_object_ref", "scorer_name", "summary_metric_path", "should_minimize"]
 
@@ -84,9 +84,13 @@ def leaderboard_rank(summaries: DataFrame, skip_substring: str = "err") -> DataF
          .where(F.col("model").isNotNull() & F.col("_value").isNotNull() & ~F.isnan("_value")))
     latest = v.groupBy("evaluation_object_ref", "summary_metric_path", "model").agg(
         F.max_by("_value", F.struct("logged_at", "run_id")).alias("value"))
-    w = Window.partitionBy("evaluation_object_ref", "summary_metric_path").orderBy(F.desc("value"))
-    return latest.select("evaluation_object_ref", "summary_metric_path", "model", "value",
-                         F.rank().over(w).cast("int").alias("rank"))
+    # rank = 1 + models with a strictly greater value = first position of the
+    # value in descending order; positions come from a distributed sort.
+    col = ["evaluation_object_ref", "summary_metric_path"]
+    ranked = positions(latest, col, [-F.col("value"), "model"], name="_pos")
+    first = ranked.groupBy(*col, "value").agg(F.min("_pos").alias("rank"))
+    return join_null_safe(ranked, first, [*col, "value"]).select(
+        *col, "model", "value", F.col("rank").cast("int").alias("rank"))
 
 
 LEADERBOARD_RANK_SQL = """

@@ -100,19 +100,27 @@ def prune_patient(steps: DataFrame, studies: DataFrame, patience: int = 3, min_d
                   inner: DataFrame | None = None) -> DataFrame:
     """Prune when the last ``patience`` steps did not beat the earlier best by ``min_delta``.
 
-    With ``inner`` (decisions of another rule: trial_id, step, should_prune)
-    a step is pruned only when both rules agree.
+    Values are oriented so that smaller is better. The earlier best is a
+    running minimum read back ``patience`` steps later (an equi-join), and
+    the recent best a minimum over each value fanned out to the next
+    ``patience`` steps (a partial aggregate), so no window runs over a
+    trial's whole history. With ``inner`` (decisions of another rule:
+    trial_id, step, should_prune) a step is pruned only when both agree.
     """
     s = _steps_with_direction(steps, studies)
-    clean = F.when(~F.isnan("value"), F.col("value"))
-    before_w = Window.partitionBy("trial_id").orderBy("step").rowsBetween(Window.unboundedPreceding, -patience)
-    recent_w = Window.partitionBy("trial_id").orderBy("step").rowsBetween(-(patience - 1), Window.currentRow)
-    mn = F.col("_min")
-    before = F.when(mn, F.min(clean).over(before_w)).otherwise(F.max(clean).over(before_w))
-    recent = F.when(mn, F.min(clean).over(recent_w)).otherwise(F.max(clean).over(recent_w))
-    x = s.withColumn("_before", before).withColumn("_recent", recent)
-    no_gain = F.when(mn, F.col("_recent") > F.col("_before") - min_delta).otherwise(
-        F.col("_recent") < F.col("_before") + min_delta)
+    # Values turned into "smaller is better"; NaN is skipped.
+    oriented = F.when(~F.isnan("value"), F.when(F.col("_min"), F.col("value")).otherwise(-F.col("value")))
+    x = s.withColumn("_o", oriented)
+    # best of steps 0 .. s - patience: the running best, read back `patience` steps later
+    prefix = running_aggregates(x.select("trial_id", "step", "_o"), ["trial_id"], ["step"],
+                                {"_pm": (F.col("_o"), "min")})
+    before = prefix.select("trial_id", (F.col("step") + patience).alias("step"), F.col("_pm").alias("_before"))
+    # best of steps s - patience + 1 .. s: each value counts for the next `patience` steps
+    recent = (x.select("trial_id", F.explode(F.sequence(F.col("step"), F.col("step") + patience - 1)).alias("step"),
+                       "_o")
+              .groupBy("trial_id", "step").agg(F.min("_o").alias("_recent")))
+    x = x.join(before, ["trial_id", "step"], "left").join(recent, ["trial_id", "step"], "left")
+    no_gain = F.col("_recent") > F.col("_before") - min_delta
     prune = (F.col("step") >= patience) & F.col("_before").isNotNull() & F.col("_recent").isNotNull() & no_gain
     out = x.select("study_id", "trial_id", "step", "value", F.coalesce(prune, F.lit(False)).alias("should_prune"))
     if inner is not None:
