@@ -319,3 +319,46 @@ r as (select k.*, row_number() over (partition by study_id order by number, tria
 select r.study_id, r.trial_id, r.number, r.seq::bigint as seq from r left join studies s using (study_id)
 where s.run_cap is null or r.seq <= s.run_cap
 """
+
+
+def param_importance(outcomes: DataFrame, studies: DataFrame, min_trials: int = 3) -> DataFrame:
+    """How strongly each numeric parameter moves the objective, per single-objective study.
+
+    Over COMPLETE trials with a non-NaN final value, the Pearson correlation
+    between a numeric parameter's value and the final objective value (sign
+    flipped for maximizing studies, so a negative correlation always means
+    "larger values helped"), with the number of trials used. ``corr`` is a
+    partial aggregate, so a study with most of the trials is combined before
+    the shuffle. Pairs with fewer than ``min_trials`` trials or no spread
+    give a null correlation.
+    """
+    so = single_objective(studies)
+    c = (outcomes.where(F.col("state") == "COMPLETE").join(so, "study_id")
+         .withColumn("_y", F.col("final_values")[0]).where(~F.isnan("_y")))
+    kv = c.select("study_id", "trial_id", "_min", "_y", F.explode(
+        F.try_variant_get(J.parse("params"), "$", "map<string,variant>")).alias("param", "_p"))
+    v = J.field(F.col("_p"), "$.value")
+    x = kv.where(J.is_number(v)).select("study_id", "param", F.try_variant_get(v, "$", "double").alias("_x"),
+                                         F.when(F.col("_min"), F.col("_y")).otherwise(-F.col("_y")).alias("_loss"))
+    g = x.groupBy("study_id", "param").agg(
+        F.count(F.lit(1)).alias("trials"), F.covar_samp("_x", "_loss").alias("_cov"),
+        F.stddev_samp("_x").alias("_sx"), F.stddev_samp("_loss").alias("_sy"))
+    # a parameter (or objective) without spread has no correlation
+    corr = F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy"))
+    r = F.when((F.col("trials") >= min_trials) & (F.col("_sx") > 0) & (F.col("_sy") > 0), corr)
+    return g.select("study_id", "param", "trials", r.alias("correlation"))
+
+
+PARAM_IMPORTANCE_SQL = _DUCK_OUTCOMES + _DUCK_SINGLE + """
+, pc as (select o.*, so.mn, o.final_values[1] as y from outc o join so using (study_id)
+        where o.state = 'COMPLETE' and o.final_values[1]::varchar not in ('nan', '-nan')),
+pk as (select study_id, mn, y, unnest(json_keys(params)) as param, params from pc
+       where json_valid(params) and json_type(params) = 'OBJECT'),
+px as (select study_id, param, json_extract(params, '$."' || param || '".value')::double as xv,
+        case when mn then y else -y end as loss from pk
+      where json_type(params, '$."' || param || '".value') in ('BIGINT', 'UBIGINT', 'DOUBLE')),
+pg as (select study_id, param, count(*) as trials, covar_samp(xv, loss) as cv, stddev_samp(xv) as sx,
+        stddev_samp(loss) as sy from px group by all)
+select study_id, param, trials, case when trials >= 3 and sx > 0 and sy > 0 then cv / (sx * sy) end as correlation
+from pg
+"""

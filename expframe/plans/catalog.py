@@ -80,6 +80,7 @@ def _more_jobs() -> dict[str, Job]:
         "study_best_trials": Job(W.study_best_trials, trials.STUDY_BEST_TRIALS_SQL),
         "shared_params": Job(W.shared_params, trials.SHARED_PARAMS_SQL),
         "new_trials": Job(W.new_trials, trials.NEW_TRIALS_SQL),
+        "param_importance": Job(W.param_importance, trials.PARAM_IMPORTANCE_SQL),
         "learning_curves": Job(W.learning_curves, trials.LEARNING_CURVES_SQL),
         "pareto_rank": Job(W.pareto_rank),
         "prune_median": Job(W.prune_median, pruning.PRUNE_MEDIAN_SQL),

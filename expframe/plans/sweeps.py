@@ -49,6 +49,11 @@ def shared_params(spark: SparkSession, base: str) -> DataFrame:
     return trials.shared_params(trials.trial_outcomes(h, t, s))
 
 
+def param_importance(spark: SparkSession, base: str) -> DataFrame:
+    h, t, s = _t(spark, base)
+    return trials.param_importance(trials.trial_outcomes(h, t, s), s)
+
+
 def new_trials(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return trials.new_trials(t.trials, t.studies)
