@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from expframe.functions.ordering import exact_percentiles, positions, running_aggregates
+from expframe.functions.ordering import SINGLE_SLICE_ROWS, exact_percentiles, positions, running_aggregates
 from expframe.operators.trials import STEPS_WITH_NAN_FLAG_SQL as _STEPS_SQL
 from expframe.operators.trials import single_objective
 from expframe.session import work_dir
@@ -160,6 +160,8 @@ def successive_halving(steps: DataFrame, studies: DataFrame, trials: DataFrame,
         rung_steps.append(r * eta ** j - 1)
         j += 1
     base = all_rows.where(F.col("step").isin(rung_steps)).checkpoint()
+    # Contenders of any rung are rows of this table, so its size bounds every ranking below.
+    bound = base.count()
     alive = with_values
     results = []
     for k in range(max(len(rung_steps), 1)):
@@ -168,7 +170,8 @@ def successive_halving(steps: DataFrame, studies: DataFrame, trials: DataFrame,
         nan_last = F.isnan("value").cast("int")
         key = F.when(F.col("_min"), F.col("value")).otherwise(-F.col("value"))
         ranked = positions(cont.withColumn("_nan", nan_last).withColumn("_key", key), group_cols,
-                           ["_nan", "_key", F.col("number").isNull(), "number", "trial_id"], name="_pos")
+                           ["_nan", "_key", F.col("number").isNull(), "number", "trial_id"], name="_pos",
+                           total=bound if bound <= SINGLE_SLICE_ROWS else None)
         counts = cont.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
         decided = ranked.join(counts, group_cols).withColumn(
             "_survive", F.col("_pos") <= F.greatest(F.lit(1), F.floor(F.col("_n") / eta)))
