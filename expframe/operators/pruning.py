@@ -154,14 +154,17 @@ def successive_halving(steps: DataFrame, studies: DataFrame, trials: DataFrame,
     s = _steps_with_direction(steps, studies).join(trials.select("trial_id", "number"), "trial_id")
     all_rows = s.select(*group_cols, "trial_id", "number", "step", "value", "_min")
     with_values = all_rows.select(*group_cols, "trial_id").distinct()
-    max_step = all_rows.agg(F.max("step")).first()[0]
-    rung_steps, j = [], 0
-    while max_step is not None and r * eta ** j - 1 <= max_step:
-        rung_steps.append(r * eta ** j - 1)
-        j += 1
-    base = all_rows.where(F.col("step").isin(rung_steps)).checkpoint()
+    # rows at a rung step: step + 1 = r * eta^j for some j >= 0
+    ratio = (F.col("step") + 1) / F.lit(r)
+    j = F.round(F.log(float(eta), ratio))
+    at_rung = (F.col("step") + 1 >= r) & (F.lit(r) * F.pow(F.lit(eta), j) - 1 == F.col("step"))
+    base = all_rows.where(at_rung).checkpoint()
     # Contenders of any rung are rows of this table, so its size bounds every ranking below.
-    bound = base.count()
+    bound, max_step = base.agg(F.count(F.lit(1)), F.max("step")).first()
+    rung_steps, k = [], 0
+    while max_step is not None and r * eta ** k - 1 <= max_step:
+        rung_steps.append(r * eta ** k - 1)
+        k += 1
     alive = with_values
     results = []
     for k in range(max(len(rung_steps), 1)):

@@ -354,3 +354,29 @@ def test_approximate_queries_stay_within_bounds(spark, data_dir, folder):
         else:
             ranks = [i + 1 for i, x in enumerate(vals) if x == b]
             assert ranks and min(abs(k - 0.5 * len(vals)) for k in ranks) <= 0.01 * len(vals) + 1
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_prune_hyperband(spark, data_dir, folder):
+    base = os.path.join(data_dir, folder)
+    from expframe.operators.trials import metric_history_steps, single_objective
+    from expframe.sources.tables import Tables
+    t = Tables(spark, base)
+    sp = metric_history_steps(t.metric_history, t.trials, t.studies).join(
+        single_objective(t.studies), "study_id").toPandas()
+    trials = _pd(data_dir, folder, "trials")
+    number = dict(zip(trials.trial_id, trials.number))
+    n_brackets = int(math.floor(math.log(60, 3) + 1e-9)) + 1
+    groups, unbracketed = {}, []
+    for sid, tid in sp[["study_id", "trial_id"]].drop_duplicates().itertuples(index=False):
+        if pd.isna(number[tid]):
+            unbracketed.append(tid)  # no number, no bracket: never a contender
+            continue
+        b = int(number[tid] % n_brackets)
+        groups.setdefault((sid, b), []).append(tid)
+    max_step = sp.step.max()
+    rungs = lambda g: [3 ** (g[1] + k) - 1 for k in range(0, 20) if 3 ** (g[1] + k) - 1 <= max_step]
+    want = _halving_brute(sp, trials, groups, rungs)
+    want.update({tid: (None, None) for tid in unbracketed})
+    got = {r.trial_id: (r.pruned_at_step, r.last_rung) for r in sweeps.prune_hyperband(spark, base).collect()}
+    assert got == want
