@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from expframe.operators import chat, costs, evallog, health, scoring, widetable
 from expframe.session import fresh_dir
+from expframe.sources.jsonl import write_records_by_run
 from expframe.sources.tables import Tables
 
 
@@ -126,9 +127,7 @@ def rewrite_jsonl(spark: SparkSession, base: str) -> DataFrame:
     """
     t = Tables(spark, base)
     records = chat.rewrite_records(chat.override_system_prompt(t.eval_log, t.eval_runs))
-    out = fresh_dir(spark, "rewrite_jsonl")
-    (records.repartitionByRange("run_id", "line_no").select("run_id", "data")
-     .write.partitionBy("run_id").mode("errorifexists").text(out))
+    write_records_by_run(records, fresh_dir(spark, "rewrite_jsonl"))
     return records
 
 
