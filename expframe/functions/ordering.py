@@ -119,7 +119,7 @@ def _with_slices(df: DataFrame, keys: list[str], n: int, total: int, seed: int =
 
 
 _COMBINE = {
-    "sum": lambda off, local: F.coalesce(off, F.lit(0)) + local,
+    "sum": lambda off, local: F.coalesce(off, F.lit(0)) + F.coalesce(local, F.lit(0)),
     "min": lambda off, local: F.least(off, local),
     "max": lambda off, local: F.greatest(off, local),
 }
