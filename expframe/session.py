@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -58,7 +59,7 @@ def work_dir(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing sub-folder of the work folder for one run of a job."""
-    return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -72,24 +73,20 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per application).
 
     Jobs that run Python inside tasks (``mapInPandas``, ``applyInPandas``,
-    batch-inference UDFs) need the package on the executors. When it is not
-    installed there, the package is zipped into the work folder and shipped
-    with ``addPyFile``.
+    batch-inference UDFs) need the package on the executors. It is zipped on
+    the machine that starts the jobs, and ``addPyFile`` sends the archive to
+    every executor.
     """
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = fresh_dir(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "expframe.zip")
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="expframe-ship-"), "expframe.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _, files in os.walk(pkg_dir):
+        for root, _, files in os.walk(package):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
