@@ -142,19 +142,35 @@ def near_duplicates(documents: DataFrame, width: int = 3, most_bits: int = MOST_
     ``component_id`` is the smallest doc_id reachable over fingerprints that
     differ in at most ``most_bits`` bits, the document itself included. Null and
     empty texts have the fingerprint 0, which links like any other. Repeated
-    rows stay; a null doc_id never names a group that has another id.
+    rows stay. Where ids repeat or are null, ``group`` tells groups apart, and
+    ``text_hash`` the texts of one id.
     """
-    rows = store(fingerprints(documents.select("doc_id", "text"), width), "fingerprints")
+    hashed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    rows = store(fingerprints(hashed, width), "fingerprints")
     prints = store(rows.groupBy("simhash").agg(F.min("doc_id").alias("first")), "distinct")
     groups = connected_components(close_fingerprints(prints, most_bits))
     grouped = store(prints.join(groups, prints.simhash == groups.node, "left")
-                    .select("simhash", "first", F.coalesce("component", "simhash").alias("component")), "groups")
-    named = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = grouped.join(named, "component").select("simhash", "component_id")
+                    .select("simhash", "first", F.coalesce("component", "simhash").alias("group")), "groups")
+    named = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
+    named = grouped.join(named, "group").select("simhash", "group", "component_id")
     return rows.join(named, "simhash").select(
-        "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id", "group", "text_hash")
+
+
+def first_of_groups(documents: DataFrame, width: int = 3, most_bits: int = MOST_BITS) -> DataFrame:
+    """One row of every near-duplicate group: the one with the smallest doc_id; null ids come last.
+
+    Of several texts with that id, the one with the smallest hash stays, and of
+    repeated rows one.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    first = near_duplicates(documents, width, most_bits).groupBy("group").agg(F.min(key).alias("_key"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    kept = documents.withColumn("_row", row).join(first.select("_key"), F.col("_row").eqNullSafe(F.col("_key")))
+    return kept.dropDuplicates(["_key"]).select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document: three-word shingles, fingerprints within two bits."""
-    return near_duplicates(read_table(spark, folder, "documents"), 3, 2)
+    groups = near_duplicates(read_table(spark, folder, "documents"), 3, 2)
+    return groups.select("doc_id", "fingerprint", "component_id")

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from expframe.llm.common import LOWER, RollingHash, map_batches, read_table, text_bytes, word_spans
+from expframe.llm.common import RollingHash, map_batches, read_table, text_bytes, word_spans
 from expframe.llm.labelled import labelled_documents
 
 _LETTERS = np.zeros(256, bool)
@@ -42,10 +43,14 @@ class ToxicityModel:
 
 
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes, token starts and ends, tokens before each row, and token hashes. A token is a run of letters or digits."""
+    """Row offsets, token starts and ends, tokens before each row, and token hashes. Tokens are runs of letters and digits."""
     data, offsets = text_bytes(column)
     starts, ends, rows = word_spans(data, offsets, _LETTERS)
-    return data, starts, ends, rows, RollingHash(LOWER[data])(starts, ends)
+    lower, lower_offsets = text_bytes(pc.utf8_lower(column))
+    if len(lower) == len(data):
+        return offsets, starts, ends, rows, RollingHash(lower)(starts, ends)
+    # Some letter has a lower case of another length; the tokens are the same, but not their places.
+    return offsets, starts, ends, rows, RollingHash(lower)(*word_spans(lower, lower_offsets, _LETTERS)[:2])
 
 
 def maximal_segments(scores: list[tuple[int, int, float]]) -> list[tuple[int, int, float]]:
@@ -130,8 +135,7 @@ def toxic_segments(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         known = broadcast.value
-        _, offsets = text_bytes(batch.column(len(keep)))
-        _, starts, ends, rows, hashes = _tokens(batch.column(len(keep)))
+        offsets, starts, ends, rows, hashes = _tokens(batch.column(len(keep)))
         segments: list[list[dict]] = [[] for _ in range(batch.num_rows)]
         if len(known.tokens) and len(hashes):
             at = np.minimum(np.searchsorted(known.tokens, hashes), len(known.tokens) - 1)
