@@ -40,11 +40,12 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
-    """Apply ``work`` to blocks of rows holding about ``BLOCK_BYTES`` of data each."""
+def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str,
+                block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Apply ``work`` to blocks of rows holding about ``block_bytes`` of data each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = max(1, min(batch.num_rows, int(batch.num_rows * BLOCK_BYTES / max(1, batch.nbytes))))
+            rows = max(1, min(batch.num_rows, int(batch.num_rows * block_bytes / max(1, batch.nbytes))))
             for at in range(0, batch.num_rows, rows):
                 out = work(batch.slice(at, rows))
                 if out is not None and out.num_rows:
