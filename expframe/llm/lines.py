@@ -59,11 +59,14 @@ def _halves(lines: _Sequence, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Keys of each line's two halves; lines within one edit share at least one.
 
     A line of n words and one of n + 1 have to cut halves of the same length, so
-    each is cut at two lengths.
+    each is cut at two lengths. Both are rounded down to two leading bits, which
+    mostly makes them one.
     """
     n = end - start
     keys = []
     for half in (n // 2, (n - 1) // 2):
+        step = 1 << np.maximum(np.frexp(half)[1] - 2, 0)
+        half = half // step * step
         size = half.astype(np.uint64) * np.uint64(2)
         keys += [mix(lines.whole(start, start + half) + size), mix(lines.whole(end - half, end) + size + np.uint64(1))]
     return np.stack(keys, axis=1)
@@ -116,10 +119,11 @@ def repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
         return pa.RecordBatch.from_pydict({"key": key.view(np.int64), "kind": kind, "hash":
                                            hashes[np.concatenate([np.arange(len(n)), line, line])].view(np.int64)})
 
-    varied = map_batches(documents.join(wanted, "doc"), vary, "key long, kind tinyint, hash long").distinct()
+    varied = map_batches(documents.join(wanted, "doc"), vary, "key long, kind tinyint, hash long")
     varied = store(varied.join(close, "hash"), "varied")
     met = varied.groupBy("key").agg(*[F.min(F.when(F.col("kind") == k, F.col("first"))).alias(f"_{k}")
-                                      for k in range(3)], F.count("key").alias("n")).where("n > 1")
+                                      for k in range(3)], F.count("key").alias("n"))
+    met = met.where("n > 1 and (_2 is not null or _0 is not null and _1 is not null)")
     # A whole line (0) meets longer ones that leave out a word (1), and changed words (2) meet each other.
     match = F.when(F.col("kind") == 0, F.col("_1")).when(F.col("kind") == 1, F.col("_0")).otherwise(F.col("_2"))
     near = varied.join(met, "key").where(match < F.col("first")).groupBy("hash").agg(F.min(match).alias("earlier"))
