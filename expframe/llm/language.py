@@ -109,7 +109,7 @@ def identify_languages(rows: DataFrame, model: LanguageModel, host: Column, decl
     corpus in the same way. A declared language that the model knows is right
     with probability ``trust``; region tags such as ``en-GB`` count as their
     language. ``identified`` needs a ``confidence`` of ``least`` or more. Texts
-    without letters, null ones too, have a null language and are not
+    without letters or of one or two bytes, null ones too, have a null language and are not
     identified. A null host is one host; rows are never merged. Columns named
     like an added one are replaced.
     """

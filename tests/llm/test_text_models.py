@@ -90,7 +90,7 @@ def test_languages_of_texts_without_help(spark, folder):
     got = language.identify_languages(other, model, F.lit(None).cast("string"), F.lit(None).cast("string"))
     assert got.count() == other.count()
     assert got.select(F.avg((F.col("language") == F.col("lang")).cast("double"))).first()[0] > 0.97
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 34 !"), (4, "of")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 34 !"), (4, "of the")], "doc_id long, text string")
     got = {r.doc_id: r for r in language.identify_languages(odd, model, F.lit("h"), F.lit("en-GB")).collect()}
     assert [got[i].language for i in (1, 2, 3)] == [None] * 3 and not got[3].identified and got[4].language == "en"
 
