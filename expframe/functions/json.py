@@ -10,13 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END = "\u241e end of value"
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse(col: str | Column) -> Column:
-    """JSON text -> VARIANT; invalid JSON gives null."""
+    """JSON text -> VARIANT; invalid JSON gives null.
+
+    Text after the value makes it invalid. The parser alone would stop at the
+    value's end, so the value is read as the first of exactly two list elements.
+    An object that repeats a key has no one meaning and is invalid too.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_parse_json(c)
+    pair = F.try_parse_json(F.concat(F.lit("["), c, F.lit(f',"{_END}"]')))
+    whole = ((F.try_variant_get(pair, "$[1]", "string") == _END)
+             & F.try_variant_get(pair, "$[2]", "variant").isNull())
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def vtype(v: Column) -> Column:
@@ -45,6 +54,11 @@ def is_integer(v: Column) -> Column:
     return F.coalesce(vtype(v).isin(*INTEGER_TYPES), F.lit(False))
 
 
+def is_whole_number(v: Column) -> Column:
+    """Whether a number is written without a fraction or exponent; up to 38 digits are told apart from fractions."""
+    return is_integer(v) | F.coalesce(vtype(v).rlike(r"^DECIMAL\((19|[23]\d),0\)$"), F.lit(False))
+
+
 def is_number(v: Column) -> Column:
     t = vtype(v)
     return F.coalesce(t.isin(*INTEGER_TYPES) | (t == "DOUBLE") | (t == "FLOAT")

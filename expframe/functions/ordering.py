@@ -4,16 +4,16 @@ A window ``partitionBy(g).orderBy(o)`` sends every row of a group to one
 task. When one run or study holds a large share of all rows, that task
 becomes the straggler of the whole job. The helpers here instead
 
-1. cut the key range ``(g, o)`` into slices at bounds taken from a small
-   sample: a hot group is split over many slices and small groups share one;
-2. number rows (or sum values) inside each (group, slice);
-3. add, per slice, the total of all earlier slices of the same group. The
-   slice table has at most (groups x partitions) rows, so this window is
-   small however skewed the data is.
-
-The slice of a row depends only on its key, so recomputing a lost
-partition reproduces the same slices. Rows with equal keys may swap
-positions between runs; add a unique key as the last order column when
+1. range-partition the rows by ``(group, order)``: a hot group is spread over
+   many partitions and small groups share one;
+2. write the rows once with the number of their partition, so that every later
+   step and retry sees the same slices;
+3. number rows (or sum values) inside each (group, slice), and add the total of
+   all earlier slices of the same group. The slice table has at most
+   (groups + partitions) rows, however skewed the data is.
+
+Every input takes this one path, whatever its size. Rows with equal keys may
+swap positions between runs; add a unique key as the last order column when
 that matters.
 """
 
@@ -52,70 +52,10 @@ def _window(group: Sequence[str]):
     return Window.partitionBy(*group) if group else Window
 
 
-# Inputs up to this many rows are numbered with one window per group: a
-# group that small sorts in one task in about a second. Without a group
-# the whole input is one window, so the bound is lower.
-SINGLE_SLICE_ROWS = 1_000_000
-SINGLE_TASK_ROWS = 200_000
-
-
-# Per-group windows are used without counting when the files under the
-# plan add up to at most this many bytes (and there are few of them).
-SMALL_INPUT_BYTES = 256 << 20
-_MAX_FILES_TO_STAT = 1000
-
-
-def _small(total: int, group: Sequence[str]) -> bool:
-    return total <= (SINGLE_SLICE_ROWS if group else SINGLE_TASK_ROWS)
-
-
-def _input_bytes(df: DataFrame) -> int | None:
-    """Total size of the files the plan reads, or None when unknown or too many files to stat."""
-    files = df.inputFiles()
-    if not files or len(files) > _MAX_FILES_TO_STAT:
-        return None
-    from pyarrow import fs
-    size = 0
-    for f in files:
-        filesystem, path = fs.FileSystem.from_uri(f)
-        size += filesystem.get_file_info(path).size or 0
-    return size
-
-
-def _is_small(df: DataFrame, group: Sequence[str], total: int | None) -> tuple[bool, int | None]:
-    """Whether one window per group is enough; counts the rows only when the input size cannot tell."""
-    if total is None and group and SINGLE_SLICE_ROWS > 0:
-        size = _input_bytes(df)
-        if size is not None and size <= SMALL_INPUT_BYTES:
-            return True, None
-    if total is None:
-        total = df.count()
-    return _small(total, group), total
-
-
-def _with_slices(df: DataFrame, keys: list[str], n: int, total: int, seed: int = 17, per_slice: int = 16,
-                 max_sample: int = 100_000) -> DataFrame:
-    """``df`` with a ``_slice`` column: how many sampled range bounds are <= the row's key.
-
-    A small sample of the keys (at most ``max_sample`` rows reach the
-    driver) fixes ``n - 1`` bounds. The slice is a pure function of the
-    key, so every task, retry and plan branch computes the same slices, and
-    a group holding a large share of the rows spreads over many slices.
-    """
-    want = min(total, n * per_slice, max_sample)
-    frac = min(1.0, 2.0 * want / max(total, 1))
-    sample = df.select(*keys).sample(False, frac, seed).orderBy(*keys).limit(2 * want).collect()
-    if not sample or n <= 1:
-        return df.withColumn(_SLICE, F.lit(0))
-    picks = []
-    for i in range(1, n):
-        b = tuple(sample[min(len(sample) - 1, int(i * len(sample) / n))])
-        if not picks or picks[-1] != b:
-            picks.append(b)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    bounds = F.array(*[F.struct(*[F.lit(v).cast(types[k]).alias(k) for k, v in zip(keys, b)]) for b in picks])
-    key = F.struct(*[F.col(k) for k in keys])
-    return df.withColumn(_SLICE, F.size(F.filter(bounds, lambda bound: F.coalesce(bound <= key, F.lit(False)))))
+def _sliced(df: DataFrame, keys: list[str], n: int) -> DataFrame:
+    """``df`` in key order over ``n`` partitions, checkpointed with each row's partition as ``_slice``."""
+    work_dir(df.sparkSession)
+    return df.repartitionByRange(n, *keys).withColumn(_SLICE, F.spark_partition_id()).checkpoint()
 
 
 _COMBINE = {
@@ -128,35 +68,24 @@ _AGG = {"sum": F.sum, "min": F.min, "max": F.max}
 
 def running_aggregates(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
                        aggs: dict[str, tuple[Column, str]], inclusive: bool = True,
-                       num_partitions: int | None = None, total: int | None = None) -> DataFrame:
+                       num_partitions: int | None = None) -> DataFrame:
     """Running sum / min / max of columns within each group, in ascending order.
 
     ``aggs`` maps output name -> (Column, "sum" | "min" | "max"). With
     ``inclusive`` the current row counts, otherwise only earlier rows (an
     empty prefix gives null, or 0 for sums). Order columns are ascending
-    (negate a number for descending order). The input is counted once (pass
-    ``total`` when known): small inputs use one window pass; larger ones are
-    checkpointed, so the plan above runs once, and cut into key-range slices
-    whose totals are carried from slice to slice.
+    (negate a number for descending order).
     """
-    spark = df.sparkSession
-    n = num_partitions or shuffle_partitions(spark)
+    n = num_partitions or shuffle_partitions(df.sparkSession)
     group = list(group_cols)
     order_names = [f"_o{i}" for i in range(len(order_cols))]
     tmp = {name: f"_v_{i}" for i, name in enumerate(aggs)}
-    base = df.select("*", *[c.alias(o) for c, o in zip(_cols(order_cols), order_names)],
-                     *[c.alias(tmp[name]) for name, (c, _) in aggs.items()])
+    base = _sliced(df.select("*", *[c.alias(o) for c, o in zip(_cols(order_cols), order_names)],
+                             *[c.alias(tmp[name]) for name, (c, _) in aggs.items()]), [*group, *order_names], n)
     upper = Window.currentRow if inclusive else -1
-    small, total = _is_small(base, group, total)
 
     def finish(name: str, col: Column) -> Column:
         return (F.coalesce(col, F.lit(0)) if aggs[name][1] == "sum" else col).alias(name)
-    if small:
-        w = _window(group).orderBy(*order_names).rowsBetween(Window.unboundedPreceding, upper)
-        return base.select(*df.columns, *[finish(name, _AGG[kind](tmp[name]).over(w))
-                                          for name, (_, kind) in aggs.items()])
-    work_dir(spark)
-    base = _with_slices(base.checkpoint(eager=True), [*group, *order_names], n, total)
     local_w = Window.partitionBy(*group, _SLICE).orderBy(*order_names).rowsBetween(Window.unboundedPreceding, upper)
     local = base.select("*", *[_AGG[kind](tmp[name]).over(local_w).alias(f"_l_{tmp[name]}")
                                for name, (_, kind) in aggs.items()])
@@ -173,19 +102,18 @@ def running_aggregates(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
                    sums: dict[str, Column] | None = None, position: str | None = "pos",
-                   num_partitions: int | None = None, total: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None) -> DataFrame:
     """Add 1-based ``position`` and inclusive running sums within each group, ascending order."""
     aggs = {name: (c, "sum") for name, c in (sums or {}).items()}
     if position:
         aggs[position] = (F.lit(1), "sum")
-    return running_aggregates(df, group_cols, order_cols, aggs, True, num_partitions, total)
+    return running_aggregates(df, group_cols, order_cols, aggs, True, num_partitions)
 
 
 def positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
-              name: str = "pos", num_partitions: int | None = None, total: int | None = None) -> DataFrame:
-    """1-based row number within each group, computed without a per-group window on large inputs."""
-    return running_totals(df, group_cols, order_cols, None, position=name,
-                          num_partitions=num_partitions, total=total)
+              name: str = "pos", num_partitions: int | None = None) -> DataFrame:
+    """1-based row number within each group, computed without a per-group window."""
+    return running_totals(df, group_cols, order_cols, None, position=name, num_partitions=num_partitions)
 
 
 def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
@@ -196,43 +124,32 @@ def exact_percentiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     ``v[lo] + (v[hi] - v[lo]) * (r - lo)`` with ``r = q * (n - 1)``,
     ``lo = floor(r)``, ``hi = ceil(r)`` on 0-based ranks. ``quantiles`` maps
     output names to a fraction in [0, 1] or to a Column of the input that
-    holds a per-group fraction. Null values are ignored. Ranks come from
-    ``positions``: one window pass on small inputs, a distributed
-    sample-sort on large ones, never a whole hot group in one task.
+    holds a per-group fraction. Null values are ignored. Equal values are
+    counted before anything is ordered, so a very common value is one row.
     """
     group = list(group_cols)
     if not group:
         res = exact_percentiles(df.withColumn("_all", F.lit(0)), ["_all"], value_col, quantiles, count_name)
         return res.drop("_all")
-    qcols = {k: (q if isinstance(q, Column) else F.lit(float(q))) for k, q in quantiles.items()}
-    vals = df.where(F.col(value_col).isNotNull()).select(
-        *group, F.col(value_col).alias("_x"), *[c.cast("double").alias(f"_q_{k}") for k, c in qcols.items()])
-    small, total = _is_small(vals, group, None)
-    if small:
-        ranked = vals.select("*", F.row_number().over(Window.partitionBy(*group).orderBy("_x")).alias("_r"),
-                             F.count(F.lit(1)).over(Window.partitionBy(*group)).alias(count_name))
-    else:
-        work_dir(vals.sparkSession)
-        vals = vals.checkpoint(eager=True)
-        ranked = positions(vals, group, ["_x"], name="_r", total=total)
-        counts = ranked.groupBy(*group).agg(F.count(F.lit(1)).alias(count_name))
-        ranked = join_null_safe(ranked, counts, group)
-    targets = []
-    for k in qcols:
-        r = F.col(f"_q_{k}") * (F.col(count_name) - 1)
-        ranked = (ranked.withColumn(f"_lo_{k}", F.floor(r) + 1).withColumn(f"_hi_{k}", F.ceil(r) + 1)
-                  .withColumn(f"_fr_{k}", r - F.floor(r)))
-        targets += [F.col(f"_lo_{k}"), F.col(f"_hi_{k}")]
-    wanted = F.array_contains(F.array(*targets), F.col("_r"))
-    aggs = [F.first(count_name).alias(count_name)]
-    for k in qcols:
-        aggs += [F.max(F.when(F.col("_r") == F.col(f"_lo_{k}"), F.col("_x"))).alias(f"_vlo_{k}"),
-                 F.max(F.when(F.col("_r") == F.col(f"_hi_{k}"), F.col("_x"))).alias(f"_vhi_{k}"),
-                 F.first(f"_fr_{k}").alias(f"_fr_{k}")]
-    picked = ranked.where(wanted).groupBy(*group).agg(*aggs)
-    outs = [(F.col(f"_vlo_{k}") + (F.col(f"_vhi_{k}") - F.col(f"_vlo_{k}")) * F.col(f"_fr_{k}")).alias(k)
-            for k in qcols]
-    return picked.select(*group, count_name, *outs)
+    fractions = {k: (q if isinstance(q, Column) else F.lit(float(q))).cast("double") for k, q in quantiles.items()}
+    counted = (df.where(F.col(value_col).isNotNull())
+               .select(*group, F.col(value_col).alias("_x"), *[c.alias(f"_q_{k}") for k, c in fractions.items()])
+               .groupBy(*group, "_x").agg(F.count(F.lit(1)).alias("_c"),
+                                          *[F.max(f"_q_{k}").alias(f"_q_{k}") for k in fractions]))
+    ranked = running_aggregates(counted, group, ["_x"], {"_last": (F.col("_c"), "sum")})
+    whole = ranked.groupBy(*group).agg(F.sum("_c").alias(count_name),
+                                       *[F.max(f"_q_{k}").alias(f"_q_{k}") for k in fractions])
+    ranked = join_null_safe(ranked.drop(*[f"_q_{k}" for k in fractions]), whole, group)
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank >= F.col("_last") - F.col("_c")) & (rank < F.col("_last")), F.col("_x")))
+    r = {k: F.col(f"_q_{k}") * (F.col(count_name) - 1) for k in fractions}
+    picked = ranked.groupBy(*group).agg(
+        F.first(count_name).alias(count_name),
+        *[c for k in r for c in (value_at(F.floor(r[k])).alias(f"_lo_{k}"), value_at(F.ceil(r[k])).alias(f"_hi_{k}"),
+                                 F.first(r[k] - F.floor(r[k])).alias(f"_fr_{k}"))])
+    return picked.select(*group, count_name, *[
+        (F.col(f"_lo_{k}") + (F.col(f"_hi_{k}") - F.col(f"_lo_{k}")) * F.col(f"_fr_{k}")).alias(k) for k in r])
 
 
 def first_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],

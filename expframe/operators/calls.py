@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from expframe.functions import json as J
-from expframe.functions.joins import bounded_broadcast
 
 # Providers whose model names are passed through unchanged.
 KNOWN_PROVIDERS = ("northwind", "bluefjord", "calder", "dunmore")
@@ -19,7 +18,7 @@ def prompt_kind(prompt: F.Column) -> F.Column:
     arr = J.elements(v)
     return (F.when(J.is_string(v), F.lit("string"))
             .when(arr.isNull(), F.lit("invalid"))
-            .when(F.forall(arr, J.is_integer), F.lit("int_list"))
+            .when(F.forall(arr, J.is_whole_number), F.lit("int_list"))
             .when(F.forall(arr, J.is_string), F.lit("string_list"))
             .when(F.forall(arr, J.is_object), F.lit("message_list"))
             .otherwise(F.lit("invalid")))
@@ -117,7 +116,7 @@ def route_models(runs: DataFrame, providers: tuple[str, ...] = KNOWN_PROVIDERS)
     has_slash = F.coalesce(name.contains("/"), F.lit(False))
     provider = F.when(has_slash, F.substring_index(name, "/", 1))
     r = runs.select("run_id", "model_name", provider.alias("provider")).join(
-        bounded_broadcast(known), F.lower(F.col("provider")) == F.col("_known"), "left")
+        known, F.lower(F.col("provider")) == F.col("_known"), "left")
     routed = (F.when(~has_slash, F.lit(None))
               .when(F.col("_known").isNotNull(), name)
               .otherwise(F.concat(F.lit(COMPATIBLE_PREFIX), name)))

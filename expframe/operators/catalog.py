@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from expframe.functions.joins import bounded_broadcast
 from expframe.functions.ordering import positions
 
 # A registry name is versioned when it ends with word characters, '.' or '-',
@@ -42,11 +41,10 @@ def resolve_eval_names(runs: DataFrame, registry: DataFrame) -> DataFrame:
     """
     reg = registry_effective(registry)
     unv = reg.where(~F.col("name").rlike(VERSIONED_NAME))
-    valid = bounded_broadcast(unv.select(F.col("name").alias("_valid")).distinct())
+    valid = unv.select(F.col("name").alias("_valid")).distinct()
     by_stem = (unv.groupBy("path").agg(F.min_by("name", "pos").alias("_first"))
                .withColumn("_stem", _stem(F.col("path")))
                .groupBy("_stem").agg(F.max_by("_first", "path").alias("_stem_name")))
-    by_stem = bounded_broadcast(by_stem)
     r = (runs.select("run_id", "eval_name")
          .join(valid, F.col("eval_name") == F.col("_valid"), "left")
          .join(by_stem, F.col("eval_name") == F.col("_stem"), "left"))
@@ -79,7 +77,7 @@ RESOLVE_EVAL_NAMES_SQL = _DUCK_REG + "select * from res"
 def resolve_eval_datasets(runs: DataFrame, registry: DataFrame) -> DataFrame:
     """The JSON-lines dataset arguments behind each run's resolved eval name."""
     names = resolve_eval_names(runs, registry).where(F.col("resolved_name").isNotNull())
-    reg = bounded_broadcast(registry_effective(registry))
+    reg = registry_effective(registry)
     first_file = reg.groupBy(F.col("name").alias("resolved_name")).agg(F.min("path").alias("_file"))
     alias = reg.select(F.col("path").alias("_file"), F.col("name").alias("resolved_name"),
                        F.col("id").alias("_target"))
@@ -126,7 +124,7 @@ def task_catalog(listing: DataFrame, denied: DataFrame) -> DataFrame:
     items = listing.where(~F.coalesce(F.map_contains_key("metadata", F.lit("sandbox")), F.lit(False)))
     tasks = (items.select("item_id", F.posexplode("tasks").alias("_i", "_t"))
              .select("item_id", "_i", F.col("_t.name").alias("name")).where(F.col("name").isNotNull()))
-    deny = bounded_broadcast(denied.select("name").distinct())
+    deny = denied.select("name").distinct()
     kept = tasks.join(deny, "name", "left_anti")
     ranked = positions(kept, [], ["name", "item_id", "_i"])
     return ranked.select(F.col("pos").cast("bigint").alias("pos"), "name")

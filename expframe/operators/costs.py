@@ -13,38 +13,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from expframe.functions import json as J
-from expframe.functions.joins import BROADCAST_ROW_LIMIT
 from expframe.operators.evallog import _DUCK_INT, _DUCK_LOG, object_events
 
 
-def match_rates(models: DataFrame, rates: DataFrame, model_col: str = "model_name",
-                max_rate_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def match_rates(models: DataFrame, rates: DataFrame, model_col: str = "model_name") -> DataFrame:
     """For each distinct model name, the matching rate with the smallest priority.
 
     Substring matching is turned into an equi-join: every substring of a
-    model name whose length equals some pattern length is a candidate key.
-    The rate table is read once with a bound: when it has at most
-    ``max_rate_rows`` rows it is broadcast from those rows and its pattern
-    lengths come with it; a larger table is joined by shuffle. Returns
-    ``model_col, rate_pattern, usd_per_1k`` for models with a match.
+    model name whose length equals some pattern length is a candidate key. An
+    empty pattern is in every name. Returns ``model_col, rate_pattern,
+    usd_per_1k`` for models with a match.
     """
-    spark = models.sparkSession
-    cols = rates.select("priority", "pattern", "usd_per_1k")
-    head = cols.limit(max_rate_rows + 1).collect()
-    if len(head) <= max_rate_rows:
-        small = F.broadcast(spark.createDataFrame(head, "priority int, pattern string, usd_per_1k double"))
-        lengths = sorted({len(r.pattern) for r in head if r.pattern})
-    else:
-        small = cols
-        lengths = sorted({r[0] for r in cols.select(F.length("pattern")).distinct().collect()
-                          if r[0] is not None and r[0] > 0})
+    small = rates.select("priority", "pattern", "usd_per_1k").where(F.col("pattern").isNotNull())
+    lengths = sorted(r[0] for r in small.select(F.length("pattern")).distinct().collect())
     names = models.select(F.col(model_col).alias("_m")).where(F.col("_m").isNotNull()).distinct()
     if not lengths:
         return names.select(F.col("_m").alias(model_col), F.lit(None).cast("string").alias("rate_pattern"),
                             F.lit(None).cast("double").alias("usd_per_1k")).where(F.lit(False))
 
     def substrings_of_length(size: int):
-        return F.transform(F.sequence(F.lit(1), F.greatest(F.length("_m") - size + 1, F.lit(0))),
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.length("_m") - size + 1, F.lit(1))),
                            lambda i: F.substring(F.col("_m"), i, F.lit(size)))
     subs = F.flatten(F.array(*[substrings_of_length(L) for L in lengths]))
     cand = names.select("_m", F.explode(F.array_distinct(subs)).alias("_sub"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from expframe.functions.joins import bounded_broadcast, spread
 from expframe.functions.ordering import positions
 from expframe.functions.text import whitespace_tokens
 
@@ -73,7 +72,7 @@ def build_vocabulary(documents: DataFrame, vocab_size: int = 30000, text_col: st
     Token counts are a partial aggregate over all texts; only the top
     ``vocab_size - 2`` tokens are kept, by a top-n sort.
     """
-    toks = spread(documents.select(text_col)).select(F.explode(whitespace_tokens(F.col(text_col))).alias("token"))
+    toks = documents.select(text_col).select(F.explode(whitespace_tokens(F.col(text_col))).alias("token"))
     counts = toks.groupBy("token").agg(F.count(F.lit(1)).alias("_n"))
     top = counts.orderBy(F.desc("_n"), "token").limit(vocab_size - 2)
     # The numbering window sees at most vocab_size - 2 rows (the limit above).
@@ -86,12 +85,12 @@ def encode_text(documents: DataFrame, vocab: DataFrame, max_length: int = 128, t
     """Fixed-length token ids and attention mask per document (truncate, then pad with 0).
 
     ``vocab_rows_bounded`` says the vocabulary's row count is already capped
-    (as by ``build_vocabulary``), so it is broadcast without a size check.
+    (as by ``build_vocabulary``), so it is broadcast whatever its estimated size.
     """
-    first = spread(documents.select(id_col, text_col)).select(
+    first = documents.select(id_col, text_col).select(
         id_col, F.slice(whitespace_tokens(F.col(text_col)), 1, max_length).alias("_t"))
     exploded = first.select(id_col, F.posexplode("_t").alias("_p", "token"))
-    vb = F.broadcast(vocab) if vocab_rows_bounded else bounded_broadcast(vocab, max_rows=1_000_000)
+    vb = F.broadcast(vocab) if vocab_rows_bounded else vocab
     ids = exploded.join(vb, "token", "left").select(id_col, "_p", F.coalesce("id", F.lit(1)).alias("id"))
     per_doc = ids.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("_p", "id"))).alias("_ids"))
     full = first.select(id_col).join(per_doc, id_col, "left")

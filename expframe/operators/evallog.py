@@ -30,9 +30,8 @@ def dedupe_lines(log: DataFrame) -> DataFrame:
 
 def event_rows(log: DataFrame) -> DataFrame:
     """Event lines only: spec and final_report null, those two columns dropped."""
-    return (dedupe_lines(log)
-            .where(F.col("spec").isNull() & F.col("final_report").isNull())
-            .select("run_id", "line_no", "event_id", "sample_id", "type", "data", "created_at"))
+    return dedupe_lines(log.where(F.col("spec").isNull() & F.col("final_report").isNull())
+                        .select("run_id", "line_no", "event_id", "sample_id", "type", "data", "created_at"))
 
 
 EVENT_ROWS_SQL = """
@@ -199,7 +198,7 @@ def run_headers(log: DataFrame) -> DataFrame:
     The wrapped form is the text ``{"final_report": X}`` with X the original
     text unchanged.
     """
-    lines = dedupe_lines(log).where(F.col("spec").isNotNull() | F.col("final_report").isNotNull())
+    lines = dedupe_lines(log.where(F.col("spec").isNotNull() | F.col("final_report").isNotNull()))
     agg = lines.groupBy("run_id").agg(
         F.min_by("spec", F.when(F.col("spec").isNotNull(), F.col("line_no"))).alias("spec"),
         F.min_by("final_report", F.when(F.col("final_report").isNotNull(), F.col("line_no"))).alias("_fr"))
@@ -227,7 +226,7 @@ from h
 
 def run_specs(log: DataFrame) -> DataFrame:
     """Per run, the parsed spec of its first line whose spec is a JSON object."""
-    lines = (dedupe_lines(log).where(F.col("spec").isNotNull())
+    lines = (dedupe_lines(log.where(F.col("spec").isNotNull()))
              .withColumn("_s", J.parse("spec")).where(J.is_object(F.col("_s"))))
     return lines.groupBy("run_id").agg(F.min_by("_s", "line_no").alias("_spec"))
 

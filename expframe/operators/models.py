@@ -304,13 +304,14 @@ def complete(requests: DataFrame, model_factory: Callable = echo_model_factory,
         for pdf in batches:
             rows = []
             for rec in pdf.itertuples(index=False):
-                prompt = json.loads(rec.prompt)
-                opts = json.loads(rec.options) if rec.options else {}
-                if not isinstance(opts, dict):
-                    opts = {}
-                opts.update(fixed)
                 err, resp, n = None, None, 0
-                for n in range(1, attempts + 1):
+                try:
+                    prompt = json.loads(rec.prompt)
+                    opts = json.loads(rec.options) if rec.options else {}
+                    opts = (opts if isinstance(opts, dict) else {}) | fixed
+                except (TypeError, ValueError) as exc:
+                    err = f"{type(exc).__name__}: {exc}"
+                for n in range(1, attempts + 1) if err is None else ():
                     try:
                         resp = client.complete(prompt, opts)
                         err = None

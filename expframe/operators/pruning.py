@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from expframe.functions.ordering import SINGLE_SLICE_ROWS, exact_percentiles, positions, running_aggregates
+from expframe.functions.ordering import exact_percentiles, positions, running_aggregates
 from expframe.operators.trials import STEPS_WITH_NAN_FLAG_SQL as _STEPS_SQL
 from expframe.operators.trials import single_objective
 from expframe.session import work_dir
@@ -159,8 +159,7 @@ def successive_halving(steps: DataFrame, studies: DataFrame, trials: DataFrame,
     j = F.round(F.log(float(eta), ratio))
     at_rung = (F.col("step") + 1 >= r) & (F.lit(r) * F.pow(F.lit(eta), j) - 1 == F.col("step"))
     base = all_rows.where(at_rung).checkpoint()
-    # Contenders of any rung are rows of this table, so its size bounds every ranking below.
-    bound, max_step = base.agg(F.count(F.lit(1)), F.max("step")).first()
+    max_step = base.agg(F.max("step")).first()[0]
     rung_steps, k = [], 0
     while max_step is not None and r * eta ** k - 1 <= max_step:
         rung_steps.append(r * eta ** k - 1)
@@ -173,8 +172,7 @@ def successive_halving(steps: DataFrame, studies: DataFrame, trials: DataFrame,
         nan_last = F.isnan("value").cast("int")
         key = F.when(F.col("_min"), F.col("value")).otherwise(-F.col("value"))
         ranked = positions(cont.withColumn("_nan", nan_last).withColumn("_key", key), group_cols,
-                           ["_nan", "_key", F.col("number").isNull(), "number", "trial_id"], name="_pos",
-                           total=bound if bound <= SINGLE_SLICE_ROWS else None)
+                           ["_nan", "_key", F.col("number").isNull(), "number", "trial_id"], name="_pos")
         counts = cont.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
         decided = ranked.join(counts, group_cols).withColumn(
             "_survive", F.col("_pos") <= F.greatest(F.lit(1), F.floor(F.col("_n") / eta)))

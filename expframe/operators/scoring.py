@@ -23,7 +23,7 @@ def score_answers(log: DataFrame) -> DataFrame:
     ``choice`` says ``Y``.
     """
     s = sample_lines(log)
-    answer = F.element_at(F.filter(J.elements(F.col("first_sampling._v"), "$.sampled"), J.is_string), 1)
+    answer = F.get(F.filter(J.elements(F.col("first_sampling._v"), "$.sampled"), J.is_string), F.lit(0))
     answer = strip_ws(J.as_text(answer))
     ideals = J.string_list_at(F.col("first_match._v"), "$.expected")
     ideals = F.transform(ideals, strip_ws)

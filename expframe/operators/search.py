@@ -61,10 +61,11 @@ def value_from_uniform(u: Column) -> Column:
     logu = F.exp(F.log(lo) + u * (F.log(hi) - F.log(lo)))
     f = F.when(F.col("log"), logu).otherwise(lin)
     k_float = F.floor(u * (F.floor((hi - lo) / step + F.lit(1e-9)) + 1))
-    f = F.when(step.isNotNull() & ~F.col("log"), lo + k_float * step).otherwise(f)
+    steps = F.least(F.round((logu - lo) / step), F.floor((hi - lo) / step + F.lit(1e-9)))
+    f = F.when(step.isNotNull(), lo + F.when(F.col("log"), steps).otherwise(k_float) * step).otherwise(f)
     istep = F.coalesce(step, F.lit(1.0))
     i_lin = lo + F.floor(u * (F.floor((hi - lo) / istep) + 1)) * istep
-    i_log = F.round(logu)
+    i_log = F.when(step.isNotNull(), lo + steps * step).otherwise(F.round(logu))
     i = F.least(F.greatest(F.when(F.col("log"), i_log).otherwise(i_lin), lo), hi).cast("bigint")
     pick = F.element_at(F.col("values"), (F.floor(u * F.size("values")) + 1).cast("int"))
     return (F.when(F.col("form") == "values", pick)
@@ -83,7 +84,7 @@ def random_trials(studies: DataFrame, seed: int = 0, default_n: int = 10, n: int
     """``n`` (default: run_cap, else 10) independent random trials per study."""
     p = space_params(studies).where(F.col("form").isNotNull())
     count = F.lit(n) if n is not None else F.coalesce(F.col("run_cap"), F.lit(default_n))
-    idx = studies.select("study_id", F.explode(F.sequence(F.lit(1), count)).alias("idx"))
+    idx = studies.select("study_id", F.explode(F.when(count > 0, F.sequence(F.lit(1), count))).alias("idx"))
     x = idx.join(p, "study_id")
     u = uniform(F.lit(seed), F.col("study_id"), F.col("idx"), F.col("name"))
     drawn = x.withColumn("_val", value_from_uniform(u))
@@ -149,11 +150,12 @@ def radical_inverse(i: Column, base: Column, digits: int = 40) -> Column:
                        lambda acc, d: acc + (F.floor(i / F.pow(base, d)) % base) / F.pow(base, d + 1))
 
 
-def qmc_trials(studies: DataFrame, n: int = 16, max_dims: int = 64) -> DataFrame:
+def qmc_trials(studies: DataFrame, n: int = 16) -> DataFrame:
     """The first ``n`` Halton points of each study, dimension d (params by name) in the d-th prime base."""
     p = space_params(studies).where(F.col("form").isNotNull())
     w_rank = F.dense_rank().over(Window.partitionBy("study_id").orderBy("name"))
-    primes = F.array(*[F.lit(q) for q in first_primes(max_dims)])
+    most = p.groupBy("study_id").count().agg(F.max("count")).first()[0] or 1
+    primes = F.array(*[F.lit(q) for q in first_primes(most)])
     p = p.withColumn("_base", F.element_at(primes, w_rank))
     idx = studies.select("study_id", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("i"))
     x = idx.join(p, "study_id")
@@ -187,7 +189,7 @@ def tpe_candidates(outcomes: DataFrame, studies: DataFrame, n_candidates: int =
     """
     so = single_objective(studies)
     fin = (outcomes.where(F.col("state") == "COMPLETE").join(so, "study_id")
-           .withColumn("_y", F.col("final_values")[0]).where(~F.isnan("_y")))
+           .withColumn("_y", F.get("final_values", F.lit(0))).where(~F.isnan("_y")))
     key = F.when(F.col("_min"), F.col("_y")).otherwise(-F.col("_y"))
     ranked = positions(fin.withColumn("_key", key), ["study_id"], ["_key", "trial_id"], name="_r")
     n_fin = fin.groupBy("study_id").agg(F.count(F.lit(1)).alias("_nf"))

@@ -78,7 +78,7 @@ def trial_outcomes(history: DataFrame, trials: DataFrame, studies: DataFrame) ->
              .when(missing | (F.size(vals) == 0), F.lit("FAIL"))
              .otherwise(F.lit("COMPLETE")))
     final = F.when(state == "COMPLETE", F.transform(vals, lambda v: v["_last"]))
-    n_values = F.coalesce(F.element_at(vals, 1)["_n"], F.lit(0)).cast("bigint")
+    n_values = F.coalesce(F.get(vals, F.lit(0))["_n"], F.lit(0)).cast("bigint")
     return t.select("study_id", "trial_id", "number", state.alias("state"), final.alias("final_values"),
                     n_values.alias("n_values"), "run_state", "ended_at", "params")
 
@@ -102,7 +102,7 @@ select study_id, trial_id, number, state, case when state = 'COMPLETE' then vals
 def single_objective(studies: DataFrame) -> DataFrame:
     """study_id and ``_min`` (minimizes) of studies with exactly one objective."""
     return (studies.where(F.size("objectives") == 1)
-            .select("study_id", minimizes(F.col("objectives")[0]["goal"]).alias("_min")))
+            .select("study_id", minimizes(F.get("objectives", F.lit(0))["goal"]).alias("_min")))
 
 
 def failure_streaks(outcomes: DataFrame, studies: DataFrame, limit: int = 3) -> DataFrame:
@@ -162,7 +162,7 @@ def study_best_trials(outcomes: DataFrame, studies: DataFrame) -> DataFrame:
     """Best COMPLETE trial per single-objective study (ties: smallest number, then trial_id)."""
     so = single_objective(studies)
     c = outcomes.where(F.col("state") == "COMPLETE").join(so, "study_id")
-    v = F.col("final_values")[0]
+    v = F.get("final_values", F.lit(0))
     key = F.when(F.col("_min"), v).otherwise(-v)
     cand = F.when(~F.isnan(v), F.struct(key.alias("k"), F.col("number").isNull().alias("_nn"), F.col("number"),
                                         F.col("trial_id")))
@@ -191,14 +191,27 @@ def shared_params(outcomes: DataFrame) -> DataFrame:
             .select("study_id", "param"))
 
 
+def canonical_params(params: F.Column) -> F.Column:
+    """Text that is equal for equal ``{name: {"value": v}}`` objects; null when ``params`` is no object."""
+    def entry(e: F.Column) -> F.Column:
+        value = J.field(e["value"], "$.value")
+        number = F.try_variant_get(value, "$", "double")
+        plain = J.is_number(value) & (F.abs(number) < 2.0 ** 53)
+        return F.struct(e["key"], F.when(plain, number.cast("string")).otherwise(J.json_text(e["value"])))
+    parsed = J.parse(params)
+    entries = F.map_entries(F.try_variant_get(parsed, "$", "map<string, variant>"))
+    return F.when(J.is_object(parsed), F.to_json(F.array_sort(F.transform(entries, entry))))
+
+
 def new_trials(trials: DataFrame, studies: DataFrame) -> DataFrame:
     """Drop trials whose params repeat an earlier trial of the study, then cap at ``run_cap``.
 
-    Params compare as JSON values (canonical text: sorted keys, no spacing).
+    Params compare as JSON values: spacing, the order of keys and the notation
+    of numbers don't matter.
     The first occurrence of each distinct params is a partial aggregate; the
     running position among kept trials is a distributed prefix count.
     """
-    canon = F.coalesce(J.canonical("params"), F.col("params"))
+    canon = F.coalesce(canonical_params(F.col("params")), F.col("params"))
     first = (trials.withColumn("_canon", canon).groupBy("study_id", "_canon")
              .agg(F.min(F.struct(F.col("number").isNull().alias("_nn"), "number", "trial_id")).alias("_f")))
     kept = first.select("study_id", F.col("_f.number").alias("number"), F.col("_f.trial_id").alias("trial_id"))
@@ -334,7 +347,7 @@ def param_importance(outcomes: DataFrame, studies: DataFrame, min_trials: int =
     """
     so = single_objective(studies)
     c = (outcomes.where(F.col("state") == "COMPLETE").join(so, "study_id")
-         .withColumn("_y", F.col("final_values")[0]).where(~F.isnan("_y")))
+         .withColumn("_y", F.get("final_values", F.lit(0))).where(~F.isnan("_y")))
     kv = c.select("study_id", "trial_id", "_min", "_y", F.explode(
         F.try_variant_get(J.parse("params"), "$", "map<string,variant>")).alias("param", "_p"))
     v = J.field(F.col("_p"), "$.value")

@@ -153,6 +153,6 @@ def split_by_type(spark: SparkSession, base: str) -> DataFrame:
         rows.append((order, etype, path, [c for c in df.columns]))
     schema = "seen_order int, type string, path string, columns array<string>"
     directory = spark.createDataFrame(rows, schema)
-    counts = (evallog.event_rows(t.eval_log).where(F.col("type").isNotNull())
+    counts = (evallog.object_events(t.eval_log, need_sample=False).where(F.col("type").isNotNull())
               .groupBy("type").agg(F.count(F.lit(1)).alias("rows")))
     return directory.join(counts, "type", "left").select("seen_order", "type", "rows", "columns", "path")

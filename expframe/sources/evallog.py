@@ -64,25 +64,32 @@ def classify_lines(raw: DataFrame) -> DataFrame:
 def ingest_eval_log(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write valid lines partitioned by run and invalid ones to quarantine; return the clean table.
 
-    Dynamic partition overwrite replaces exactly the runs present in this
-    batch, so re-ingesting a run replaces its partition instead of adding
-    copies.
+    Dynamic partition overwrite replaces the runs in this batch. A run that has
+    no valid (or no invalid) lines gets a row of nulls there, so that lines of an
+    earlier ingestion go too; the readers below leave such rows out.
     """
-    spark = raw.sparkSession
-    lines = classify_lines(raw).cache()
-    (lines.where(F.col("kind").isNotNull()).select(*CLEAN_COLUMNS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(clean_path))
-    (lines.where(F.col("kind").isNull()).select(*[c for c in raw.columns], "reason")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(quarantine_path))
-    lines.unpersist()
-    return read_clean_log(spark, clean_path)
+    lines = classify_lines(raw)
+    runs = raw.select("run_id").distinct()
+
+    def publish(part: DataFrame, path: str) -> None:
+        empty = runs.exceptAll(part.select("run_id").distinct())
+        (part.unionByName(empty, allowMissingColumns=True).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
+
+    publish(lines.where(F.col("kind").isNotNull()).select(*CLEAN_COLUMNS), clean_path)
+    publish(lines.where(F.col("kind").isNull()).select(*raw.columns, "reason"), quarantine_path)
+    return read_clean_log(raw.sparkSession, clean_path)
 
 
 def read_clean_log(spark: SparkSession, clean_path: str) -> DataFrame:
     """The clean log with its declared schema (run_id typed from the schema, not inferred)."""
-    return spark.read.schema(CLEAN_SCHEMA).parquet(clean_path).select(*CLEAN_COLUMNS)
+    lines = spark.read.schema(CLEAN_SCHEMA).parquet(clean_path)
+    return lines.where(F.col("kind").isNotNull()).select(*CLEAN_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Lines that ingestion refused, each with its reason."""
+    return spark.read.parquet(quarantine_path).where(F.col("reason").isNotNull())
 
 
 EVAL_LOG_INGEST_SQL = """

@@ -28,12 +28,3 @@ def spark():
     yield s
     s.stop()
 
-
-@pytest.fixture(scope="module")
-def monkeypatch_module():
-    """Force the sliced path of the ordering helpers for a whole test module."""
-    from expframe.functions import ordering
-    saved = ordering.SINGLE_SLICE_ROWS, ordering.SINGLE_TASK_ROWS
-    ordering.SINGLE_SLICE_ROWS, ordering.SINGLE_TASK_ROWS = 0, 0
-    yield
-    ordering.SINGLE_SLICE_ROWS, ordering.SINGLE_TASK_ROWS = saved

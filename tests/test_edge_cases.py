@@ -2,12 +2,13 @@
 
 import json
 
-import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from expframe.functions import json as J
 from expframe.functions import ordering
-from expframe.operators import calls, catalog, chat, datasets, evallog, leaderboard
+from expframe.operators import calls, catalog, chat, datasets, evallog, leaderboard, trials
+from expframe.sources import evallog as evallog_source
 from expframe.sources.tables import SCHEMAS
 
 LOG = SCHEMAS["eval_log"]
@@ -128,9 +129,7 @@ def test_leaderboard_merge_is_idempotent_and_keeps_positions(spark):
     assert board3.orderBy("pos").collect() == board2.orderBy("pos").collect()
 
 
-@pytest.mark.parametrize("threshold", [0, 10 ** 9])
-def test_positions_match_row_number_with_a_hot_group(spark, monkeypatch, threshold):
-    monkeypatch.setattr(ordering, "SINGLE_SLICE_ROWS", threshold)
+def test_positions_match_row_number_with_a_hot_group(spark):
     df = spark.range(0, 3000).select(F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(
         (F.col("id") % 50).cast("string")).alias("g"), F.xxhash64("id").alias("k"), "id")
     got = ordering.positions(df, ["g"], ["k", "id"], num_partitions=16)
@@ -139,17 +138,14 @@ def test_positions_match_row_number_with_a_hot_group(spark, monkeypatch, thresho
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_exact_percentiles_interpolate(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "SINGLE_SLICE_ROWS", 0)
+def test_exact_percentiles_interpolate(spark):
     df = spark.createDataFrame([("a", float(v)) for v in [1, 2, 3, 4]] + [("b", 10.0)], "g string, x double")
     got = {r.g: (r.n, r.p50, r.p25) for r in
            ordering.exact_percentiles(df, ["g"], "x", {"p50": 0.5, "p25": 0.25}, count_name="n").collect()}
     assert got == {"a": (4, 2.5, 1.75), "b": (1, 10.0, 10.0)}
 
 
-@pytest.mark.parametrize("threshold", [0, 10 ** 9])
-def test_running_min_max_exclusive_match_windows(spark, monkeypatch, threshold):
-    monkeypatch.setattr(ordering, "SINGLE_SLICE_ROWS", threshold)
+def test_running_min_max_exclusive_match_windows(spark):
     df = spark.range(0, 2000).select(F.when(F.col("id") % 4 == 0, F.lit("hot")).otherwise(
         (F.col("id") % 30).cast("string")).alias("g"), "id", (F.xxhash64("id") % 1000).alias("v"))
     got = ordering.running_aggregates(df, ["g"], ["id"], {"lo": (F.col("v"), "min"), "hi": (F.col("v"), "max")},
@@ -194,3 +190,37 @@ def test_pareto_fronts_and_crowding_three_objectives(spark):
     assert got[5][1] == float("inf") and got[2][1] == float("inf")
     # front 1 = {1, 3, 4}: trial 1 sits between 4 and 3 on a (0.5, 1, 1) and is an end elsewhere
     assert got[4][1] == float("inf") and got[3][1] == float("inf") and got[1][1] == float("inf")
+
+
+def test_json_text_is_read_strictly(spark):
+    texts = {'{"a":1}': True, '{"a":1} xx': False, '{"a":1}{"b":2}': False, '{"a":1},{"b":2}': False, "": False,
+             '{"a":1,"a":2}': False, ' {"a": null} ': True}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.ok for r in df.select("t", J.is_object(J.parse("t")).alias("ok")).collect()} == texts
+
+
+def test_studies_without_objectives_and_empty_answers(spark):
+    studies = spark.createDataFrame([(1, None), (2, [])], "study_id long, objectives array<struct<name string, goal string>>")
+    runs = spark.createDataFrame([(10, 1, 0, "r1", "finished", "{}", None, None), (11, 2, 0, "r2", "finished", "{}", None, None)],
+                                 "trial_id long, study_id long, number long, run_id string, run_state string, "
+                                 "params string, proposed_at timestamp, ended_at timestamp")
+    history = spark.createDataFrame([], "run_id string, _step long, metric string, value double, logged_at timestamp")
+    assert {r.trial_id: r.state for r in trials.trial_outcomes(history, runs, studies).collect()} == {10: "FAIL", 11: "FAIL"}
+
+
+def test_large_integers_and_number_notation(spark):
+    calls_df = spark.createDataFrame([("[12345678901234567890]",), ("[1.5]",)], "prompt string")
+    assert [r.k for r in calls_df.select(calls.prompt_kind(F.col("prompt")).alias("k")).collect()] == ["int_list", "invalid"]
+    same = spark.createDataFrame([('{"lr": {"value": 1e-4}}', '{"lr":{"value":0.0001}}')], "a string, b string")
+    assert same.where(trials.canonical_params(F.col("a")) == trials.canonical_params(F.col("b"))).count() == 1
+
+
+def test_reingestion_replaces_a_run_without_valid_lines(spark, tmp_path):
+    schema = ("run_id string, line_no long, spec string, final_report string, event_id long, sample_id string, "
+              "type string, data string, created_at timestamp")
+    good = spark.createDataFrame([("r", 1, None, None, 1, "s", "match", "{}", None)], schema)
+    bad = spark.createDataFrame([("r", 1, None, None, 1, "s", "match", "{", None)], schema)
+    clean, quarantine = str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    for lines, n_clean in ((good, 1), (bad, 0), (good, 1)):
+        assert evallog_source.ingest_eval_log(lines, clean, quarantine).count() == n_clean
+        assert evallog_source.read_quarantine(spark, quarantine).count() == 1 - n_clean

@@ -28,7 +28,7 @@ def _frame(spark, rows, parts):
 
 @SETTINGS
 @given(rows=rows_strategy, parts=st.integers(min_value=1, max_value=5), slices=st.integers(min_value=1, max_value=7))
-def test_running_aggregates_match_pandas(spark, monkeypatch_module, rows, parts, slices):
+def test_running_aggregates_match_pandas(spark, rows, parts, slices):
     df = _frame(spark, rows, parts)
     got = ordering.running_aggregates(df, ["g"], ["k", "id"],
                                       {"s": (F.col("v"), "sum"), "lo": (F.col("v"), "min"), "n": (F.lit(1), "sum")},
@@ -56,7 +56,7 @@ def test_running_aggregates_match_pandas(spark, monkeypatch_module, rows, parts,
 
 @SETTINGS
 @given(rows=rows_strategy, parts=st.integers(min_value=1, max_value=5), q=st.floats(min_value=0, max_value=1))
-def test_exact_percentiles_match_pandas(spark, monkeypatch_module, rows, parts, q):
+def test_exact_percentiles_match_pandas(spark, rows, parts, q):
     df = _frame(spark, rows, parts)
     got = {r.g: (r.n, r.p) for r in ordering.exact_percentiles(df, ["g"], "v", {"p": q}).collect()}
     pdf = pd.DataFrame(rows, columns=["g", "k", "v"]).dropna(subset=["v"])
