@@ -1,7 +1,7 @@
 """Shared pieces of the text operators: tables, intermediate results, and texts as byte arrays.
 
-Python runs on Arrow batches inside tasks. A batch is handled in blocks of a
-few megabytes, so memory does not depend on the batch size, and every text is
+Python runs on Arrow batches inside tasks. A batch is handled in blocks of
+about a megabyte, so memory does not depend on the batch size, and every text is
 processed whole however long it is.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from expframe.session import fresh_dir, ship_package
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 WORD_BYTE = np.ones(256, bool)
 WORD_BYTE[[9, 10, 11, 12, 13, 32]] = False
 LOWER = np.arange(256, dtype=np.uint8)
@@ -40,12 +40,11 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str,
-                block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Apply ``work`` to blocks of rows holding about ``block_bytes`` of data each."""
+def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
+    """Apply ``work`` to blocks of rows holding about ``BLOCK_BYTES`` of data each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = max(1, min(batch.num_rows, int(batch.num_rows * block_bytes / max(1, batch.nbytes))))
+            rows = max(1, min(batch.num_rows, int(batch.num_rows * BLOCK_BYTES / max(1, batch.nbytes))))
             for at in range(0, batch.num_rows, rows):
                 out = work(batch.slice(at, rows))
                 if out is not None and out.num_rows:

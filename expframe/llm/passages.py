@@ -134,8 +134,7 @@ def repeated_runs(texts: DataFrame, shard_fragments: int = SHARD_FRAGMENTS) -> D
         hashes = batch.column(0).take(pa.array(found.pop("row")))
         return pa.RecordBatch.from_pydict({"text_hash": hashes, **found})
 
-    fragments = map_batches(texts, cut, "text_hash long, start long, strings long, anchor long, times long, content long",
-                            1 << 20)
+    fragments = map_batches(texts, cut, "text_hash long, start long, strings long, anchor long, times long, content long")
     anchors = fragments.groupBy("anchor").agg(F.sum("times").alias("times"), F.count("anchor").alias("n"),
                                               F.min("content").alias("low"), F.max("content").alias("high"))
     alike = ((F.col("low") == F.col("high")) & (F.col("n") > 1)).alias("alike")
