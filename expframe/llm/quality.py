@@ -59,25 +59,28 @@ def fit_quality(sample: list[tuple[str, int]], rounds: int = 120, rate: float =
 
     Without rows of both classes the model gives everything the same probability.
     """
-    texts = pa.array([text for text, _ in sample], pa.string())
     good = np.array([label for _, label in sample], np.float64)
     if len(np.unique(good)) < 2 or len(good) < 10:
         return QualityModel(np.zeros(BUCKETS), 0.0, 10.0 if not len(good) or good.mean() >= 0.5 else -10.0)
     held = np.arange(len(good)) % 5 == 4
     parts = []
-    for features, bounds in ngram_buckets(*text_bytes(texts)):
-        sizes = np.diff(bounds)
-        row = np.repeat(np.arange(len(good)), sizes)
-        cell, count = np.unique(row * BUCKETS + features[bounds[0]:bounds[-1]], return_counts=True)
-        parts.append((cell // BUCKETS, cell % BUCKETS, count / np.maximum(1, sizes)[cell // BUCKETS]))
+    for at in range(0, len(sample), 100):  # a few texts at a time, so that the machine needs little memory
+        texts = pa.array([text for text, _ in sample[at:at + 100]], pa.string())
+        for features, bounds in ngram_buckets(*text_bytes(texts)):
+            sizes = np.diff(bounds)
+            row = np.repeat(np.arange(len(texts)), sizes)
+            cell, count = np.unique(row * BUCKETS + features[bounds[0]:bounds[-1]], return_counts=True)
+            row = cell // BUCKETS
+            parts.append(((row + at).astype(np.int32), (cell % BUCKETS).astype(np.int32),
+                          (count / np.maximum(1, sizes)[row]).astype(np.float32)))
     row, feature, value = (np.concatenate(x) for x in zip(*parts, strict=True))
-    fit = ~held[row]
+    del parts
     balance = np.where(good == 1, 0.5 / max(good.mean(), 1e-9), 0.5 / max(1 - good.mean(), 1e-9)) * ~held
     weights, intercept, squares = np.zeros(BUCKETS), 0.0, np.full(BUCKETS, 1e-12)
     for _ in range(rounds):
         raw = np.bincount(row, weights[feature] * value, len(good))
         error = (good - 1 / (1 + np.exp(-(raw + intercept)))) * balance
-        slope = np.bincount(feature[fit], (error[row] * value)[fit], BUCKETS)
+        slope = np.bincount(feature, error[row] * value, BUCKETS)
         squares += slope * slope
         weights += rate * slope / np.sqrt(squares)
         intercept += rate * error.sum() / balance.sum()
