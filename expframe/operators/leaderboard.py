@@ -103,3 +103,39 @@ l as (select evaluation_object_ref, m || '.' || s as summary_metric_path, model,
 select *, (rank() over (partition by evaluation_object_ref, summary_metric_path order by value desc))::int as rank
 from l
 """
+
+
+def model_matchups(summaries: DataFrame) -> DataFrame:
+    """Wins, losses, ties and mean score difference of every two models on the tasks both were scored on.
+
+    A model's score on a task and scorer is its latest mean that is a number. The
+    result has a row per pair of models, so the join on (task, scorer) makes no
+    more pairs than it sums up.
+    """
+    named = summaries.where(F.col("model").isNotNull() & F.col("task").isNotNull())
+    means = named.select("model", "task", "logged_at", "run_id", F.explode("output").alias("scorer", "_stats"))
+    means = means.withColumn("_mean", F.try_element_at("_stats", F.lit("mean")))
+    means = means.where(F.col("_mean").isNotNull() & ~F.isnan("_mean"))
+    scores = means.groupBy("task", "scorer", "model").agg(
+        F.max_by("_mean", F.struct("logged_at", "run_id", "_mean")).alias("score"))
+    a, b = [scores.select("task", "scorer", F.col("model").alias(f"model_{x}"), F.col("score").alias(f"_{x}"))
+            for x in "ab"]
+    both = a.join(b, ["task", "scorer"]).where("model_a < model_b")
+    return both.groupBy("model_a", "model_b").agg(
+        F.count("_a").alias("shared"), F.count_if(F.col("_a") > F.col("_b")).alias("wins_a"),
+        F.count_if(F.col("_b") > F.col("_a")).alias("wins_b"), F.count_if(F.col("_a") == F.col("_b")).alias("ties"),
+        F.avg(F.col("_a") - F.col("_b")).alias("mean_difference"))
+
+
+MODEL_MATCHUPS_SQL = """
+with o as (select model, task, logged_at, run_id, unnest(map_keys(output)) as scorer, unnest(map_values(output)) as st
+           from score_summaries where model is not null and task is not null),
+v as (select *, st['mean'] as value from o),
+s as (select * from v where value is not null and value::varchar not in ('nan', '-nan')
+      qualify row_number() over (partition by model, task, scorer
+        order by logged_at desc nulls last, run_id desc nulls last, value desc) = 1)
+select a.model as model_a, b.model as model_b, count(*) as shared, count(*) filter (where a.value > b.value) as wins_a,
+  count(*) filter (where b.value > a.value) as wins_b, count(*) filter (where a.value = b.value) as ties,
+  avg(a.value - b.value) as mean_difference
+from s a join s b on a.task = b.task and a.scorer = b.scorer and a.model < b.model group by all
+"""

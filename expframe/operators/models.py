@@ -73,11 +73,12 @@ def train_text_classifier(train: DataFrame, test: DataFrame, model_dir: str | No
 
     At most ``max_train`` training rows are used, drawn as in ``shuffle_take``.
     The regularisation strength is chosen by cross-validation on the
-    training rows (test labels are never read). The model is kept only if
-    its mean fold accuracy beats always predicting the fold's majority
-    training label by ``margin`` and it wins most folds; otherwise the
-    majority training label is predicted. Returns the predictions and a
-    report with the per-iteration loss and the selection figures.
+    training rows (test labels are never read). The model is always fitted on
+    all of them and saved. It gives the predictions only if its mean fold
+    accuracy beats always predicting the fold's majority training label by
+    ``margin`` and it wins most folds; otherwise the majority training label is
+    predicted. Returns the predictions and a report with the per-iteration loss
+    and the selection figures.
     """
     sample = shuffle_take(train, max_train, seed)
     featurizer = Pipeline(stages=[RegexTokenizer(inputCol="text", outputCol="_tok", pattern=r"\s+"),
@@ -95,19 +96,18 @@ def train_text_classifier(train: DataFrame, test: DataFrame, model_dir: str | No
     majority = majority_label(data)
     report = {"cv_accuracy": cv_acc, "cv_majority": cv_major, "cv_wins": wins, "reg_param": best_reg,
               "uses_model": use_model}
+    lr_model = estimator(best_reg).fit(data)
+    report["loss_history"] = list(lr_model.summary.objectiveHistory)
+    model = PipelineModel(stages=[*featurizer.stages, lr_model])
+    if model_dir:
+        model.write().overwrite().save(model_dir)
     if use_model:
-        lr_model = estimator(best_reg).fit(data)
-        report["loss_history"] = list(lr_model.summary.objectiveHistory)
-        model = PipelineModel(stages=[*featurizer.stages, lr_model])
-        if model_dir:
-            model.write().overwrite().save(model_dir)
         pred = _prob_of_prediction(model.transform(test))
         out = pred.select("doc_id", F.col("prediction").cast("int").alias("predicted"),
                           F.col("_p").alias("probability"), "label")
     else:
         share = data.select(F.avg((F.col("label") == majority).cast("double"))).first()[0]
         out = test.select("doc_id", F.lit(majority).alias("predicted"), F.lit(share).alias("probability"), "label")
-        report["loss_history"] = []
     data.unpersist()
     return out, report
 
@@ -117,10 +117,11 @@ def train_vector_classifier(train: DataFrame, validation: DataFrame, hidden: tup
                             margin: float = 0.02) -> tuple[DataFrame, dict]:
     """Multilayer perceptron over embedding vectors, trained data-parallel by MLlib.
 
-    Labels are mapped to class indices; cross-validation on the training
-    rows decides whether the network beats the majority label (by
-    ``margin``, winning most folds); otherwise the majority label is
-    predicted. The loss per iteration is the model's ``objectiveHistory``.
+    Labels are mapped to class indices. The network is always fitted on all
+    training rows and saved; cross-validation on them decides whether it beats
+    the majority label (by ``margin``, winning most folds) and gives the
+    predictions, or the majority label does. The loss per iteration is the
+    model's ``objectiveHistory``.
     """
     tr = train.withColumn("features", array_to_vector(F.col("embedding").cast("array<double>")))
     va = validation.withColumn("features", array_to_vector(F.col("embedding").cast("array<double>")))
@@ -144,18 +145,17 @@ def train_vector_classifier(train: DataFrame, validation: DataFrame, hidden: tup
     cv_acc, cv_major, wins = cross_validate(tr, fit, "vec_id", "label", folds)
     use_model = cv_acc >= cv_major + margin and wins * 2 > folds
     report = {"cv_accuracy": cv_acc, "cv_majority": cv_major, "cv_wins": wins, "uses_model": use_model}
+    model = mlp.fit(tr)
+    report["loss_history"] = list(model.summary().objectiveHistory)
+    if model_dir:
+        model.write().overwrite().save(model_dir)
     if use_model:
-        model = mlp.fit(tr)
-        report["loss_history"] = list(model.summary().objectiveHistory)
-        if model_dir:
-            model.write().overwrite().save(model_dir)
         pred = _prob_of_prediction(model.transform(va))
         out = pred.select("vec_id", F.element_at(back, F.col("prediction")).cast("int").alias("predicted"),
                           F.col("_p").alias("probability"), "label")
     else:
         share = tr.select(F.avg((F.col("label") == majority).cast("double"))).first()[0]
         out = va.select("vec_id", F.lit(majority).alias("predicted"), F.lit(share).alias("probability"), "label")
-        report["loss_history"] = []
     tr.unpersist()
     return out, report
 
@@ -199,22 +199,11 @@ def batch_inference(df: DataFrame, model: dict, vec_col: str = "embedding", batc
     return scored.select("vec_id", "scores", lab.alias("predicted"), best.alias("probability"))
 
 
-def pattern_image_factory():
-    """A deterministic stand-in image generator: a small greyscale PGM image per (prompt, seed)."""
-    import hashlib
-
-    class PatternImage:
-        def generate(self, prompt: str, seed: int, size: int = 16) -> bytes:
-            digest = hashlib.sha256(f"{seed}:{prompt}".encode("utf-8")).digest()
-            pixels = bytes(digest[i % len(digest)] ^ (i * 7 % 256) for i in range(size * size))
-            return f"P5 {size} {size} 255\n".encode("ascii") + pixels
-    return PatternImage()
-
-
-def generate_media(prompts: DataFrame, generator_factory: Callable = pattern_image_factory,
+def generate_media(prompts: DataFrame, generator_factory: Callable,
                    prompt_col: str = "prompt", seed_col: str = "seed", id_col: str = "id") -> DataFrame:
     """Generated media (bytes) for every prompt, with a per-row seed, in Arrow batches.
 
+    ``generator_factory()`` gives an object with ``generate(prompt, seed)``.
     One generator is built per task; the same prompt and seed always give
     the same bytes, so a rerun task reproduces its output.
     """
@@ -229,19 +218,16 @@ def generate_media(prompts: DataFrame, generator_factory: Callable = pattern_ima
     return prompts.select(id_col, prompt_col, seed_col).mapInPandas(run, schema)
 
 
-def quadratic_objective(params: dict, step: int) -> float:
-    """Default objective: a smooth bowl in the numeric parameters that improves with steps."""
-    total = 0.0
-    for name, spec in sorted(params.items()):
-        v = spec.get("value") if isinstance(spec, dict) else spec
-        if isinstance(v, bool) or not isinstance(v, (int, float)):
-            total += (sum(map(ord, str(v))) % 7) / 7.0
-        else:
-            total += (math.log10(v) + 2.5) ** 2 if 0 < v < 1 else (v % 5) / 5.0
-    return total + 1.0 / (step + 1)
+def _trial_params(text: str | None) -> dict:
+    if text is None:
+        raise ValueError("trial has no params")
+    params = json.loads(text)
+    if not isinstance(params, dict):
+        raise ValueError("params is not an object")
+    return params
 
 
-def run_trials(trials: DataFrame, objective: Callable[[dict, int], float] = quadratic_objective,
+def run_trials(trials: DataFrame, objective: Callable[[dict, int], float],
                steps: int = 5, metric: str = "val_loss") -> DataFrame:
     """Evaluate ``objective(params, step)`` for every trial and step; failures become rows.
 
@@ -256,11 +242,7 @@ def run_trials(trials: DataFrame, objective: Callable[[dict, int], float] = quad
             out = []
             for tid, rid, params in zip(pdf["trial_id"], pdf["run_id"], pdf["params"]):
                 try:
-                    if params is None:
-                        raise ValueError("trial has no params")
-                    p = json.loads(params)
-                    if not isinstance(p, dict):
-                        raise ValueError("params is not an object")
+                    p = _trial_params(params)
                     for s in range(steps):
                         out.append((tid, rid, s, metric, float(objective(p, s)), None))
                 except Exception as exc:
@@ -270,26 +252,47 @@ def run_trials(trials: DataFrame, objective: Callable[[dict, int], float] = quad
     return trials.select("trial_id", "run_id", "params").mapInPandas(evaluate, schema)
 
 
-def echo_model_factory():
-    """A deterministic stand-in model client: answers with the last user text, reversed word order."""
-    class Echo:
-        def complete(self, prompt, options):
-            if isinstance(prompt, str):
-                text = prompt
-            elif isinstance(prompt, list) and prompt and all(isinstance(m, dict) for m in prompt):
-                text = str(prompt[-1].get("content") or "")
-            else:
-                text = " ".join(map(str, prompt or []))
-            words = text.split()
-            answer = " ".join(reversed(words[:16]))
-            return {"choices": [{"text": answer}], "usage": {"total_tokens": len(words) + len(words[:16])}}
-    return Echo()
+def run_until_pruned(trials: DataFrame, objective: Callable[[dict, int], float], steps: int) -> DataFrame:
+    """Evaluate every trial step by step until its best value falls behind the ``medians`` of its study.
+
+    ``trials`` has study_id, trial_id, number, params, minimize and medians (a JSON
+    object of step to value; null: never stop). Adds ``values``, ``pruned_at_step``
+    and ``error``, one row per trial. NaN never counts as a best value.
+    """
+    keys = ["study_id", "trial_id", "number", "params"]
+    schema = ("study_id long, trial_id long, number long, params string, values array<double>, "
+              "pruned_at_step int, error string")
+
+    def evaluate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                values, stopped, error, best = [], None, None, math.inf
+                medians = json.loads(row.medians) if row.medians else {}
+                sign = 1 if row.minimize else -1
+                try:
+                    params = _trial_params(row.params)
+                    for step in range(steps):
+                        values.append(float(objective(params, step)))
+                        if not math.isnan(values[-1]):
+                            best = min(best, sign * values[-1])
+                        if str(step) in medians and best > sign * medians[str(step)]:
+                            stopped = step
+                            break
+                except Exception as exc:
+                    error = f"{type(exc).__name__}: {exc}"
+                out.append((row.study_id, row.trial_id, row.number, row.params, values, stopped, error))
+            frame = pd.DataFrame(out, columns=[*keys, "values", "pruned_at_step", "error"])
+            yield frame.astype({"pruned_at_step": "Int32"})
+    ship_package(trials.sparkSession)
+    return trials.select(*keys, "minimize", "medians").mapInPandas(evaluate, schema)
 
 
-def complete(requests: DataFrame, model_factory: Callable = echo_model_factory, attempts: int = 3,
+def complete(requests: DataFrame, model_factory: Callable, attempts: int = 3,
              fixed_options: dict | None = None) -> DataFrame:
     """Call a model once per request with retries and emit sampling events.
 
+    ``model_factory()`` gives a client with ``complete(prompt, options)``.
     One client is built per task; each request is retried up to ``attempts``
     times and the last error is kept. ``fixed_options`` override the
     request's own options. Requests need stable ids, because Spark may rerun

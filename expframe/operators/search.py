@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from expframe.functions import json as J
 from expframe.functions.ordering import first_rows, positions
-from expframe.operators.trials import single_objective
+from expframe.operators.trials import single_objective, value_key
 
 CHUNK = 4096
 
@@ -29,8 +29,12 @@ def uniform(*parts: Column) -> Column:
     return F.conv(F.substring(F.md5(key), 1, 13), 16, 10).cast("bigint") / F.lit(float(2 ** 52))
 
 
-def space_params(studies: DataFrame) -> DataFrame:
-    """One row per (study, parameter) with the parsed spec and its form."""
+def space_params(studies: DataFrame, fixed: dict | None = None) -> DataFrame:
+    """One row per (study, parameter) with the parsed spec and its form.
+
+    A parameter named in ``fixed`` is a constant with the given value, whatever
+    its spec says, and has ``held`` set.
+    """
     spec_map = F.try_variant_get(J.field(J.parse("search_space"), "$.parameters"), "$", "map<string,variant>")
     p = studies.select("study_id", "run_cap", F.explode(spec_map).alias("name", "_spec"))
     s = F.col("_spec")
@@ -42,8 +46,13 @@ def space_params(studies: DataFrame) -> DataFrame:
             .when(J.is_number(mn) & ~J.is_integer(mn), F.lit("float"))
             .when(J.is_integer(mn), F.lit("int")))
     step = J.number_at(s, "$.step")
-    return p.select("study_id", "run_cap", "name", form.alias("form"), values.alias("values"),
-                    J.field(s, "$.value").alias("value"),
+    value, held = J.field(s, "$.value"), F.lit(False)
+    if fixed:
+        held = F.col("name").isin(*fixed)
+        given = F.coalesce(*[F.when(F.col("name") == k, F.parse_json(F.lit(json.dumps(v)))) for k, v in fixed.items()])
+        form, value = F.when(held, F.lit("value")).otherwise(form), F.when(held, given).otherwise(value)
+    return p.select("study_id", "run_cap", "name", held.alias("held"), form.alias("form"), values.alias("values"),
+                    value.alias("value"),
                     J.number_at(s, "$.min").alias("lo"), J.number_at(s, "$.max").alias("hi"),
                     F.coalesce(J.boolean_at(s, "$.log"), F.lit(False)).alias("log"),
                     F.when(step > 0, step).alias("step"))
@@ -80,9 +89,10 @@ def _as_json_object(df: DataFrame, keys: list[str]) -> DataFrame:
         F.to_json(F.map_from_entries(F.collect_list(F.struct("name", "_val")))).alias("params"))
 
 
-def random_trials(studies: DataFrame, seed: int = 0, default_n: int = 10, n: int | None = None) -> DataFrame:
-    """``n`` (default: run_cap, else 10) independent random trials per study."""
-    p = space_params(studies).where(F.col("form").isNotNull())
+def random_trials(studies: DataFrame, seed: int = 0, default_n: int = 10, n: int | None = None,
+                  fixed: dict | None = None) -> DataFrame:
+    """``n`` (default: run_cap, else 10) independent random trials per study; ``fixed`` values are never drawn."""
+    p = space_params(studies, fixed).where(F.col("form").isNotNull())
     count = F.lit(n) if n is not None else F.coalesce(F.col("run_cap"), F.lit(default_n))
     idx = studies.select("study_id", F.explode(F.when(count > 0, F.sequence(F.lit(1), count))).alias("idx"))
     x = idx.join(p, "study_id")
@@ -102,14 +112,15 @@ def _choices(p: DataFrame) -> DataFrame:
     return p.withColumn("_choices", ch)
 
 
-def grid_trials(studies: DataFrame) -> DataFrame:
+def grid_trials(studies: DataFrame, fixed: dict | None = None) -> DataFrame:
     """Every combination of a finite space, one row per grid point.
 
     Grid points are numbered 0..size-1 and decoded in mixed radix. The index
     range is cut into chunks that are spread over tasks before they are
-    expanded, so a large grid is generated in parallel.
+    expanded, so a large grid is generated in parallel. A parameter held at a
+    ``fixed`` value has that one choice.
     """
-    p = _choices(space_params(studies))
+    p = _choices(space_params(studies, fixed))
     per = (p.groupBy("study_id").agg(
         F.array_sort(F.collect_list(F.struct("name", "_choices")),
                      lambda a, b: F.when(a["name"] < b["name"], -1).when(a["name"] > b["name"], 1)
@@ -150,10 +161,13 @@ def radical_inverse(i: Column, base: Column, digits: int = 40) -> Column:
                        lambda acc, d: acc + (F.floor(i / F.pow(base, d)) % base) / F.pow(base, d + 1))
 
 
-def qmc_trials(studies: DataFrame, n: int = 16) -> DataFrame:
-    """The first ``n`` Halton points of each study, dimension d (params by name) in the d-th prime base."""
-    p = space_params(studies).where(F.col("form").isNotNull())
-    w_rank = F.dense_rank().over(Window.partitionBy("study_id").orderBy("name"))
+def qmc_trials(studies: DataFrame, n: int = 16, fixed: dict | None = None) -> DataFrame:
+    """The first ``n`` Halton points of each study, dimension d (params by name) in the d-th prime base.
+
+    Parameters held at a ``fixed`` value take no dimension.
+    """
+    p = space_params(studies, fixed).where(F.col("form").isNotNull())
+    w_rank = F.dense_rank().over(Window.partitionBy("study_id").orderBy("held", "name"))
     most = p.groupBy("study_id").count().agg(F.max("count")).first()[0] or 1
     primes = F.array(*[F.lit(q) for q in first_primes(most)])
     p = p.withColumn("_base", F.element_at(primes, w_rank))
@@ -175,30 +189,49 @@ def qmc_trials(studies: DataFrame, n: int = 16) -> DataFrame:
         "study_id", F.col("i").cast("int"), "params")
 
 
-def tpe_candidates(outcomes: DataFrame, studies: DataFrame, n_candidates: int = 64, k: int = 5,
-                   gamma: float = 0.25, bins: int = 32, seed: int = 7) -> DataFrame:
-    """Rank random candidate points per study by the density ratio of good to bad trials.
+def fixed_param_trials(studies: DataFrame, fixed: dict, seed: int = 0) -> DataFrame:
+    """Random, grid and Halton trials that explore only the parameters outside ``fixed``.
+
+    Every row carries the fixed values of the parameters that its study's
+    space names. ``idx`` is null for grid points.
+    """
+    parts = {"random": random_trials(studies, seed=seed, fixed=fixed),
+             "grid": grid_trials(studies, fixed).withColumn("idx", F.lit(None).cast("int")),
+             "qmc": qmc_trials(studies, fixed=fixed).withColumnRenamed("i", "idx")}
+    drawn, grid, qmc = [df.select("study_id", F.lit(name).alias("sampler"), "idx", "params")
+                        for name, df in parts.items()]
+    return drawn.unionByName(grid).unionByName(qmc)
+
+
+def _param_values(df: DataFrame, *keys: str) -> DataFrame:
+    """One row per parameter of the JSON object ``params``: the keys, ``name`` and its value."""
+    return df.select(*keys, F.explode(F.try_variant_get(J.parse("params"), "$", "map<string,variant>"))
+                     .alias("name", "_val"))
+
+
+def score_candidates(candidates: DataFrame, outcomes: DataFrame, studies: DataFrame, gamma: float = 0.25,
+                     bins: int = 32) -> DataFrame:
+    """Add ``score``, the log density ratio of good to bad trials, to candidates (study_id, idx, params).
 
     Finished trials (COMPLETE, non-NaN final value) of single-objective
     studies are split into the best ``gamma`` share ("good") and the rest.
     Each parameter's density is a smoothed histogram over ``bins`` cells
     (unit interval, log scale for log ranges; one cell per category), so
     candidates meet trials through an equi-join on (study, parameter, cell)
-    rather than a pairwise comparison. Score = sum over parameters of
-    log(l(x) / g(x)); the ``k`` best candidates per study are returned.
+    rather than a pairwise comparison. Studies without such trials score null.
     """
     so = single_objective(studies)
     fin = (outcomes.where(F.col("state") == "COMPLETE").join(so, "study_id")
            .withColumn("_y", F.get("final_values", F.lit(0))).where(~F.isnan("_y")))
     key = F.when(F.col("_min"), F.col("_y")).otherwise(-F.col("_y"))
-    ranked = positions(fin.withColumn("_key", key), ["study_id"], ["_key", "trial_id"], name="_r")
-    n_fin = fin.groupBy("study_id").agg(F.count(F.lit(1)).alias("_nf"))
+    ranked = positions(fin.select("study_id", "trial_id", "params", key.alias("_key")), ["study_id"],
+                       ["_key", "trial_id"], name="_r")
+    n_fin = ranked.groupBy("study_id").agg(F.count(F.lit(1)).alias("_nf"))
     labelled = ranked.join(n_fin, "study_id").withColumn(
         "_good", F.col("_r") <= F.greatest(F.lit(1), F.ceil(F.col("_nf") * gamma)))
     spec = space_params(studies).where(F.col("form").isNotNull())
-    obs = (labelled.select("study_id", "_good", F.explode(
-        F.try_variant_get(J.parse("params"), "$", "map<string,variant>")).alias("name", "_p"))
-           .withColumn("_val", J.field(F.col("_p"), "$.value")).join(spec, ["study_id", "name"]))
+    obs = (_param_values(labelled, "study_id", "_good")
+           .withColumn("_val", J.field(F.col("_val"), "$.value")).join(spec, ["study_id", "name"]))
 
     def cell(val: Column) -> Column:
         x = F.try_variant_get(val, "$", "double")
@@ -212,49 +245,113 @@ def tpe_candidates(outcomes: DataFrame, studies: DataFrame, n_candidates: int =
             .groupBy("study_id", "name", "_cell").agg(F.count_if("_good").alias("_g"), F.count_if(~F.col("_good")).alias("_b")))
     totals = labelled.groupBy("study_id").agg(F.count_if("_good").alias("_ng"), F.count_if(~F.col("_good")).alias("_nb"))
     cells = F.when(F.col("form") == "values", F.size("values")).when(F.col("form") == "value", F.lit(1)).otherwise(F.lit(bins))
-    cand = random_trials(studies.join(totals, "study_id", "left_semi"), seed=seed, n=n_candidates)
-    cp = (cand.select("study_id", "idx", "params", F.explode(
-        F.try_variant_get(J.parse("params"), "$", "map<string,variant>")).alias("name", "_val"))
+    cp = (_param_values(candidates, "study_id", "idx", "params")
           .join(spec, ["study_id", "name"]).withColumn("_cell", cell(F.col("_val"))))
-    scored = (cp.join(hist, ["study_id", "name", "_cell"], "left").join(totals, "study_id")
+    scored = (cp.join(hist, ["study_id", "name", "_cell"], "left").join(totals, "study_id", "left")
               .withColumn("_l", (F.coalesce("_g", F.lit(0)) + 1) / (F.col("_ng") + cells))
               .withColumn("_gb", (F.coalesce("_b", F.lit(0)) + 1) / (F.col("_nb") + cells)))
-    per = scored.groupBy("study_id", "idx", "params").agg(F.sum(F.log("_l") - F.log("_gb")).alias("score"))
-    top = first_rows(per, ["study_id"], [F.desc("score"), "idx"], k, name="rank")
+    return scored.groupBy("study_id", "idx", "params").agg(F.sum(F.log("_l") - F.log("_gb")).alias("score"))
+
+
+def tpe_candidates(outcomes: DataFrame, studies: DataFrame, n_candidates: int = 64, k: int = 5,
+                   gamma: float = 0.25, bins: int = 32, seed: int = 7) -> DataFrame:
+    """The ``k`` random candidate points per study with the best ``score_candidates``."""
+    drawn = random_trials(studies, seed=seed, n=n_candidates)
+    scored = score_candidates(drawn, outcomes, studies, gamma, bins).where(F.col("score").isNotNull())
+    top = first_rows(scored, ["study_id"], [F.desc("score"), "idx"], k, name="rank")
     return top.select("study_id", F.col("rank").cast("int"), "idx", "params", "score")
 
 
-def conditional_trials(studies: DataFrame, conditions: dict[str, tuple[str, list]], seed: int = 0,
-                       default_n: int = 10, n: int | None = None) -> DataFrame:
-    """Random trials where a parameter is active only when its parent takes one of some values.
+def multi_objective_candidates(ranked: DataFrame, trials: DataFrame, studies: DataFrame, n: int = 16,
+                               good_share: float = 0.1) -> DataFrame:
+    """Rank each study's first ``n`` Halton points by how typical they are of its best trials.
 
-    ``conditions`` maps a parameter to ``(parent, allowed_values)``; the
-    parameter is drawn as in ``random_trials`` and set to null (JSON null)
-    when the parent is inactive or its drawn value is not allowed. Parents
-    are resolved in dependency order, so chains of conditions work.
+    ``ranked`` holds the front and crowding distance of every finished trial.
+    The first ``good_share`` of them by front, greater crowding and trial_id are
+    good, the others bad. A point's score is the sum over its parameters of
+    ``ln(good density / bad density)``: smoothed shares for choices, Gaussian
+    kernels on the parameter's unit scale for ranges. Trials whose value lies
+    outside the space don't count. All points of a parameter travel as one list
+    and are summed together, so no pair of a trial and a point becomes a row.
+    """
+    counts = ranked.groupBy("study_id").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2")
+    order = positions(ranked, ["study_id"], ["front", -F.col("crowding"), "trial_id"], name="_r")
+    # ceil on whole numbers: 0.1 * 30 is a little over 3 in binary
+    n_good = F.ceil(F.round(F.col("_n") * good_share, 9))
+    labelled = order.join(counts, "study_id").select("trial_id", (F.col("_r") <= n_good).alias("_good"))
+
+    spec = space_params(studies.join(counts, "study_id", "left_semi")).where(F.col("form").isNotNull())
+    chosen = F.col("form").isin("values", "value")
+    choices = F.when(F.col("form") == "values", F.col("values")).otherwise(F.array("value"))
+    spec = spec.select("study_id", "name", "lo", "hi", "log", chosen.alias("_chosen"),
+                       F.when(chosen, F.array_distinct(F.transform(choices, value_key))).alias("_choices"))
+
+    def unit(x: Column) -> Column:
+        plain = (x - F.col("lo")) / (F.col("hi") - F.col("lo"))
+        logs = (F.log(x) - F.log("lo")) / (F.log("hi") - F.log("lo"))
+        return F.when(F.col("lo") == F.col("hi"), F.lit(0.0)).when(F.col("log"), logs).otherwise(plain)
+
+    halton = qmc_trials(studies.join(counts, "study_id", "left_semi"), n)
+    points = (_param_values(halton, "study_id", "i").join(spec, ["study_id", "name"])
+              .select("study_id", "name", "i", value_key(F.col("_val")).alias("k"),
+                      F.when(~F.col("_chosen"), unit(F.try_variant_get("_val", "$", "double"))).alias("u"))
+              .groupBy("study_id", "name").agg(F.sort_array(F.collect_list(F.struct("i", "k", "u"))).alias("_points")))
+    spec = spec.join(points, ["study_id", "name"])
+
+    value = J.field(F.col("_val"), "$.value")
+    x = F.when(J.is_number(value), F.try_variant_get(value, "$", "double"))
+    seen = (_param_values(trials.join(labelled, "trial_id"), "study_id", "_good")
+            .select("study_id", "_good", "name", value_key(value).alias("_k"), x.alias("_x"))
+            .join(spec, ["study_id", "name"])
+            .where(F.when(F.col("_chosen"), F.array_contains("_choices", F.col("_k")))
+                   .otherwise(F.col("_x").between(F.col("lo"), F.col("hi"))))
+            .withColumn("_u", F.when(~F.col("_chosen"), unit(F.col("_x")))))
+
+    def near(j: int) -> Column:
+        p = F.get("_points", F.lit(j))
+        return F.when(F.col("_chosen"), (p["k"] == F.col("_k")).cast("double")).otherwise(
+            F.exp(-50 * F.pow(p["u"] - F.col("_u"), 2)))
+    sums = seen.groupBy("study_id", "name").agg(*[
+        c for g, good in (("_g", F.col("_good")), ("_b", ~F.col("_good"))) for c in (
+            F.count_if(good).alias(f"{g}n"),
+            F.array(*[F.coalesce(F.sum(F.when(good, near(j))), F.lit(0.0)) for j in range(n)]).alias(g))])
+    extra = F.when(F.col("_chosen"), F.size("_choices")).otherwise(1)
+
+    def density(g: str) -> Column:
+        return (1 + F.coalesce(F.get(g, F.col("_j")), F.lit(0.0))) / (F.coalesce(f"{g}n", F.lit(0)) + extra)
+    each = (spec.join(sums, ["study_id", "name"], "left")
+            .select("*", F.posexplode("_points").alias("_j", "_p"))
+            .select("study_id", F.col("_p.i").alias("i"), F.log(density("_g") / density("_b")).alias("_s")))
+    scores = each.groupBy("study_id", "i").agg(F.round(F.sum("_s"), 6).alias("score"))
+    best_first = Window.partitionBy("study_id").orderBy(F.desc("score"), "i")  # n rows
+    return halton.join(scores, ["study_id", "i"]).select(
+        "study_id", "i", "params", "score", F.row_number().over(best_first).alias("rank"))
+
+
+def conditional_trials(studies: DataFrame, space: list[dict], seed: int = 0, default_n: int = 10,
+                       n: int | None = None) -> DataFrame:
+    """Random trials from one space in which some parameters depend on others.
+
+    Each entry of ``space`` is a parameter's ``name``, its spec as in a search
+    space, and optionally ``when``: ``{parent: allowed values}``. A parameter
+    exists in a trial if an entry's conditions hold; with several entries the
+    first that holds gives its choices or range. Parents stand before the
+    entries that name them. Parameters that don't exist are absent.
     """
-    drawn = random_trials(studies, seed=seed, default_n=default_n, n=n)
-    params = F.try_variant_get(J.parse("params"), "$", "map<string,variant>")
-    x = drawn.withColumn("_p", params)
-    done: set[str] = set()
-    order: list[str] = []
-
-    def visit(name: str, trail: tuple = ()) -> None:
-        if name in done or name not in conditions:
-            return
-        if name in trail:
-            raise ValueError(f"conditions form a cycle through {name}")
-        visit(conditions[name][0], trail + (name,))
-        done.add(name)
-        order.append(name)
-    for name in conditions:
-        visit(name)
-    for name in order:
-        parent, allowed = conditions[name]
-        pv = F.element_at("_p", F.lit(parent))
-        active = F.coalesce(F.to_json(pv).isin(*[json.dumps(v) for v in allowed]), F.lit(False))
-        x = x.withColumn("_p", F.when(F.map_contains_key("_p", F.lit(name)) & ~active,
-                                      F.map_concat(F.map_filter("_p", lambda k, v: k != name),
-                                                   F.create_map(F.lit(name), F.parse_json(F.lit("null")))))
-                         .otherwise(F.col("_p")))
-    return x.select("study_id", "idx", F.to_json("_p").alias("params"))
+    specs = {str(i): {k: v for k, v in entry.items() if k not in ("name", "when")} for i, entry in enumerate(space)}
+    every = studies.withColumn("search_space", F.lit(json.dumps({"parameters": specs})))
+    drawn = random_trials(every, seed=seed, default_n=default_n, n=n).select(
+        "study_id", "idx", F.try_variant_get(J.parse("params"), "$", "map<string,variant>").alias("_p"))
+    values: dict[str, Column] = {}
+    for i, entry in enumerate(space):
+        value = F.try_element_at("_p", F.lit(str(i)))
+        for parent, allowed in entry.get("when", {}).items():
+            if parent not in values:
+                raise ValueError(f"{entry['name']} depends on {parent}, which does not stand before it")
+            texts = [json.dumps(v, ensure_ascii=False) for v in allowed]
+            value = F.when(F.to_json(values[parent]).isin(*texts), value)
+        name = entry["name"]
+        values[name] = F.coalesce(values[name], value) if name in values else value
+    pairs = F.array(*[F.struct(F.lit(k).alias("key"), v.alias("value")) for k, v in values.items()])
+    there = F.map_from_entries(F.filter(pairs, lambda e: e["value"].isNotNull()))
+    return drawn.select("study_id", "idx", F.to_json(there).alias("params"))

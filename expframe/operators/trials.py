@@ -191,13 +191,18 @@ def shared_params(outcomes: DataFrame) -> DataFrame:
             .select("study_id", "param"))
 
 
-def canonical_params(params: F.Column) -> F.Column:
+def value_key(value: Column) -> Column:
+    """Text that is equal for equal JSON values, whatever the notation of a number."""
+    number = F.try_variant_get(value, "$", "double")
+    plain = J.is_number(value) & (F.abs(number) < 2.0 ** 53)
+    return F.when(plain, number.cast("string")).otherwise(J.json_text(value))
+
+
+def canonical_params(params: Column) -> Column:
     """Text that is equal for equal ``{name: {"value": v}}`` objects; null when ``params`` is no object."""
-    def entry(e: F.Column) -> F.Column:
+    def entry(e: Column) -> Column:
         value = J.field(e["value"], "$.value")
-        number = F.try_variant_get(value, "$", "double")
-        plain = J.is_number(value) & (F.abs(number) < 2.0 ** 53)
-        return F.struct(e["key"], F.when(plain, number.cast("string")).otherwise(J.json_text(e["value"])))
+        return F.struct(e["key"], F.when(J.is_number(value), value_key(value)).otherwise(J.json_text(e["value"])))
     parsed = J.parse(params)
     entries = F.map_entries(F.try_variant_get(parsed, "$", "map<string, variant>"))
     return F.when(J.is_object(parsed), F.to_json(F.array_sort(F.transform(entries, entry))))

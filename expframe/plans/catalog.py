@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Callable
 
-from expframe.operators import chat, costs, evallog, health, scoring
+from expframe.operators import chat, costs, evallog, health, reports, scoring
 from expframe.plans import evals as E
 
 
@@ -33,6 +33,9 @@ JOBS: dict[str, Job] = {
     "run_health": Job(E.run_health, health.RUN_HEALTH_SQL),
     "price_completions": Job(E.price_completions, costs.PRICE_COMPLETIONS_SQL),
     "eval_run_totals": Job(E.eval_run_totals, costs.EVAL_RUN_TOTALS_SQL),
+    "eval_run_report": Job(E.eval_run_report),
+    "grader_agreement": Job(E.grader_agreement, reports.GRADER_AGREEMENT_SQL),
+    "run_regressions": Job(E.run_regressions, reports.RUN_REGRESSIONS_SQL),
     "daily_token_spend": Job(E.daily_token_spend, costs.DAILY_TOKEN_SPEND_SQL),
     "model_scorecard": Job(E.model_scorecard, costs.MODEL_SCORECARD_SQL),
     "token_quantiles_approx": Job(E.token_quantiles_approx),
@@ -67,6 +70,7 @@ def _more_jobs() -> dict[str, Job]:
         "leaderboard_columns": Job(S.leaderboard_columns, leaderboard.LEADERBOARD_COLUMNS_SQL),
         "merge_leaderboard": Job(S.merge_leaderboard, leaderboard.MERGE_LEADERBOARD_SQL),
         "leaderboard_rank": Job(S.leaderboard_rank, leaderboard.LEADERBOARD_RANK_SQL),
+        "model_matchups": Job(S.model_matchups, leaderboard.MODEL_MATCHUPS_SQL),
         "classify_prompts": Job(S.classify_prompts, calls.CLASSIFY_PROMPTS_SQL),
         "extract_completions": Job(S.extract_completions, calls.EXTRACT_COMPLETIONS_SQL),
         "completion_retry_stats": Job(S.completion_retry_stats, calls.COMPLETION_RETRY_STATS_SQL),
@@ -95,8 +99,9 @@ def _more_jobs() -> dict[str, Job]:
         "grid_trials": Job(W.grid_trials),
         "qmc_trials": Job(W.qmc_trials),
         "tpe_candidates": Job(W.tpe_candidates),
-        "run_trials": Job(W.run_trials),
-        "adaptive_search_waves": Job(W.adaptive_search_waves),
+        "fixed_param_trials": Job(W.fixed_param_trials),
+        "conditional_trials": Job(W.conditional_trials),
+        "multi_objective_candidates": Job(W.multi_objective_candidates),
         "read_split": Job(R.read_split, datasets.READ_SPLIT_SQL),
         "shuffle_take": Job(R.shuffle_take),
         "holdout_split": Job(R.holdout_split),
@@ -107,7 +112,6 @@ def _more_jobs() -> dict[str, Job]:
         "text_classifier_finetune": Job(R.text_classifier_finetune),
         "vector_classifier_train": Job(R.vector_classifier_train),
         "batch_inference": Job(R.batch_inference),
-        "model_completions": Job(R.model_completions),
     }
 
 

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from expframe.operators import chat, costs, evallog, health, scoring, widetable
-from expframe.session import fresh_dir
+from expframe.operators import chat, costs, evallog, health, reports, scoring, widetable
+from expframe.session import fresh_dir, work_dir
 from expframe.sources.jsonl import write_records_by_run
 from expframe.sources.tables import Tables
 
@@ -66,6 +66,33 @@ def eval_run_totals(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def eval_run_report(spark: SparkSession, base: str) -> DataFrame:
+    """Each run's totals and final report as one JSON object, published as a table and read back."""
+    t = Tables(spark, base)
+    report = reports.eval_run_report(t.eval_log, costs.eval_run_totals(t.eval_log, t.eval_runs, t.price_rates))
+    out = fresh_dir(spark, "eval_run_report")
+    report.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def grader_agreement(spark: SparkSession, base: str) -> DataFrame:
+    return reports.grader_agreement(Tables(spark, base).eval_log)
+
+
+def run_regressions(spark: SparkSession, base: str) -> DataFrame:
+    """Compare each run with the eval's previous one and write the samples that changed to a table."""
+    t = Tables(spark, base)
+    work_dir(spark)
+    flags = reports.sample_flags(t.eval_log).checkpoint()
+    pairs = reports.consecutive_runs(flags, t.eval_runs).checkpoint()
+    shared = reports.shared_samples(flags, pairs)
+    change = F.when(F.col("now"), F.lit("repaired")).otherwise(F.lit("broken"))
+    changed = shared.where(F.col("before") != F.col("now")).select("run_id", "previous_run_id", "sample_id",
+                                                                   change.alias("change"))
+    changed.write.parquet(fresh_dir(spark, "changed_samples"))
+    return reports.run_regressions(pairs, shared)
+
+
 def daily_token_spend(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return costs.daily_token_spend(t.eval_log, t.eval_runs, t.price_rates)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from expframe.operators import calls, catalog, latency, leaderboard
+from expframe.operators import calls, catalog, latency, leaderboard, suites
 from expframe.session import fresh_dir
 from expframe.sources.tables import Tables
 
@@ -42,6 +44,27 @@ def leaderboard_rank(spark: SparkSession, base: str) -> DataFrame:
     return leaderboard.leaderboard_rank(Tables(spark, base).score_summaries)
 
 
+def model_matchups(spark: SparkSession, base: str) -> DataFrame:
+    return leaderboard.model_matchups(Tables(spark, base).score_summaries)
+
+
+def limit_samples_by_task(spark: SparkSession, base: str, answer: Callable[[str, str | None], str | None]) -> DataFrame:
+    """Evaluate every suite run within its limit per task and return the scored answers.
+
+    The answers are written once and read back, so the model is never called
+    twice. Beside them stand the accuracy per run and task and the tasks
+    that failed because they have no samples.
+    """
+    t = Tables(spark, base)
+    tasks = suites.suite_tasks(t.suite_runs)
+    out = fresh_dir(spark, "suite_answers")
+    suites.answer_samples(suites.limited_samples(tasks, t.task_samples), answer).write.parquet(f"{out}/answers")
+    answers = spark.read.parquet(f"{out}/answers")
+    suites.task_accuracy(answers).write.parquet(f"{out}/accuracy")
+    tasks.join(t.task_samples, "task", "left_anti").select("run_id", "task").write.parquet(f"{out}/failed_tasks")
+    return answers
+
+
 def publish_leaderboard(spark: SparkSession, summaries: DataFrame, board_dir: str) -> DataFrame:
     """Merge summaries into the latest board version under ``board_dir`` and write a new version.
 

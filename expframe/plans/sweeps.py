@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from expframe.operators import models, pareto, pruning, search, trials
-from expframe.functions import json as J
+from expframe.operators import models, pareto, pruning, search, trials, waves
 from expframe.sources.tables import Tables
 
 
@@ -130,46 +130,37 @@ def tpe_candidates(spark: SparkSession, base: str) -> DataFrame:
     return search.tpe_candidates(trials.trial_outcomes(h, t, s), s)
 
 
-def run_trials(spark: SparkSession, base: str) -> DataFrame:
-    return models.run_trials(Tables(spark, base).trials)
-
-
-def adaptive_search_waves(spark: SparkSession, base: str, wave_size: int = 4, max_waves: int = 8) -> DataFrame:
-    """Propose, run, prune and re-propose in waves until each study's run cap is reached.
-
-    Wave w proposes ``wave_size`` random trials per study (seed w), drops
-    proposals whose params repeat a known trial of the study, evaluates the
-    rest with the default objective and appends them to the study's known
-    trials. Studies without a run cap use the default of ten trials. Known
-    trials start from the trials table. Each wave is one set of Spark jobs
-    over all studies; the loop ends when no study has room left.
-    """
-    from expframe.session import work_dir
-    work_dir(spark)
-    tb = Tables(spark, base)
-    studies = tb.studies
-    known = tb.trials.select("study_id", "trial_id", "number", "params", F.lit(0).alias("wave"))
-    cap = studies.select("study_id", F.coalesce("run_cap", F.lit(10)).alias("_cap"))
-    for w in range(1, max_waves + 1):
-        have = known.groupBy("study_id").agg(F.count(F.lit(1)).alias("_have"),
-                                             F.max("number").alias("_maxn"))
-        room = cap.join(have, "study_id", "left").withColumn(
-            "_room", F.col("_cap") - F.coalesce("_have", F.lit(0))).where(F.col("_room") > 0)
-        if room.isEmpty():
-            break
-        proposed = search.random_trials(studies.join(room, "study_id", "left_semi"), seed=w, n=wave_size)
-        canon = F.coalesce(J.canonical("params"), F.col("params"))
-        seen = known.select("study_id", canon.alias("_c"))
-        fresh = (proposed.withColumn("_c", canon).join(seen, ["study_id", "_c"], "left_anti")
-                 .dropDuplicates(["study_id", "_c"]))
-        fresh = fresh.join(room, "study_id").where(F.col("idx") <= F.col("_room"))
-        fresh = fresh.select("study_id", F.xxhash64(F.col("study_id"), F.lit(w), F.col("idx")).alias("trial_id"),
-                             (F.coalesce("_maxn", F.lit(-1)) + F.col("idx")).alias("number"), "params",
-                             F.lit(w).alias("wave"))
-        known = known.unionByName(fresh).checkpoint()
-    runs = known.withColumn("run_id", F.concat(F.lit("wave-"), F.col("trial_id").cast("string")))
-    hist = models.run_trials(runs.where(F.col("wave") > 0))
-    final = hist.groupBy("trial_id").agg(F.max_by("value", "_step").alias("final_value"),
-                                         F.max("error").alias("error"))
-    return runs.where(F.col("wave") > 0).join(final, "trial_id", "left").select(
-        "study_id", "trial_id", "number", "wave", "params", "final_value", "error")
+def fixed_param_trials(spark: SparkSession, base: str) -> DataFrame:
+    """Explore every sweep with four usual parameters held at known good values."""
+    fixed = {"optimizer": "sgd", "depth": 4, "learning_rate": 0.01, "dropout": 0.2}
+    return search.fixed_param_trials(Tables(spark, base).studies, fixed)
+
+
+DATABASE_SPACE = [
+    {"name": "database-123", "values": ["small", "medium", "large"]},
+    {"name": "param1", "min": 0, "max": 10},
+    {"name": "batch_size", "min": 16, "max": 64, "when": {"database-123": ["small", "large"]}},
+    {"name": "batch_size", "min": 64, "max": 256, "when": {"database-123": ["medium"]}},
+    {"name": "randomize", "values": [True, False], "when": {"database-123": ["small", "large"]}},
+]
+
+
+def conditional_trials(spark: SparkSession, base: str, seed: int = 0) -> DataFrame:
+    """Trials of every study from a space in which the database size decides on the other parameters."""
+    return search.conditional_trials(Tables(spark, base).studies, DATABASE_SPACE, seed)
+
+
+def multi_objective_candidates(spark: SparkSession, base: str) -> DataFrame:
+    h, t, s = _t(spark, base)
+    ranked = pareto.pareto_rank(trials.trial_outcomes(h, t, s), s).checkpoint()
+    return search.multi_objective_candidates(ranked, t, s)
+
+
+def run_trials(spark: SparkSession, base: str, objective: Callable[[dict, int], float]) -> DataFrame:
+    return models.run_trials(Tables(spark, base).trials, objective)
+
+
+def adaptive_search_waves(spark: SparkSession, base: str, objective: Callable[[dict, int], float]) -> DataFrame:
+    """Continue every sweep: propose, run, prune and propose again until its run cap is reached."""
+    h, t, s = _t(spark, base)
+    return waves.adaptive_search(trials.trial_outcomes(h, t, s), trials.metric_history_steps(h, t, s), s, objective)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +82,7 @@ def batch_inference(spark: SparkSession, base: str) -> DataFrame:
     return models.batch_inference(emb, model)
 
 
-def model_completions(spark: SparkSession, base: str) -> DataFrame:
+def model_completions(spark: SparkSession, base: str, model_factory: Callable) -> DataFrame:
     """Call the model once per distinct valid request and write the sampling events once.
 
     Later jobs read the written events instead of calling the model again.
@@ -92,5 +92,5 @@ def model_completions(spark: SparkSession, base: str) -> DataFrame:
         F.min_by(F.struct("run_id", "model_name", "prompt", "options"), "attempt").alias("_r")).select(
         "request_id", "_r.*")
     out = fresh_dir(spark, "sampling_events")
-    models.complete(requests).write.mode("errorifexists").parquet(out)
+    models.complete(requests, model_factory).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)

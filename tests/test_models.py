@@ -55,7 +55,7 @@ def test_batch_inference_scores_every_row(spark, data_dir):
 def test_run_trials_records_failures(spark, data_dir):
     base = os.path.join(data_dir, "odd")
     trials = Tables(spark, base).trials
-    out = sweeps.run_trials(spark, base)
+    out = sweeps.run_trials(spark, base, lambda params, step: len(params) / (step + 1))
     per = out.groupBy("trial_id").agg(F.count(F.lit(1)).alias("n"), F.max("error").alias("error"))
     assert per.count() == trials.count()
     bad = trials.where(F.col("params").isNull() | F.try_parse_json("params").isNull()).count()
@@ -66,6 +66,12 @@ def test_model_completions_one_event_per_valid_request(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     from expframe.operators import calls
     valid = calls.classify_prompts(Tables(spark, base).completion_calls).where("valid")
-    out = training.model_completions(spark, base)
+
+    def client():
+        class Fixed:
+            def complete(self, prompt, options):
+                return {"choices": [{"text": "yes"}], "usage": {"total_tokens": 1}}
+        return Fixed()
+    out = training.model_completions(spark, base, client)
     assert out.count() == valid.select("request_id").distinct().count()
     assert out.where(F.col("error").isNotNull()).count() == 0
