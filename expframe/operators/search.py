@@ -278,7 +278,7 @@ def multi_objective_candidates(ranked: DataFrame, trials: DataFrame, studies: Da
     order = positions(ranked, ["study_id"], ["front", -F.col("crowding"), "trial_id"], name="_r")
     # ceil on whole numbers: 0.1 * 30 is a little over 3 in binary
     n_good = F.ceil(F.round(F.col("_n") * good_share, 9))
-    labelled = order.join(counts, "study_id").select("trial_id", (F.col("_r") <= n_good).alias("_good"))
+    labelled = order.join(counts, "study_id").select("study_id", "trial_id", (F.col("_r") <= n_good).alias("_good"))
 
     spec = space_params(studies.join(counts, "study_id", "left_semi")).where(F.col("form").isNotNull())
     chosen = F.col("form").isin("values", "value")
@@ -300,7 +300,7 @@ def multi_objective_candidates(ranked: DataFrame, trials: DataFrame, studies: Da
 
     value = J.field(F.col("_val"), "$.value")
     x = F.when(J.is_number(value), F.try_variant_get(value, "$", "double"))
-    seen = (_param_values(trials.join(labelled, "trial_id"), "study_id", "_good")
+    seen = (_param_values(labelled.join(trials.select("trial_id", "params"), "trial_id"), "study_id", "_good")
             .select("study_id", "_good", "name", value_key(value).alias("_k"), x.alias("_x"))
             .join(spec, ["study_id", "name"])
             .where(F.when(F.col("_chosen"), F.array_contains("_choices", F.col("_k")))

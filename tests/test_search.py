@@ -127,7 +127,7 @@ def test_adaptive_search_fills_every_cap_and_learns(spark):
                        (4, [("gain", "maximize")], space, 1))
     known = spark.createDataFrame([(4, 7, 0, "COMPLETE", [1.0], 1, "finished", None, '{"x": {"value": 0.5}}')], OUTCOMES)
     out = waves.adaptive_search(known, spark.createDataFrame([], STEPS), studies,
-                                lambda p, step: abs(p["x"]["value"] - 0.8) + 1 / (step + 1)).collect()
+                                lambda p, step: abs(p["x"]["value"] - 0.8) + 1 / (step + 1), n_steps=3, least=14).collect()
     assert Counter(r.study_id for r in out) == {1: 40, 2: 5, 4: 1}
     assert len({(r.study_id, r.number) for r in out}) == len(out) == len({r.trial_id for r in out})
     # Points of later waves lie nearer to the best one than those of the first, which knows nothing.
