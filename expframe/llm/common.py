@@ -8,6 +8,7 @@ processed whole however long it is.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ WORD_BYTE[[9, 10, 11, 12, 13, 32]] = False
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -35,9 +37,34 @@ def store(df: DataFrame, label: str) -> DataFrame:
     The written table cuts the lineage: a lost executor costs the tasks it ran,
     never the steps before. Reading it back also gives Spark its true size.
     """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write(df, fresh_dir(df.sparkSession, label))
+
+
+@contextmanager
+def scratch(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a ``store`` whose tables are removed at the end of the block.
+
+    For tables that only serve to compute a result, which has to be stored
+    elsewhere within the block.
+    """
+    folder = fresh_dir(spark, label)
+    try:
+        yield lambda df, name: _write(df, f"{folder}/{name}")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _write(df: DataFrame, path: str) -> DataFrame:
+    """Write and reread a table; the shuffle files behind it have served their purpose and go at once."""
+    spark = df.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:

@@ -15,11 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from expframe.llm.common import LOWER, RollingHash, map_batches, mix, read_table, store, text_bytes, word_spans
+from expframe.llm.common import LOWER, RollingHash, map_batches, mix, read_table, scratch, store, text_bytes, word_spans
 
 
 def _lines(column: pa.Array, least_words: int) -> tuple[np.ndarray, ...]:
-    """Row, number in its text, first and last-plus-one word of each line that has enough words; and all word hashes."""
+    """Row, number in its text, first and last-plus-one word of each line that has enough words; and all word hashes.
+
+    Words are told apart by 32 bits. Lines that differ in one word are repeated
+    ones anyway, so it takes a second, equal-looking word for a false match.
+    """
     data, offsets = text_bytes(column)
     breaks = np.flatnonzero(data == 10)
     first = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
@@ -29,7 +33,23 @@ def _lines(column: pa.Array, least_words: int) -> tuple[np.ndarray, ...]:
     starts, ends, _ = word_spans(data, offsets)
     words = np.searchsorted(starts, np.append(first, len(data)))
     enough = np.diff(words) >= least_words
-    return row[enough], number[enough], words[:-1][enough], words[1:][enough], RollingHash(LOWER[data])(starts, ends)
+    hashes = (RollingHash(LOWER[data])(starts, ends) >> np.uint64(32)).astype(np.uint32)
+    return row[enough], number[enough], words[:-1][enough], words[1:][enough], hashes
+
+
+def _runs(start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions ``start[i]`` to ``start[i] + size[i]`` for every i, and which i each belongs to."""
+    owner = np.repeat(np.arange(len(size)), size)
+    return np.arange(len(owner)) + np.repeat(start - (np.cumsum(size) - size), size), owner
+
+
+def _packed(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last-plus-one word of each line of a column of packed word hashes, and the hashes."""
+    column = column.cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    words = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]].view(np.uint32)
+    offsets = (offsets - offsets[0]) // 4
+    return offsets[:-1], offsets[1:], words
 
 
 class _Sequence:
@@ -42,7 +62,7 @@ class _Sequence:
         back = np.full(n + 1, pow(int(base), -1, 1 << 64), np.uint64)
         back[0] = 1
         self.back = np.cumprod(back)
-        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(words) * self.power[:n - 1])])
+        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(words.astype(np.uint64)) * self.power[:n - 1])])
 
     def raw(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return (self.sums[end] - self.sums[start]) * self.back[start]
@@ -81,55 +101,72 @@ def repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
     lines at the same number stand in the same place, and none is earlier.
     """
     documents = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"), "text")
+    place = F.struct("doc", "line")
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
         row, number, start, end, words = _lines(batch.column(1), least_words)
-        lines = _Sequence(words)
-        halves = _halves(lines, start, end).view(np.int64)
         return pa.RecordBatch.from_arrays(
             [batch.column(0).take(pa.array(row)), pa.array(number, pa.int32()),
-             pa.array(lines.whole(start, end).view(np.int64)),
-             pa.ListArray.from_arrays(pa.array(np.arange(0, 4 * len(row) + 1, 4), pa.int32()), halves.ravel())],
-            ["doc", "line", "hash", "halves"])
-
-    places = store(map_batches(documents, find, "doc long, line int, hash long, halves array<long>"), "lines")
-    place = F.struct("doc", "line")
-    distinct = places.groupBy("hash").agg(F.min(place).alias("first"), F.first("halves").alias("halves"))
-    distinct = store(distinct, "distinct")
+             pa.array(_Sequence(words).whole(start, end).view(np.int64))], ["doc", "line", "hash"])
 
-    # Only lines that share a half with another can be within an edit of it.
-    halves = distinct.select("hash", F.explode(F.array_distinct("halves")).alias("half"))
-    shared = halves.groupBy("half").agg(F.count("half").alias("n")).where("n > 1")
-    close = halves.join(shared, "half").select("hash").distinct().join(distinct.select("hash", "first"), "hash")
-    wanted = close.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list("hash").alias("wanted"))
+    def find_words(batch: pa.RecordBatch) -> pa.RecordBatch:
+        row, number, start, end, words = _lines(batch.column(1), least_words)
+        ends = np.concatenate([[0], np.cumsum(end - start)]) * 4
+        packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(row), [
+            None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(words[_runs(start, end - start)[0]])])
+        return pa.RecordBatch.from_arrays([*find(batch).columns, packed.cast(pa.binary())],
+                                          ["doc", "line", "hash", "words"])
+
+    def halve(batch: pa.RecordBatch) -> pa.RecordBatch:
+        start, end, words = _packed(batch.column(1))
+        halves = np.sort(_halves(_Sequence(words), start, end), axis=1)
+        new = np.ones(halves.shape, bool)
+        new[:, 1:] = halves[:, 1:] != halves[:, :-1]
+        return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.nonzero(new)[0])),
+                                           pa.array(halves[new].view(np.int64))], ["hash", "half"])
 
     def vary(batch: pa.RecordBatch) -> pa.RecordBatch:
-        row, number, start, end, words = _lines(batch.column(1), least_words)
+        start, end, words = _packed(batch.column(1))
         lines = _Sequence(words)
-        hashes = lines.whole(start, end)
-        asked = batch.column(2)
-        chosen = np.isin(hashes, asked.flatten().to_numpy().view(np.uint64))
-        row, number, start, end, hashes = (x[chosen] for x in (row, number, start, end, hashes))
-        n = end - start
-        line = np.repeat(np.arange(len(n)), n)
-        word = np.arange(len(line)) - np.repeat(np.cumsum(n) - n, n)
-        rest = lines.without(start[line], end[line], start[line] + word)
-        key = np.concatenate([hashes, rest, mix(rest + word.astype(np.uint64) + np.uint64(1))])
-        kind = np.repeat(np.array([0, 1, 2], np.int8), [len(n), len(line), len(line)])
-        return pa.RecordBatch.from_pydict({"key": key.view(np.int64), "kind": kind, "hash":
-                                           hashes[np.concatenate([np.arange(len(n)), line, line])].view(np.int64)})
-
-    varied = map_batches(documents.join(wanted, "doc"), vary, "key long, kind tinyint, hash long")
-    varied = store(varied.join(close, "hash"), "varied")
-    met = varied.groupBy("key").agg(*[F.min(F.when(F.col("kind") == k, F.col("first"))).alias(f"_{k}")
-                                      for k in range(3)], F.count("key").alias("n"))
-    met = met.where("n > 1 and (_2 is not null or _0 is not null and _1 is not null)")
-    # A whole line (0) meets longer ones that leave out a word (1), and changed words (2) meet each other.
-    match = F.when(F.col("kind") == 0, F.col("_1")).when(F.col("kind") == 1, F.col("_0")).otherwise(F.col("_2"))
-    near = varied.join(met, "key").where(match < F.col("first")).groupBy("hash").agg(F.min(match).alias("earlier"))
-    earliest = distinct.select("hash", "first").join(near, "hash", "left")
-    earliest = earliest.select("hash", F.least("first", "earlier").alias("earliest"))
-    return places.join(earliest, "hash").where(F.col("earliest") < place).select("doc", "line").distinct()
+        left_out, line = _runs(start, end - start)
+        key = np.concatenate([lines.whole(start, end), lines.without(start[line], end[line], left_out)])
+        word = np.concatenate([np.full(len(start), -1), left_out - start[line]])
+        owner = batch.column(0).take(pa.array(np.concatenate([np.arange(len(start)), line])))
+        return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(word, pa.int32()), owner],
+                                          ["key", "word", "hash"])
+
+    with scratch(documents.sparkSession, "lines") as keep:
+        found = map_batches(documents, find_words, "doc long, line int, hash long, words binary")
+        distinct = keep(found.groupBy("hash").agg(F.min(F.struct("doc", "line", "words")).alias("first"),
+                                                  F.count("hash").alias("n"))
+                        .select("hash", "n", "first.*"), "distinct")
+
+        # Only lines that share a half with another can be within an edit of it.
+        halves = map_batches(distinct.select("hash", "words"), halve, "hash long, half long")
+        shared = halves.groupBy("half").agg(F.count("half").alias("n")).where("n > 1").select("half")
+        close = halves.join(shared, "half").select("hash").distinct()
+        close = distinct.select("hash", "words").join(close, "hash")
+        varied = keep(map_batches(close, vary, "key long, word int, hash long"), "varied")
+
+        # Most variants are a single line's own; the others meet by kind: a whole line (0) meets longer
+        # ones that leave out a word (1), and lines with a changed word meet at its place (2).
+        shared = varied.groupBy("key").agg(F.count("key").alias("n")).where("n > 1").select("key")
+        met = varied.join(shared, "key").join(distinct.select("hash", place.alias("first")), "hash")
+        kinds = F.when(F.col("word") < 0, F.array(F.struct(F.lit(0).alias("kind"), "key"))).otherwise(
+            F.array(F.struct(F.lit(1).alias("kind"), "key"),
+                    F.struct(F.lit(2).alias("kind"), F.xxhash64("key", "word").alias("key"))))
+        met = keep(met.select("hash", "first", F.inline(kinds)), "met")
+        least = met.groupBy("key").agg(*[F.min(F.when(F.col("kind") == k, F.col("first"))).alias(f"_{k}")
+                                         for k in range(3)])
+        match = F.when(F.col("kind") == 0, F.col("_1")).when(F.col("kind") == 1, F.col("_0")).otherwise(F.col("_2"))
+        near = met.join(least, "key").where(match < F.col("first")).groupBy("hash").agg(F.min(match).alias("earlier"))
+
+        earliest = distinct.select("hash", "n", place.alias("first")).join(near, "hash", "left")
+        earliest = earliest.where("n > 1 or earlier is not null").select(
+            "hash", F.least("first", "earlier").alias("earliest"))
+        places = map_batches(documents, find, "doc long, line int, hash long")
+        repeated = places.join(earliest, "hash").where(F.col("earliest") < place)
+        return store(repeated.select("doc", "line").distinct(), "repeated-lines")
 
 
 def drop_repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
@@ -142,7 +179,6 @@ def drop_repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame
     documents = documents.drop("n_lines", "n_dropped")
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     repeated = repeated_lines(documents, least_words).groupBy("doc").agg(F.collect_set("line").alias("_drop"))
-    repeated = store(repeated, "repeated")
     found = documents.withColumn("_doc", doc).join(repeated, F.col("_doc") == F.col("doc"), "left")
     lines = F.split("text", "\n", -1)
     kept = F.filter(lines, lambda _, i: ~F.array_contains("_drop", i))
