@@ -1,7 +1,8 @@
 """Pruning rules over metric histories, evaluated for every trial step at once.
 
 Each rule reads ``metric_history_steps`` rows of single-objective studies and
-adds a decision per ``(trial, step)``. Rules that compare a trial with the
+adds a decision per ``(trial, step)``. A rule's settings are numbers, or columns
+of those rows where each study has its own. Rules that compare a trial with the
 rest of its study (median, percentile) compare against all trials of the
 study at that step, so the result is deterministic and parallel; the online,
 arrival-order form is ``streaming.prune_alerts``.
@@ -9,12 +10,11 @@ arrival-order form is ``streaming.prune_alerts``.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from expframe.functions.ordering import exact_percentiles, positions, running_aggregates
+from expframe.functions.json import number_at, parse, string_at
 from expframe.operators.trials import STEPS_WITH_NAN_FLAG_SQL as _STEPS_SQL
 from expframe.operators.trials import single_objective
 from expframe.session import work_dir
@@ -39,8 +39,8 @@ def _worse(a: Column, b: Column, minimize: Column) -> Column:
     return F.when(minimize, a > b).otherwise(a < b)
 
 
-def percentile_rule(steps: DataFrame, studies: DataFrame, q_min: float, warmup: int = 0,
-                    min_trials: int = 5, approx_accuracy: int | None = None) -> DataFrame:
+def percentile_rule(steps: DataFrame, studies: DataFrame, q_min: float | Column, warmup: int | Column = 0,
+                    min_trials: int | Column = 5, approx_accuracy: int | None = None) -> DataFrame:
     """Prune when the best value so far is worse than a percentile of the study at that step.
 
     ``q_min`` is the fraction used for minimizing studies; maximizing studies
@@ -55,8 +55,8 @@ def percentile_rule(steps: DataFrame, studies: DataFrame, q_min: float, warmup:
         base = _approx_baseline(vals, q_min, approx_accuracy)
     else:
         base = exact_percentiles(vals, ["study_id", "step"], "value", {"baseline": F.col("_q")})
-    base = base.select("study_id", "step", F.when(F.col("n") >= min_trials, F.col("baseline")).alias("baseline"))
-    x = s.join(base, ["study_id", "step"], "left")
+    x = s.join(base.select("study_id", "step", "baseline", F.col("n").alias("_n")), ["study_id", "step"], "left")
+    x = x.withColumn("baseline", F.when(F.col("_n") >= min_trials, F.col("baseline")))
     prune = ((F.col("step") >= warmup) & F.col("baseline").isNotNull()
              & (F.col("best_so_far").isNull() | _worse(F.col("best_so_far"), F.col("baseline"), F.col("_min"))))
     return x.select("study_id", "trial_id", "step", "value", "best_so_far", "baseline",
@@ -88,16 +88,16 @@ def prune_percentile(steps: DataFrame, studies: DataFrame, q: float = 25.0, warm
     return percentile_rule(steps, studies, q / 100.0, warmup, min_trials)
 
 
-def prune_threshold(steps: DataFrame, studies: DataFrame, lower: float = 0.0, upper: float = 5.0,
-                    warmup: int = 0) -> DataFrame:
+def prune_threshold(steps: DataFrame, studies: DataFrame, lower: float | Column = 0.0,
+                    upper: float | Column = 5.0, warmup: int | Column = 0) -> DataFrame:
     s = _steps_with_direction(steps, studies)
     v = F.col("value")
     prune = (F.col("step") >= warmup) & (F.isnan(v) | (v < lower) | (v > upper))
     return s.select("study_id", "trial_id", "step", "value", prune.alias("should_prune"))
 
 
-def prune_patient(steps: DataFrame, studies: DataFrame, patience: int = 3, min_delta: float = 0.001,
-                  inner: DataFrame | None = None) -> DataFrame:
+def prune_patient(steps: DataFrame, studies: DataFrame, patience: int | Column = 3,
+                  min_delta: float | Column = 0.001, inner: DataFrame | None = None) -> DataFrame:
     """Prune when the last ``patience`` steps did not beat the earlier best by ``min_delta``.
 
     Values are oriented so that smaller is better. The earlier best is a
@@ -110,18 +110,18 @@ def prune_patient(steps: DataFrame, studies: DataFrame, patience: int = 3, min_d
     s = _steps_with_direction(steps, studies)
     # Values turned into "smaller is better"; NaN is skipped.
     oriented = F.when(~F.isnan("value"), F.when(F.col("_min"), F.col("value")).otherwise(-F.col("value")))
-    x = s.withColumn("_o", oriented)
+    x = s.withColumn("_o", oriented).withColumn("_wait", F.lit(patience).cast("long"))
     # best of steps 0 .. s - patience: the running best, read back `patience` steps later
-    prefix = running_aggregates(x.select("trial_id", "step", "_o"), ["trial_id"], ["step"],
+    prefix = running_aggregates(x.select("trial_id", "step", "_o", "_wait"), ["trial_id"], ["step"],
                                 {"_pm": (F.col("_o"), "min")})
-    before = prefix.select("trial_id", (F.col("step") + patience).alias("step"), F.col("_pm").alias("_before"))
+    before = prefix.select("trial_id", (F.col("step") + F.col("_wait")).alias("step"), F.col("_pm").alias("_before"))
     # best of steps s - patience + 1 .. s: each value counts for the next `patience` steps
-    recent = (x.select("trial_id", F.explode(F.sequence(F.col("step"), F.col("step") + patience - 1)).alias("step"),
-                       "_o")
+    last = F.col("step") + F.col("_wait") - 1
+    recent = (x.where("_wait > 0").select("trial_id", F.explode(F.sequence("step", last)).alias("step"), "_o")
               .groupBy("trial_id", "step").agg(F.min("_o").alias("_recent")))
     x = x.join(before, ["trial_id", "step"], "left").join(recent, ["trial_id", "step"], "left")
     no_gain = F.col("_recent") > F.col("_before") - min_delta
-    prune = (F.col("step") >= patience) & F.col("_before").isNotNull() & F.col("_recent").isNotNull() & no_gain
+    prune = (F.col("step") >= F.col("_wait")) & F.col("_before").isNotNull() & F.col("_recent").isNotNull() & no_gain
     out = x.select("study_id", "trial_id", "step", "value", F.coalesce(prune, F.lit(False)).alias("should_prune"))
     if inner is not None:
         agree = inner.select("trial_id", "step", F.col("should_prune").alias("_inner"))
@@ -140,43 +140,37 @@ def apply_pruning(decisions: DataFrame) -> DataFrame:
 
 
 def successive_halving(steps: DataFrame, studies: DataFrame, trials: DataFrame, group_cols: list[str],
-                       rung_step: Column, r: int = 1, eta: int = 3) -> DataFrame:
-    """Successive halving within each group; ``rung_step`` is built from column ``_k``.
+                       r: int | Column = 1, eta: int | Column = 3, first_rung: int | Column = 0) -> DataFrame:
+    """Successive halving within each group, from step ``r * eta ** first_rung - 1`` on.
 
-    At rung k the contenders are surviving trials with a value at the rung's
+    At every rung the contenders are surviving trials with a value at the rung's
     step; the best ``max(1, n // eta)`` (NaN worst; ties by number, trial_id)
     go on and the others are pruned there. Only rows at rung steps
     (r * eta^j - 1) matter, so they are selected once and checkpointed; the
     number of rungs is logarithmic in the longest history, and each rung's
-    decisions are checkpointed to keep the plan short.
+    decisions are checkpointed to keep the plan short. An ``eta`` of 1 has no rungs.
     """
     work_dir(steps.sparkSession)
+    r, eta = F.lit(r), F.lit(eta)
     s = _steps_with_direction(steps, studies).join(trials.select("trial_id", "number"), "trial_id")
-    all_rows = s.select(*group_cols, "trial_id", "number", "step", "value", "_min")
-    with_values = all_rows.select(*group_cols, "trial_id").distinct()
-    # rows at a rung step: step + 1 = r * eta^j for some j >= 0
-    ratio = (F.col("step") + 1) / F.lit(r)
-    j = F.round(F.log(float(eta), ratio))
-    at_rung = (F.col("step") + 1 >= r) & (F.lit(r) * F.pow(F.lit(eta), j) - 1 == F.col("step"))
-    base = all_rows.where(at_rung).checkpoint()
-    max_step = base.agg(F.max("step")).first()[0]
-    rung_steps, k = [], 0
-    while max_step is not None and r * eta ** k - 1 <= max_step:
-        rung_steps.append(r * eta ** k - 1)
-        k += 1
+    with_values = s.select(*group_cols, "trial_id").distinct()
+    j = F.round(F.try_divide(F.log(F.try_divide(F.col("step") + 1, r)), F.log(eta)))
+    rung = (j - first_rung).cast("int")
+    base = s.where((rung >= 0) & (r * F.pow(eta, j) - 1 == F.col("step"))).select(
+        *group_cols, "trial_id", "number", "step", "value", "_min", rung.alias("_rung"), eta.alias("_eta")).checkpoint()
+    last = base.agg(F.max("_rung")).first()[0] or 0
     alive = with_values
     results = []
-    for k in range(max(len(rung_steps), 1)):
-        at = base.withColumn("_k", F.lit(k)).where(F.col("step") == rung_step)
-        cont = at.join(alive, [*group_cols, "trial_id"], "left_semi")
+    for k in range(last + 1):
+        cont = base.where(F.col("_rung") == k).join(alive, [*group_cols, "trial_id"], "left_semi")
         nan_last = F.isnan("value").cast("int")
         key = F.when(F.col("_min"), F.col("value")).otherwise(-F.col("value"))
         ranked = positions(cont.withColumn("_nan", nan_last).withColumn("_key", key), group_cols,
                            ["_nan", "_key", F.col("number").isNull(), "number", "trial_id"], name="_pos")
         counts = cont.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
         decided = ranked.join(counts, group_cols).withColumn(
-            "_survive", F.col("_pos") <= F.greatest(F.lit(1), F.floor(F.col("_n") / eta)))
-        decided = decided.select(*group_cols, "trial_id", "step", "_survive", F.lit(k).alias("_rung")).checkpoint()
+            "_survive", F.col("_pos") <= F.greatest(F.lit(1), F.floor(F.col("_n") / F.col("_eta"))))
+        decided = decided.select(*group_cols, "trial_id", "step", "_survive", "_rung").checkpoint()
         results.append(decided)
         alive = decided.where("_survive").select(*group_cols, "trial_id")
     allr = results[0]
@@ -190,20 +184,69 @@ def successive_halving(steps: DataFrame, studies: DataFrame, trials: DataFrame,
 
 
 def prune_halving(steps: DataFrame, studies: DataFrame, trials: DataFrame, r: int = 1, eta: int = 3) -> DataFrame:
-    rung_step = F.lit(r) * F.pow(F.lit(eta), F.col("_k")).cast("bigint") - 1
-    out = successive_halving(steps, studies, trials, ["study_id"], rung_step, r, eta)
+    out = successive_halving(steps, studies, trials, ["study_id"], r, eta)
     return out.select("study_id", "trial_id", "pruned_at_step", "last_rung")
 
 
+def _bracket(r: int | Column, max_resource: int | Column, eta: int | Column) -> Column:
+    """Bracket of a trial by its ``number``; there are floor(log_eta(max_resource / r)) + 1 of them."""
+    size = F.try_divide(F.log(F.try_divide(F.lit(max_resource), F.lit(r))), F.log(F.lit(eta)))
+    return (F.col("number") % F.greatest(F.lit(1), F.floor(size + 1e-9) + 1)).cast("int")
+
+
 def prune_hyperband(steps: DataFrame, studies: DataFrame, trials: DataFrame, r: int = 1, max_resource: int = 60,
                     eta: int = 3) -> DataFrame:
     """Hyperband: bracket b = number mod n_brackets runs halving from step r * eta^b - 1."""
-    n_brackets = int(math.floor(math.log(max_resource / r, eta) + 1e-9)) + 1
-    t = trials.select("trial_id", "number", (F.col("number") % n_brackets).cast("int").alias("bracket"))
-    s = steps.join(t.select("trial_id", "bracket"), "trial_id")
-    rung_step = F.lit(r) * F.pow(F.lit(eta), F.col("bracket") + F.col("_k")).cast("bigint") - 1
-    out = successive_halving(s, studies, trials, ["study_id", "bracket"], rung_step, r, eta)
-    return out.select("study_id", "trial_id", F.col("bracket").cast("int"), "pruned_at_step", "last_rung")
+    s = steps.join(trials.select("trial_id", _bracket(r, max_resource, eta).alias("bracket")), "trial_id")
+    out = successive_halving(s, studies, trials, ["study_id", "bracket"], r, eta, F.col("bracket"))
+    return out.select("study_id", "trial_id", "bracket", "pruned_at_step", "last_rung")
+
+
+def configured_pruning(steps: DataFrame, studies: DataFrame, trials: DataFrame) -> DataFrame:
+    """Where each trial would have stopped under its study's own pruner, and how many values that saves.
+
+    ``studies.pruner`` is JSON with a ``type`` and settings; those left out, or no
+    numbers, take the defaults of the rule's own function. A study without a pruner
+    follows the median rule. An unknown type or invalid JSON gives a null ``rule``,
+    which stops no trial. All studies of one type are decided together.
+    """
+    work_dir(steps.sparkSession)
+    v = parse("pruner")
+
+    def setting(name: str, default: float, kind: str = "long") -> Column:
+        return F.coalesce(number_at(v, f"$.{name}"), F.lit(float(default))).cast(kind).alias(f"_{name}")
+    named = string_at(v, "$.type")
+    known = named.isin("median", "percentile", "threshold", "patient", "successive_halving", "hyperband")
+    rules = studies.select(
+        "study_id", F.when(F.col("pruner").isNull(), "median").when(known, named).alias("rule"),
+        setting("n_startup_trials", 5), setting("n_warmup_steps", 0), setting("percentile", 25, "double"),
+        setting("lower", 0, "double"), setting("upper", 5, "double"), setting("patience", 3),
+        setting("min_delta", 0.001, "double"), setting("min_resource", 1), setting("reduction_factor", 3),
+        setting("max_resource", 60))
+    single = steps.join(single_objective(studies).select("study_id"), "study_id", "left_semi")
+    rows = single.select("study_id", "trial_id", "step", "value").join(rules, "study_id").checkpoint()
+
+    def under(*names: str) -> DataFrame:
+        return rows.where(F.col("rule").isin(*names))
+    share = F.when(F.col("rule") == "median", 0.5).otherwise(F.col("_percentile") / 100)
+    flagged = percentile_rule(under("median", "percentile"), studies, share, F.col("_n_warmup_steps"),
+                              F.col("_n_startup_trials")).select("trial_id", "step", "should_prune")
+    for other in (prune_threshold(under("threshold"), studies, F.col("_lower"), F.col("_upper"),
+                                  F.col("_n_warmup_steps")),
+                  prune_patient(under("patient"), studies, F.col("_patience"), F.col("_min_delta"))):
+        flagged = flagged.unionByName(other.select("trial_id", "step", "should_prune"))
+    first = flagged.where("should_prune").groupBy("trial_id").agg(F.min("step").alias("pruned_at_step"))
+
+    size, eta = F.col("_min_resource"), F.col("_reduction_factor")
+    halved = under("successive_halving", "hyperband").join(trials.select("trial_id", "number"), "trial_id")
+    bracket = F.when(F.col("rule") == "hyperband", _bracket(size, F.col("_max_resource"), eta)).otherwise(0)
+    halved = successive_halving(halved.withColumn("bracket", bracket).drop("number"), studies, trials,
+                                ["study_id", "bracket"], size, eta, F.col("bracket"))
+    stops = first.unionByName(halved.select("trial_id", "pruned_at_step"))
+    whole = rows.groupBy("study_id", "trial_id", "rule").agg(F.count("step").alias("n_values"))
+    saved = F.coalesce(F.col("n_values") - 1 - F.col("pruned_at_step"), F.lit(0))
+    return whole.join(stops, "trial_id", "left").select(
+        "study_id", "trial_id", "rule", "n_values", "pruned_at_step", saved.alias("saved_steps"))
 
 
 # Reference SQL for DuckDB.

@@ -95,6 +95,7 @@ def _more_jobs() -> dict[str, Job]:
         "prune_halving": Job(W.prune_halving),
         "prune_hyperband": Job(W.prune_hyperband),
         "apply_pruning": Job(W.apply_pruning, pruning.APPLY_PRUNING_SQL),
+        "configured_pruning": Job(W.configured_pruning),
         "random_trials": Job(W.random_trials),
         "grid_trials": Job(W.grid_trials),
         "qmc_trials": Job(W.qmc_trials),

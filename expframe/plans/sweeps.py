@@ -113,6 +113,11 @@ def apply_pruning(spark: SparkSession, base: str) -> DataFrame:
     return pruning.apply_pruning(pruning.prune_median(st, s))
 
 
+def configured_pruning(spark: SparkSession, base: str) -> DataFrame:
+    st, t, s = _steps(spark, base)
+    return pruning.configured_pruning(st, s, t)
+
+
 def random_trials(spark: SparkSession, base: str) -> DataFrame:
     return search.random_trials(Tables(spark, base).studies, seed=0)
 
