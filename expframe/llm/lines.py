@@ -1,6 +1,7 @@
 """Line deduplication that also finds lines with one word changed, added or missing.
 
-Every distinct line gives a key for each word left out, and one for itself.
+Copies of a line meet by its hash. For the others, every distinct line that is
+long enough gives a key for each word left out, and one for itself.
 Lines within one edit of each other share a key: a changed word leaves the same
 rest at the same place, and a line with a word more gives the shorter one when
 that word is left out. The keys carry the earliest place of their lines, so a
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from expframe.llm.common import LOWER, RollingHash, map_batches, mix, read_table, scratch, store, text_bytes, word_spans
 
 
-def _lines(column: pa.Array, least_words: int) -> tuple[np.ndarray, ...]:
-    """Row, number in its text, first and last-plus-one word of each line that has enough words; and all word hashes.
+def _lines(column: pa.Array) -> tuple[np.ndarray, ...]:
+    """Row, number in its text, first and last-plus-one word of each line that has a word; and all word hashes.
 
     Words are told apart by 32 bits. Lines that differ in one word are repeated
     ones anyway, so it takes a second, equal-looking word for a false match.
@@ -32,9 +33,9 @@ def _lines(column: pa.Array, least_words: int) -> tuple[np.ndarray, ...]:
     number = np.arange(len(first)) - np.searchsorted(first, offsets)[row]
     starts, ends, _ = word_spans(data, offsets)
     words = np.searchsorted(starts, np.append(first, len(data)))
-    enough = np.diff(words) >= least_words
+    some = np.diff(words) > 0
     hashes = (RollingHash(LOWER[data])(starts, ends) >> np.uint64(32)).astype(np.uint32)
-    return row[enough], number[enough], words[:-1][enough], words[1:][enough], hashes
+    return row[some], number[some], words[:-1][some], words[1:][some], hashes
 
 
 def _runs(start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,10 +94,11 @@ def _halves(lines: _Sequence, start: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 
 def repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
-    """Places of all lines that have an earlier line within one word's edit: ``doc``, ``line`` (from 0).
+    """Places of all lines that repeat an earlier one: ``doc``, ``line`` (from 0).
 
-    Letter case and spacing don't count, and lines of fewer than ``least_words``
-    words are never repeated ones. Earlier means a smaller doc_id, then a smaller
+    A line repeats its copies, however short it is, and lines within one word's
+    edit if both have at least ``least_words`` words. Letter case and spacing
+    don't count. Blank lines separate others and are never repeated ones. Earlier means a smaller doc_id, then a smaller
     line number; null ids come last. Rows with the same id are one document: their
     lines at the same number stand in the same place, and none is earlier.
     """
@@ -104,16 +106,17 @@ def repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
     place = F.struct("doc", "line")
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
-        row, number, start, end, words = _lines(batch.column(1), least_words)
+        row, number, start, end, words = _lines(batch.column(1))
         return pa.RecordBatch.from_arrays(
             [batch.column(0).take(pa.array(row)), pa.array(number, pa.int32()),
              pa.array(_Sequence(words).whole(start, end).view(np.int64))], ["doc", "line", "hash"])
 
     def find_words(batch: pa.RecordBatch) -> pa.RecordBatch:
-        row, number, start, end, words = _lines(batch.column(1), least_words)
-        ends = np.concatenate([[0], np.cumsum(end - start)]) * 4
+        row, number, start, end, words = _lines(batch.column(1))
+        size = np.where(end - start >= least_words, end - start, 0)  # only these are compared word by word
+        ends = np.concatenate([[0], np.cumsum(size)]) * 4
         packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(row), [
-            None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(words[_runs(start, end - start)[0]])])
+            None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(words[_runs(start, size)[0]])])
         return pa.RecordBatch.from_arrays([*find(batch).columns, packed.cast(pa.binary())],
                                           ["doc", "line", "hash", "words"])
 
@@ -142,10 +145,11 @@ def repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
                         .select("hash", "n", "first.*"), "distinct")
 
         # Only lines that share a half with another can be within an edit of it.
-        halves = map_batches(distinct.select("hash", "words"), halve, "hash long, half long")
+        long = distinct.select("hash", "words").where(F.length("words") > 0)
+        halves = map_batches(long, halve, "hash long, half long")
         shared = halves.groupBy("half").agg(F.count("half").alias("n")).where("n > 1").select("half")
         close = halves.join(shared, "half").select("hash").distinct()
-        close = distinct.select("hash", "words").join(close, "hash")
+        close = long.join(close, "hash")
         varied = keep(map_batches(close, vary, "key long, word int, hash long"), "varied")
 
         # Most variants are a single line's own; the others meet by kind: a whole line (0) meets longer
@@ -191,6 +195,6 @@ def drop_repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without lines that stand, but for a word, in an earlier place of the corpus."""
+    """Every document without lines that stand, long ones but for a word, in an earlier place of the corpus."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     return drop_repeated_lines(documents)

@@ -89,8 +89,8 @@ def test_lines_within_one_word(spark):
     texts.append(None)
     places = [((doc, i), tuple(line.lower().split())) for doc, text in enumerate(texts)
               for i, line in enumerate((text or "").split("\n"))]
-    places = [(place, words) for place, words in places if len(words) >= 8]
-    want = {place for k, (place, words) in enumerate(places) if any(_near(words, w) for _, w in places[:k])}
+    want = {place for k, (place, words) in enumerate(places) if words and any(
+        words == w or min(len(words), len(w)) >= 8 and _near(words, w) for _, w in places[:k])}
     documents = _documents(spark, texts)
     assert {(r.doc, r.line) for r in lines.repeated_lines(documents).collect()} == want
     kept = {r.doc_id: r.text for r in lines.drop_repeated_lines(documents).collect()}
@@ -98,6 +98,12 @@ def test_lines_within_one_word(spark):
                     for doc, text in enumerate(texts)}
 
 
+def test_short_lines_repeat_their_copies_only(spark):
+    texts = ["All rights reserved.\n\nEnd", "all  rights RESERVED.\n\nAll rights observed.\nend", "End\n"]
+    kept = lines.drop_repeated_lines(_documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in kept] == [texts[0], "\nAll rights observed.", ""]
+
+
 def test_close_segments_share_a_codeword():
     rng = np.random.default_rng(1)
     words = rng.integers(0, 1 << 23, 3000)
