@@ -5,8 +5,9 @@ long enough gives a key for each word left out, and one for itself.
 Lines within one edit of each other share a key: a changed word leaves the same
 rest at the same place, and a line with a word more gives the shorter one when
 that word is left out. The keys carry the earliest place of their lines, so a
-line learns of an earlier match without lines ever being paired, and a phrase
-that very many lines share is no hot spot.
+line learns of an earlier match without all lines being paired, and a phrase
+that very many lines share is no hot spot. The texts of a line and of its
+earlier match are compared before the line counts as repeated.
 """
 
 from __future__ import annotations
@@ -20,22 +21,24 @@ from expframe.llm.common import LOWER, RollingHash, map_batches, mix, read_table
 
 
 def _lines(column: pa.Array) -> tuple[np.ndarray, ...]:
-    """Row, number in its text, first and last-plus-one word of each line that has a word; and all word hashes.
-
-    Words are told apart by 32 bits. Lines that differ in one word are repeated
-    ones anyway, so it takes a second, equal-looking word for a false match.
-    """
+    """Row, number in its text, first and last-plus-one word of each line that has a word; and what ``_words`` gives."""
     data, offsets = text_bytes(column)
     breaks = np.flatnonzero(data == 10)
     first = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
     first = first[first < len(data)]
     row = np.searchsorted(offsets, first, "right") - 1
     number = np.arange(len(first)) - np.searchsorted(first, offsets)[row]
-    starts, ends, _ = word_spans(data, offsets)
+    data = LOWER[data]
+    starts, ends, _, hashes = _words(data, offsets)
     words = np.searchsorted(starts, np.append(first, len(data)))
     some = np.diff(words) > 0
-    hashes = (RollingHash(LOWER[data])(starts, ends) >> np.uint64(32)).astype(np.uint32)
-    return row[some], number[some], words[:-1][some], words[1:][some], hashes
+    return row[some], number[some], words[:-1][some], words[1:][some], data, starts, ends, hashes
+
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Starts and ends of the words, how many precede each row, and their hashes."""
+    starts, ends, before = word_spans(data, offsets)
+    return starts, ends, before, RollingHash(data)(starts, ends)
 
 
 def _runs(start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,26 +47,34 @@ def _runs(start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(len(owner)) + np.repeat(start - (np.cumsum(size) - size), size), owner
 
 
-def _packed(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last-plus-one word of each line of a column of packed word hashes, and the hashes."""
-    column = column.cast(pa.large_binary())
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
-    words = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]].view(np.uint32)
-    offsets = (offsets - offsets[0]) // 4
-    return offsets[:-1], offsets[1:], words
+def _stored(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last-plus-one word of each line of a column of lines, and the word hashes."""
+    _, _, before, hashes = _words(*text_bytes(column))
+    return before[:-1], before[1:], hashes
+
+
+def within_one_word(one: str, other: str) -> bool:
+    """Whether two lines are the same but for one word that is changed, added or missing."""
+    a, b = sorted((one.encode().split(), other.encode().split()), key=len)
+    if len(b) - len(a) > 1:
+        return False
+    same = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
+    return a[same + (len(a) == len(b)):] == b[same + 1:]
+
+
+_SECOND_BASE = 0xA0761D6478BD642F
 
 
 class _Sequence:
     """Hashes of word sequences, after one pass over the words' own hashes."""
 
-    def __init__(self, words: np.ndarray) -> None:
+    def __init__(self, words: np.ndarray, base: int = 0xD6E8FEB86659FD93) -> None:
         n = len(words) + 1
-        base = np.uint64(0xD6E8FEB86659FD93)
         self.power = np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, base, np.uint64)]))
-        back = np.full(n + 1, pow(int(base), -1, 1 << 64), np.uint64)
+        back = np.full(n + 1, pow(base, -1, 1 << 64), np.uint64)
         back[0] = 1
         self.back = np.cumprod(back)
-        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(words.astype(np.uint64)) * self.power[:n - 1])])
+        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(words) * self.power[:n - 1])])
 
     def raw(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return (self.sums[end] - self.sums[start]) * self.back[start]
@@ -105,23 +116,31 @@ def repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
     documents = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"), "text")
     place = F.struct("doc", "line")
 
+    def columns(row: np.ndarray, number: np.ndarray, start: np.ndarray, end: np.ndarray, words: np.ndarray,
+                ids: pa.Array) -> list[pa.Array]:
+        return [ids.take(pa.array(row)), pa.array(number, pa.int32()),
+                pa.array(_Sequence(words).whole(start, end).view(np.int64)),
+                pa.array(_Sequence(words, _SECOND_BASE).whole(start, end).view(np.int64))]
+
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
-        row, number, start, end, words = _lines(batch.column(1))
+        row, number, start, end, *_, words = _lines(batch.column(1))
+        return pa.RecordBatch.from_arrays(columns(row, number, start, end, words, batch.column(0)),
+                                          ["doc", "line", "hash", "check"])
+
+    def find_texts(batch: pa.RecordBatch) -> pa.RecordBatch:
+        row, number, start, end, data, starts, ends, words = _lines(batch.column(1))
+        # Cut the bytes where lines start and end; every second piece is a line.
+        cuts = np.zeros(2 * len(row) + 1, np.int64)
+        cuts[:-1:2], cuts[1::2] = starts[start], ends[end - 1]
+        cuts[-1] = len(data)
+        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        wanted = pa.array(np.arange(len(row)) * 2, mask=end - start < least_words)  # only these are compared by words
         return pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(row)), pa.array(number, pa.int32()),
-             pa.array(_Sequence(words).whole(start, end).view(np.int64))], ["doc", "line", "hash"])
-
-    def find_words(batch: pa.RecordBatch) -> pa.RecordBatch:
-        row, number, start, end, words = _lines(batch.column(1))
-        size = np.where(end - start >= least_words, end - start, 0)  # only these are compared word by word
-        ends = np.concatenate([[0], np.cumsum(size)]) * 4
-        packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(row), [
-            None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(words[_runs(start, size)[0]])])
-        return pa.RecordBatch.from_arrays([*find(batch).columns, packed.cast(pa.binary())],
-                                          ["doc", "line", "hash", "words"])
+            [*columns(row, number, start, end, words, batch.column(0)), pieces.take(wanted).cast(pa.string())],
+            ["doc", "line", "hash", "check", "text"])
 
     def halve(batch: pa.RecordBatch) -> pa.RecordBatch:
-        start, end, words = _packed(batch.column(1))
+        start, end, words = _stored(batch.column(1))
         halves = np.sort(_halves(_Sequence(words), start, end), axis=1)
         new = np.ones(halves.shape, bool)
         new[:, 1:] = halves[:, 1:] != halves[:, :-1]
@@ -129,7 +148,7 @@ def repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
                                            pa.array(halves[new].view(np.int64))], ["hash", "half"])
 
     def vary(batch: pa.RecordBatch) -> pa.RecordBatch:
-        start, end, words = _packed(batch.column(1))
+        start, end, words = _stored(batch.column(1))
         lines = _Sequence(words)
         left_out, line = _runs(start, end - start)
         key = np.concatenate([lines.whole(start, end), lines.without(start[line], end[line], left_out)])
@@ -138,14 +157,19 @@ def repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(word, pa.int32()), owner],
                                           ["key", "word", "hash"])
 
+    def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
+        pairs = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)
+        return pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array([within_one_word(*x) for x in pairs],
+                                                                           pa.bool_()))], ["hash"])
+
     with scratch(documents.sparkSession, "lines") as keep:
-        found = map_batches(documents, find_words, "doc long, line int, hash long, words binary")
-        distinct = keep(found.groupBy("hash").agg(F.min(F.struct("doc", "line", "words")).alias("first"),
+        found = map_batches(documents, find_texts, "doc long, line int, hash long, check long, text string")
+        distinct = keep(found.groupBy("hash").agg(F.min(F.struct("doc", "line", "check", "text")).alias("first"),
                                                   F.count("hash").alias("n"))
                         .select("hash", "n", "first.*"), "distinct")
 
         # Only lines that share a half with another can be within an edit of it.
-        long = distinct.select("hash", "words").where(F.length("words") > 0)
+        long = distinct.select("hash", "text").where("text is not null")
         halves = map_batches(long, halve, "hash long, half long")
         shared = halves.groupBy("half").agg(F.count("half").alias("n")).where("n > 1").select("half")
         close = halves.join(shared, "half").select("hash").distinct()
@@ -160,16 +184,23 @@ def repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
             F.array(F.struct(F.lit(1).alias("kind"), "key"),
                     F.struct(F.lit(2).alias("kind"), F.xxhash64("key", "word").alias("key"))))
         met = keep(met.select("hash", "first", F.inline(kinds)), "met")
-        least = met.groupBy("key").agg(*[F.min(F.when(F.col("kind") == k, F.col("first"))).alias(f"_{k}")
-                                         for k in range(3)])
+        known = F.struct("first", "hash")
+        least = met.groupBy("key").agg(*[F.min(F.when(F.col("kind") == k, known)).alias(f"_{k}") for k in range(3)])
         match = F.when(F.col("kind") == 0, F.col("_1")).when(F.col("kind") == 1, F.col("_0")).otherwise(F.col("_2"))
-        near = met.join(least, "key").where(match < F.col("first")).groupBy("hash").agg(F.min(match).alias("earlier"))
-
-        earliest = distinct.select("hash", "n", place.alias("first")).join(near, "hash", "left")
-        earliest = earliest.where("n > 1 or earlier is not null").select(
-            "hash", F.least("first", "earlier").alias("earliest"))
-        places = map_batches(documents, find, "doc long, line int, hash long")
-        repeated = places.join(earliest, "hash").where(F.col("earliest") < place)
+        pairs = met.join(least, "key").select("hash", "first", match.alias("match")).where("match.first < first")
+        pairs = pairs.select("hash", F.col("match.hash").alias("earlier")).distinct()
+
+        # Equal keys only suggest a match; the texts decide.
+        pairs = pairs.join(long, "hash").join(long.select(F.col("hash").alias("earlier"), F.col("text").alias("_text")),
+                                              "earlier")
+        near = map_batches(pairs.select("hash", "text", "_text"), compare, "hash long").distinct()
+
+        again = distinct.select("hash", "n", "check", place.alias("first")).join(near.withColumn("near", F.lit(True)),
+                                                                                 "hash", "left")
+        again = again.where("n > 1 or near").select("hash", "first", "near", F.col("check").alias("_check"))
+        places = map_batches(documents, find, "doc long, line int, hash long, check long")
+        repeated = places.join(again, "hash").where((F.col("check") == F.col("_check"))
+                                                     & (F.col("near") | (F.col("first") < place)))
         return store(repeated.select("doc", "line").distinct(), "repeated-lines")
 
 

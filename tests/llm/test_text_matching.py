@@ -104,6 +104,16 @@ def test_short_lines_repeat_their_copies_only(spark):
     assert [r.text for r in kept] == [texts[0], "\nAll rights observed.", ""]
 
 
+def test_lines_that_differ_in_two_words_stay(spark):
+    # Made-up words that a polynomial hash of 64 bits can't tell apart: swapping their two letters keeps the sum.
+    one = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    other = one.translate(str.maketrans("ab", "ba"))
+    line = "job {} of the nightly run ended at {} without errors"
+    texts = [line.format(one, "noon"), line.format(other, "night"), line.format(other, "nine")]
+    assert [(r.doc, r.line) for r in lines.repeated_lines(_documents(spark, texts[:2])).collect()] == []
+    assert [(r.doc, r.line) for r in lines.repeated_lines(_documents(spark, texts[1:])).collect()] == [(1, 0)]
+
+
 def test_close_segments_share_a_codeword():
     rng = np.random.default_rng(1)
     words = rng.integers(0, 1 << 23, 3000)
