@@ -173,7 +173,7 @@ def repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
         halves = map_batches(long, halve, "hash long, half long")
         shared = halves.groupBy("half").agg(F.count("half").alias("n")).where("n > 1").select("half")
         close = halves.join(shared, "half").select("hash").distinct()
-        close = long.join(close, "hash")
+        close = keep(long.join(close, "hash"), "close")
         varied = keep(map_batches(close, vary, "key long, word int, hash long"), "varied")
 
         # Most variants are a single line's own; the others meet by kind: a whole line (0) meets longer
@@ -191,9 +191,9 @@ def repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
         pairs = pairs.select("hash", F.col("match.hash").alias("earlier")).distinct()
 
         # Equal keys only suggest a match; the texts decide.
-        pairs = pairs.join(long, "hash").join(long.select(F.col("hash").alias("earlier"), F.col("text").alias("_text")),
-                                              "earlier")
-        near = map_batches(pairs.select("hash", "text", "_text"), compare, "hash long").distinct()
+        earlier = close.select(F.col("hash").alias("earlier"), F.col("text").alias("_text"))
+        pairs = keep(pairs, "pairs").join(close, "hash").join(earlier, "earlier")
+        near = keep(map_batches(pairs.select("hash", "text", "_text"), compare, "hash long").distinct(), "near")
 
         again = distinct.select("hash", "n", "check", place.alias("first")).join(near.withColumn("near", F.lit(True)),
                                                                                  "hash", "left")
