@@ -123,12 +123,11 @@ def _coders(content: bytes) -> tuple[Tokenizer, sentencepiece.SentencePieceProce
     return build_tokenizer(read_model(content)), sentencepiece.SentencePieceProcessor(model_proto=content)
 
 
-def encode_pieces(documents: DataFrame, model: bytes, threads: int = 2, verified: int = 50) -> DataFrame:
+def encode_pieces(documents: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
     """Every row of ``documents`` with its text's piece ids, and whether they decode to the text.
 
     Adds ``piece_ids``, ``n_pieces``, ``decodes`` (decoding gives the text back)
-    and ``parity``: whether the sentencepiece library encodes the text alike,
-    tried for one in ``verified`` rows of each block and null for the others. A
+    and ``parity``: whether the sentencepiece library encodes the text alike. A
     null text counts as empty and has no pieces. Columns named like an added
     one are replaced. Whole texts are encoded, whatever their length.
     """
@@ -144,12 +143,11 @@ def encode_pieces(documents: DataFrame, model: bytes, threads: int = 2, verified
         texts = batch.column(at).fill_null("").to_pylist()
         ids = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         decoded = reference.decode(ids, num_threads=1)
-        tried = dict(zip(range(0, len(texts), verified), reference.encode(texts[::verified], num_threads=1),
-                         strict=True))
+        expected = reference.encode(texts, num_threads=1)
         return pa.RecordBatch.from_arrays(
             [*batch.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int64()),
              pa.array([a == b for a, b in zip(texts, decoded, strict=True)]),
-             pa.array([ids[i] == tried[i] if i in tried else None for i in range(len(ids))], pa.bool_())],
+             pa.array([a == b for a, b in zip(ids, expected, strict=True)], pa.bool_())],
             [*names, *added])
 
     schema = "".join(f"`{c}` {kind}, " for c, kind in kept.dtypes)

@@ -102,6 +102,6 @@ def test_pieces_match_the_reference_library_and_decode(spark):
     texts = ["", "  a  b", "aaaa!!!!====    x", "\n\n\t x ", "<s>hi</s> <0x41>", "日本語\U0001f600é", "a b", "=" * 41, " ",
              "word " * 3000, None]
     rows = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n_pieces int")
-    got = pieces.decode_pieces(pieces.encode_pieces(rows, content, verified=1), content).orderBy("doc_id").collect()
+    got = pieces.decode_pieces(pieces.encode_pieces(rows, content), content).orderBy("doc_id").collect()
     assert [r.piece_ids for r in got] == [reference.encode(t or "") for t in texts]
     assert [r.decoded for r in got] == [t or "" for t in texts] and all(r.parity and r.decodes for r in got)
