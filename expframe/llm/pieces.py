@@ -142,7 +142,7 @@ def encode_pieces(documents: DataFrame, model: bytes, threads: int = 2) -> DataF
         tokenizer, reference = _coders(content.value)
         texts = batch.column(at).fill_null("").to_pylist()
         ids = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        decoded = reference.decode(ids, num_threads=1)
+        decoded = tokenizer.decode_batch(ids, skip_special_tokens=False)
         expected = reference.encode(texts, num_threads=1)
         return pa.RecordBatch.from_arrays(
             [*batch.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int64()),

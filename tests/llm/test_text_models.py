@@ -4,8 +4,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import decoders
 
 from expframe.llm import html, language, pieces, quality, toxicity, urls
 
@@ -105,3 +107,15 @@ def test_pieces_match_the_reference_library_and_decode(spark):
     got = pieces.decode_pieces(pieces.encode_pieces(rows, content), content).orderBy("doc_id").collect()
     assert [r.piece_ids for r in got] == [reference.encode(t or "") for t in texts]
     assert [r.decoded for r in got] == [t or "" for t in texts] and all(r.parity and r.decodes for r in got)
+
+
+def test_decodes_tells_of_the_decoder_in_use(spark, monkeypatch):
+    content = pieces.piece_model()
+    _, reference = pieces._coders(content)
+    broken = pieces.build_tokenizer(pieces.read_model(content))
+    broken.decoder = decoders.Fuse()  # leaves the marks for spaces in the text
+    monkeypatch.setattr(pieces, "_coders", lambda _: (broken, reference))
+    batch = pa.RecordBatch.from_pydict({"text": ["a b"]})
+    monkeypatch.setattr(pieces, "map_batches", lambda rows, work, schema: work(batch))
+    found = pieces.encode_pieces(spark.createDataFrame([("a b",)], "text string"), content).to_pydict()
+    assert found["parity"] == [True] and found["decodes"] == [False]
