@@ -49,15 +49,19 @@ def _trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashed.astype(np.int64), before[np.minimum(offsets, len(used))]
 
 
-def fit_languages(texts: DataFrame, most_languages: int = 50) -> LanguageModel:
+def _language_of(tag: Column) -> Column:
+    """The language of a tag in lower case, without its region or script: ``en`` for ``en-GB``."""
+    return F.lower(F.trim(F.regexp_extract(F.coalesce(tag, F.lit("")), "^[^-_,;]+", 0)))
+
+
+def fit_languages(texts: DataFrame) -> LanguageModel:
     """Learn trigram frequencies from all of ``texts`` (text, lang).
 
-    The ``most_languages`` most frequent values of ``lang`` are told apart; rows
-    without text or language teach nothing.
+    Every language in ``lang`` is learned; region tags such as ``en-GB`` count as
+    their language. Rows without text or language teach nothing.
     """
-    texts = texts.select("text", "lang").where("text is not null and lang != ''")
-    common = texts.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
-    languages = sorted(r.lang for r in common.collect())
+    texts = texts.select("text", _language_of(F.col("lang")).alias("lang")).where("text is not null and lang != ''")
+    languages = sorted(r.lang for r in texts.select("lang").distinct().collect())
     places = {language: i for i, language in enumerate(languages)}
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch | None:
@@ -68,8 +72,8 @@ def fit_languages(texts: DataFrame, most_languages: int = 50) -> LanguageModel:
         return pa.RecordBatch.from_pydict({"cell": cell, "n": count})
 
     counts = np.full(len(languages) * BUCKETS, 0.5)
-    for cell, n in map_batches(texts, work, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
-        counts[cell] += n
+    found = map_batches(texts, work, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["cell"].to_numpy()] += found["n"].to_numpy()
     counts = counts.reshape(-1, BUCKETS)
     return LanguageModel(languages, np.log(counts / counts.sum(1, keepdims=True)).T.astype(np.float32).copy())
 
@@ -118,8 +122,9 @@ def identify_languages(rows: DataFrame, model: LanguageModel, host: Column, decl
     if not n:
         return rows.select("*", F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"),
                            F.lit(False).alias("identified"))
+    languages = F.array(*[F.lit(x) for x in model.languages])
     named = rows.select("*", F.coalesce(host, F.lit("")).alias("_host"),
-                        F.lower(F.regexp_extract(F.coalesce(declared, F.lit("")), "^[A-Za-z]+", 0)).alias("_declared"))
+                        F.array_position(languages, _language_of(declared)).alias("_declared"))  # from 1; 0 if unknown
     sums = [F.sum(F.col("_text")[i]).alias(f"_{i}") for i in range(n)]
     hosts = store(text_likelihoods(named.select("_host", text_col), model, text_col).where("_text is not null")
                   .groupBy("_host").agg(*sums), "hosts")
@@ -128,26 +133,26 @@ def identify_languages(rows: DataFrame, model: LanguageModel, host: Column, decl
     corpus = np.array([(x or 0.0) + 1.0 for x in whole])
     corpus /= corpus.sum()
 
-    def leaning(counts: list[Column], towards: list[Column]) -> list[Column]:
-        total = sum(counts[1:], counts[0]) + weight
-        return [(c + weight * t) / total for c, t in zip(counts, towards, strict=True)]
+    def leaning(counts: Column, towards: Column) -> Column:
+        return F.zip_with(counts, towards, lambda c, t: c + weight * t)
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
 
+    counts = F.array(*[f"_{i}" for i in range(n)])
     suffixes = hosts.groupBy("_suffix").agg(*[F.sum(f"_{i}").alias(f"_{i}") for i in range(n)])
-    suffixes = suffixes.select("_suffix", F.array(*leaning([F.col(f"_{i}") for i in range(n)],
-                                                           [F.lit(float(x)) for x in corpus])).alias("_above"))
-    priors = hosts.join(suffixes, "_suffix").select("_host", F.array(*[f"_{i}" for i in range(n)]).alias("_counts"),
-                                                    "_above")
+    above = leaning(counts, F.array(*[F.lit(float(x)) for x in corpus]))
+    suffixes = suffixes.select("_suffix", F.transform(above, lambda x: x / (total(counts) + weight)).alias("_above"))
+    priors = hosts.join(suffixes, "_suffix").select("_host", counts.alias("_counts"), "_above")
     scored = text_likelihoods(named, model, text_col).join(priors, "_host", "left")
-    own = [F.col("_text")[i] for i in range(n)]
-    others = [F.greatest(F.col("_counts")[i] - own[i], F.lit(0.0)) for i in range(n)]
-    prior = leaning(others, [F.col("_above")[i] for i in range(n)])
-    known = F.col("_declared").isin(*[x.lower() for x in model.languages])
-    said = [F.when(~known, 1.0).when(F.col("_declared") == x.lower(), trust)
-            .otherwise((1 - trust) / max(1, n - 1)) for x in model.languages]
-    joint = [a * b * c for a, b, c in zip(own, prior, said, strict=True)]
-    best = F.array_max(F.array(*[F.struct(p.alias("p"), F.lit(x).alias("x"))
-                                 for p, x in zip(joint, model.languages, strict=True)]))
-    out = scored.withColumn("_best", best).withColumn("_sum", sum(joint[1:], joint[0]))
+    others = F.zip_with("_counts", "_text", lambda c, own: F.greatest(c - own, F.lit(0.0)))
+    said = F.col("_declared")
+    joint = F.transform(  # up to a factor that all languages share
+        F.zip_with("_text", leaning(others, F.col("_above")), lambda own, prior: own * prior),
+        lambda p, i: p * F.when(said == 0, 1.0).when(said == i + 1, trust).otherwise((1 - trust) / max(1, n - 1)))
+    out = scored.withColumn("_joint", joint)
+    best = F.array_max(F.zip_with("_joint", languages, lambda p, x: F.struct(p.alias("p"), x.alias("x"))))
+    out = out.withColumn("_best", best).withColumn("_sum", total(F.col("_joint")))
     confidence = F.coalesce(F.col("_best.p") / F.col("_sum"), F.lit(0.0))
     return out.select(*[F.col(f"`{c}`") for c in rows.columns],
                       F.when(F.col("_text").isNotNull(), F.col("_best.x")).alias("language"),

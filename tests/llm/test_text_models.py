@@ -97,6 +97,18 @@ def test_languages_of_texts_without_help(spark, folder):
     assert [got[i].language for i in (1, 2, 3)] == [None] * 3 and not got[3].identified and got[4].language == "en"
 
 
+def test_every_language_is_learned(spark):
+    # Made-up languages, each with letters of its own.
+    names = [a + b for a in "abcdefgh" for b in "abcdefgh"]
+    texts = {x: f"{x}{x[::-1]}q{x} " * 20 for x in names}
+    rows = [(texts[x], x) for x in names] + [(texts[x], f"{x.upper()}-GB") for x in names]
+    rows = spark.createDataFrame(rows, "text string, lang string")
+    model = language.fit_languages(rows)
+    assert model.languages == names
+    got = language.identify_languages(rows, model, F.lit("h"), F.col("lang")).collect()
+    assert len(got) == 2 * len(names) and all(r.identified and texts[r.language] == r.text for r in got)
+
+
 def test_pieces_match_the_reference_library_and_decode(spark):
     import sentencepiece
     content = pieces.piece_model()
