@@ -3,8 +3,8 @@
 Markup is stripped into lines, one for each block of the page. Lines in menus,
 adverts, forms and the like weigh nothing, nor do lines outside the article
 where the page marks one. Over the others, text lengths are summed in a sliding
-window of lines: the main text starts where the sum surges and ends where it
-dives to zero.
+window of lines: the main text starts where the sum surges. From there on, all
+lines that weigh something belong to it.
 """
 
 from __future__ import annotations
@@ -123,8 +123,8 @@ def main_text(page: str | None, window: int = 3, surge: int = 80) -> str:
 
     Windows of ``window`` lines are summed. The text starts at the first line of
     a window that reaches ``surge`` characters (or a fifth of the page's highest
-    sum, if that is less) and lasts until a window sums to zero. Where the page
-    marks an article, its edges are the surge and dive points.
+    sum, if that is less). Later lines stay however short they are, unless they
+    are side matter. Where the page marks an article, its tags alone decide.
     """
     lines = page_lines(page or "")
     marked = any(article and not side for _, side, article in lines)
@@ -133,7 +133,7 @@ def main_text(page: str | None, window: int = 3, surge: int = 80) -> str:
     least = 1 if marked else min(surge, max(sums, default=0) / 5)
     kept, inside = [], False
     for (line, _, _), weight, total in zip(lines, weights, sums, strict=True):
-        inside = total > 0 and (inside or total >= least)
+        inside = inside or total >= least > 0
         if inside and weight:
             kept.append(line)
     return "\n\n".join(kept)

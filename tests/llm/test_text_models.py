@@ -42,6 +42,8 @@ def test_main_text_of_made_up_pages():
     long = "word " * 40
     plain = f"<div><a>Home</a></div><div><a>News</a></div><div> </div><p>{long}<p>Short.<p>{long}<ul class=menu><li>x</ul>"
     assert html.main_text(plain).endswith(f"{long.strip()}\n\nShort.\n\n{long.strip()}")
+    closing = f"<p>{long}{long}<ul class=menu><li>x<li>y<li>z</ul><p>Short closing words."
+    assert html.main_text(closing) == f"{long}{long}".strip() + "\n\nShort closing words."
     assert html.main_text(None) == html.main_text("") == html.main_text("<nav>a</nav>") == ""
     assert html.main_text("text only") == "text only"
 
