@@ -7,7 +7,7 @@ example, ``2`` counts as an integer but ``2.0`` and ``true`` do not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _END = "\u241e end of value"
@@ -19,8 +19,10 @@ def parse(col: str | Column) -> Column:
 
     Text after the value makes it invalid. The parser alone would stop at the
     value's end, so the value is read as the first of exactly two list elements.
-    An object that repeats a key has no one meaning and is invalid too.
+    Of a name that an object repeats, the last value counts; Spark refuses such
+    objects unless the session allows them, which this function sees to.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     c = F.col(col) if isinstance(col, str) else col
     pair = F.try_parse_json(F.concat(F.lit("["), c, F.lit(f',"{_END}"]')))
     whole = ((F.try_variant_get(pair, "$[1]", "string") == _END)

@@ -295,7 +295,7 @@ where e.max_samples is null or e.max_samples = 0 or r.rk <= e.max_samples
 
 def sample_profile(log: DataFrame) -> DataFrame:
     """Per sample, in one pass: the first three sampling payloads, the first match and
-    metrics payloads, and the first string grader choice.
+    metrics payloads, the first string grader choice, and all events of other types.
 
     One window per (run_id, sample_id) keeps running counts of each event
     type in line order, so a row knows whether it is the k-th sampling call
@@ -309,15 +309,18 @@ def sample_profile(log: DataFrame) -> DataFrame:
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     is_s, is_m, is_x = (F.col("type") == "sampling"), (F.col("type") == "match"), (F.col("type") == "metrics")
     has_choice = is_x & choice.isNotNull()
-    x = ev.select("run_id", "sample_id", "type", "_v", choice.alias("_choice"),
+    x = ev.select("run_id", "sample_id", "line_no", "type", "_v", choice.alias("_choice"),
                   F.count(F.when(is_s, 1)).over(w).alias("_ns"), F.count(F.when(is_m, 1)).over(w).alias("_nm"),
                   F.count(F.when(is_x, 1)).over(w).alias("_nx"),
                   F.count(F.when(has_choice, 1)).over(w).alias("_nc"))
-    keep = ((is_s & (F.col("_ns") <= 3)) | (is_m & (F.col("_nm") == 1)) | (is_x & (F.col("_nx") == 1))
+    other = ~(is_s | is_m | is_x) & F.col("type").isNotNull()
+    keep = (other | (is_s & (F.col("_ns") <= 3)) | (is_m & (F.col("_nm") == 1)) | (is_x & (F.col("_nx") == 1))
             | (has_choice & (F.col("_nc") == 1)))
     pick = lambda cond, col: F.max_by(F.when(cond, col), F.when(cond, F.lit(1)))
     return x.where(keep).groupBy("run_id", "sample_id").agg(
         *[pick(is_s & (F.col("_ns") == k), F.col("_v")).alias(f"_s{k}") for k in (1, 2, 3)],
         pick(is_m & (F.col("_nm") == 1), F.col("_v")).alias("_m1"),
         pick(is_x & (F.col("_nx") == 1), F.col("_v")).alias("_x1"),
-        pick(has_choice & (F.col("_nc") == 1), F.col("_choice")).alias("_c1"))
+        pick(has_choice & (F.col("_nc") == 1), F.col("_choice")).alias("_c1"),
+        F.sort_array(F.collect_list(F.when(other, F.struct("line_no", "type", J.json_text(F.col("_v")).alias("data")))))
+        .alias("_others"))

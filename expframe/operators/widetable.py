@@ -61,9 +61,9 @@ def evals_table(log: DataFrame, runs: DataFrame, rates: DataFrame) -> DataFrame:
     """One wide row per sample with a stable schema.
 
     Columns: the three model-call levels; the first match and metrics events
-    flattened under ``match_`` and ``metrics_``; the conversation with its
-    answer plus Markdown and HTML transcripts; the first call's price; and
-    the run settings. Per-sample values come from one pass over the parsed
+    flattened under ``match_`` and ``metrics_``; the events of all other types
+    in ``other_events``; the conversation with its answer; Markdown and HTML
+    transcripts of all three levels; the first call's price; and the run settings. Per-sample values come from one pass over the parsed
     events (``sample_profile``); transcripts and prices are columns of that
     row. Only the per-run settings and the per-model rates are joined on
     other keys (AQE broadcasts them when small and splits a run that is much
@@ -76,6 +76,7 @@ def evals_table(log: DataFrame, runs: DataFrame, rates: DataFrame) -> DataFrame:
     m = F.col("_m1")
     x = F.col("_x1")
     convo = chat.extended_conversation(F.col("_s1"), m, F.col("_c1"))
+    graders, unjudged = {"_s2": "_grader_talk", "_s3": "_meta_talk"}, F.lit(None)
     per_sample = prof.select(
         *key, *level_cols,
         J.boolean_at(m, "$.correct").alias("match_correct"),
@@ -86,9 +87,14 @@ def evals_table(log: DataFrame, runs: DataFrame, rates: DataFrame) -> DataFrame:
         J.number_at(x, "$.score").alias("metrics_score"),
         J.number_at(x, "$.sacrebleu_sentence_score").alias("metrics_sacrebleu_sentence_score"),
         J.string_list_at(x, "$.expected").alias("metrics_expected"),
+        F.transform("_others", lambda e: F.struct(e["type"].alias("type"), e["data"].alias("data"))).alias("other_events"),
+        *[F.when(F.col(call).isNotNull(), chat.extended_conversation(F.col(call), unjudged, unjudged)).alias(name)
+          for call, name in graders.items()],
         convo.alias("extended"))
-    per_sample = per_sample.select("*", chat.markdown_of(F.col("extended")).alias("markdown"),
-                                   chat.html_of(F.col("extended")).alias("html"))
+    talks = {"extended": ""} | {name: prefix for name, prefix in zip(graders.values(), evallog.LEVEL_PREFIXES[1:])}
+    per_sample = per_sample.select("*", *[c for name, prefix in talks.items() for c in (
+        chat.markdown_of(F.col(name)).alias(f"{prefix}markdown"), chat.html_of(F.col(name)).alias(f"{prefix}html"))])
+    per_sample = per_sample.drop(*graders.values())
     settings = evallog.annotate_runs(runs, log)
     models = runs.select("run_id", "model_name")
     rated = models.join(costs.match_rates(models, rates), "model_name", "left").select(
@@ -104,7 +110,7 @@ def evals_table(log: DataFrame, runs: DataFrame, rates: DataFrame) -> DataFrame:
     return out.select(*order)
 
 
-def stringify_nested(wide: DataFrame, keep: tuple[str, ...] = ("html",)) -> DataFrame:
+def stringify_nested(wide: DataFrame, keep: tuple[str, ...] = ("html", "modelgraded_html", "meta_modelgraded_html")) -> DataFrame:
     """JSON text for every nested column (arrays, structs, maps) except ``keep``."""
     cols = []
     for f in wide.schema.fields:

@@ -50,6 +50,7 @@ JOBS: dict[str, Job] = {
     "override_system_prompt": Job(E.override_system_prompt, chat.OVERRIDE_SYSTEM_PROMPT_SQL),
     "rewrite_jsonl": Job(E.rewrite_jsonl),
     "evals_table": Job(E.evals_table),
+    "sample_records": Job(E.sample_records),
     "stringify_nested": Job(E.stringify_nested),
     "split_by_type": Job(E.split_by_type),
 }

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from expframe.operators import chat, costs, evallog, health, reports, scoring, widetable
+from expframe.operators import chat, costs, evallog, health, records, reports, scoring, widetable
 from expframe.session import fresh_dir, work_dir
 from expframe.sources.jsonl import write_records_by_run
 from expframe.sources.tables import Tables
@@ -163,6 +163,13 @@ def evals_table(spark: SparkSession, base: str) -> DataFrame:
     return widetable.evals_table(t.eval_log, t.eval_runs, t.price_rates)
 
 
+def sample_records(spark: SparkSession, base: str) -> DataFrame:
+    """Every sample's merged events of all types, published as a table and read back."""
+    out = fresh_dir(spark, "sample_records")
+    records.sample_records(Tables(spark, base).eval_log).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def stringify_nested(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return widetable.stringify_nested(widetable.evals_table(t.eval_log, t.eval_runs, t.price_rates))
