@@ -12,11 +12,11 @@ def latency_compare(timings: DataFrame, warmup: int = 50) -> DataFrame:
     """Mean, p50, p95 per model and variant after dropping warm-up rounds, plus speed-up.
 
     ``timings`` has ``model``, ``variant`` ('before'/'after'), ``seq`` (the
-    order of rounds) and ``time_ms``. Round numbers come from a distributed
+    order of rounds) and ``time_ms``, which decides between equal ``seq``, NaN last. Round numbers come from a distributed
     ranking, so a model with most of the rounds is not ordered in one task.
     """
     t = timings.where(F.col("time_ms").isNotNull() & F.col("model").isNotNull())
-    ranked = positions(t, ["model", "variant"], ["seq"], name="round")
+    ranked = positions(t, ["model", "variant"], ["seq", "time_ms"], name="round")
     kept = ranked.where(F.col("round") > warmup)
     g = kept.groupBy("model", "variant").agg(F.count(F.lit(1)).alias("_n"), F.avg("time_ms").alias("_mean"))
     pct = exact_percentiles(kept, ["model", "variant"], "time_ms", {"_p50": 0.5, "_p95": 0.95}).drop("n")
@@ -38,7 +38,7 @@ def latency_compare(timings: DataFrame, warmup: int = 50) -> DataFrame:
 LATENCY_COMPARE_SQL = """
 with t as (select event_type as model, case when event_id % 2 = 0 then 'before' else 'after' end as variant,
              event_id, value as time_ms from events where value is not null and event_type is not null),
-r as (select *, row_number() over (partition by model, variant order by event_id) as rnd from t),
+r as (select *, row_number() over (partition by model, variant order by event_id, time_ms) as rnd from t),
 k as (select * from r where rnd > 50),
 s as (select model, variant, count(*) n, avg(time_ms) m, quantile_cont(time_ms, 0.5) p50,
         quantile_cont(time_ms, 0.95) p95 from k group by all),

@@ -5,8 +5,8 @@ final values hold no NaN. Fronts are peeled in rounds: in each round a
 trial stays in the current front unless another remaining trial of its
 study dominates it. For two objectives the dominance test is an exclusive
 running minimum over a distributed sort of the distinct points (no pairs
-are formed); for more objectives each study's remaining trials are compared
-inside ``applyInPandas``, vectorised with NumPy.
+are formed). For more objectives each part of a study is reduced to its own
+front before parts meet, so no task holds a whole study.
 """
 
 from __future__ import annotations
@@ -47,22 +47,52 @@ def _front_2d(rem: DataFrame) -> DataFrame:
         "study_id", "trial_id")
 
 
-def _front_nd(rem: DataFrame) -> DataFrame:
-    def nondominated(pdf: pd.DataFrame) -> pd.DataFrame:
-        f = np.array(pdf["_f"].tolist(), dtype=float)
-        keep = np.ones(len(pdf), dtype=bool)
-        for i in range(len(pdf)):
-            le = np.all(f <= f[i], axis=1)
-            lt = np.any(f < f[i], axis=1)
-            keep[i] = not np.any(le & lt)
-        return pdf.loc[keep, ["study_id", "trial_id"]]
+def _dominated(f: np.ndarray) -> np.ndarray:
+    """Which rows another row dominates: no worse in any column and better in one.
+
+    A row that dominates comes first in lexicographic order, so in this order a row
+    has to meet only the undominated ones before it.
+    """
+    out, front, n = np.zeros(len(f), bool), np.empty_like(f), 0
+    for i in np.lexsort(f.T[::-1]):
+        out[i] = np.any(np.all(front[:n] <= f[i], 1) & np.any(front[:n] < f[i], 1))
+        if not out[i]:
+            front[n] = f[i]
+            n += 1
+    return out
+
+
+def _front_nd(rem: DataFrame, part_trials: int) -> DataFrame:
+    """Trials of ``rem`` (any number of objectives) that no other remaining trial dominates.
+
+    A study is dealt into parts of about ``part_trials``. Each part is reduced to its own front, and only
+    these survivors meet, one pair of parts in a task. That loses no dominated trial: whatever
+    dominates it is on its part's front or is itself dominated by a trial there.
+    """
     ship_package(rem.sparkSession)
-    return rem.select("study_id", "trial_id", "_f").groupBy("study_id").applyInPandas(
-        nondominated, "study_id long, trial_id long")
+    sizes = rem.groupBy("study_id").agg(F.ceil(F.count("trial_id") / part_trials).cast("int").alias("_parts"))
+    dealt = rem.join(sizes, "study_id").select(
+        "study_id", "trial_id", "_f", "_parts", F.pmod(F.xxhash64("trial_id"), "_parts").cast("int").alias("_part"))
 
+    def local_front(trials: pd.DataFrame) -> pd.DataFrame:
+        return trials[~_dominated(np.array(trials["_f"].tolist(), float))]
 
-def pareto_rank(outcomes: DataFrame, studies: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Front number (1 = non-dominated) and crowding distance per candidate trial."""
+    def beaten(trials: pd.DataFrame) -> pd.DataFrame:
+        return trials.loc[_dominated(np.array(trials["_f"].tolist(), float)), ["study_id", "trial_id"]]
+
+    survivors = dealt.groupBy("study_id", "_part").applyInPandas(local_front, dealt.schema).checkpoint()
+    met = (survivors.where("_parts > 1").withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+           .where("_other != _part").groupBy("study_id", F.least("_part", "_other"), F.greatest("_part", "_other"))
+           .applyInPandas(beaten, "study_id long, trial_id long"))
+    return survivors.select("study_id", "trial_id").join(met, ["study_id", "trial_id"], "left_anti")
+
+
+def pareto_rank(outcomes: DataFrame, studies: DataFrame, max_rounds: int | None = None,
+                part_trials: int = 4096) -> DataFrame:
+    """Front number (1 = non-dominated) and crowding distance per candidate trial.
+
+    ``part_trials`` is how many trials of a study with more than two objectives one task compares.
+    """
     spark = outcomes.sparkSession
     work_dir(spark)
     cand = _oriented(outcomes, studies).checkpoint()
@@ -73,7 +103,7 @@ def pareto_rank(outcomes: DataFrame, studies: DataFrame, max_rounds: int | None
         k += 1
         two = remaining.where(F.col("_d") == 2)
         more = remaining.where(F.col("_d") > 2)
-        front = _front_2d(two).unionByName(_front_nd(more)).withColumn("front", F.lit(k)).checkpoint()
+        front = _front_2d(two).unionByName(_front_nd(more, part_trials)).withColumn("front", F.lit(k)).checkpoint()
         if front.isEmpty():
             break
         fronts.append(front)

@@ -17,10 +17,21 @@ from expframe.functions import json as J
 from expframe.functions.ordering import positions, running_aggregates, running_totals
 
 
-def round_half_away(x: Column, digits: int) -> Column:
-    """Round the binary value ``x * 10^digits`` half away from zero, then scale back."""
+def round_binary(x: Column, digits: int) -> Column:
+    """The number with ``digits`` decimals that is nearest to the exact value of a double; a tie goes to the even digit.
+
+    ``x * 10^digits`` may look like a tie only because the product is rounded, so its error is
+    computed too, from the two halves of ``x``. From 2^36 on neighbouring doubles lie further apart than
+    five decimals, and numbers stay as they are.
+    """
     scale = float(10 ** digits)
-    return F.when(F.isnan(x), x).otherwise(F.round(x * scale) / scale)
+    scaled = x * scale
+    high = x * 134217729.0 - (x * 134217729.0 - x)
+    error = (high * scale - scaled) + (x - high) * scale
+    below = F.floor(scaled).cast("double")
+    near = (F.when((scaled - below == 0.5) & (error != 0), F.when(error > 0, below + 1).otherwise(below))
+            .otherwise(F.rint(scaled)))
+    return F.when(F.abs(x) < float(1 << 36), near / scale).otherwise(x)
 
 
 def minimizes(goal: Column) -> Column:
@@ -147,7 +158,7 @@ def trial_summary(outcomes: DataFrame, history: DataFrame, trials: DataFrame, st
     best_arr = F.when(single, best_single).otherwise(F.col("final_values"))
     return c.select("study_id", "trial_id", "number", "state",
                     F.when(single, F.col("n_values")).cast("bigint").alias("num_metrics"),
-                    F.transform(best_arr, lambda x: round_half_away(x, 5)).alias("best"))
+                    F.transform(best_arr, lambda x: round_binary(x, 5)).alias("best"))
 
 
 def recent_trials(summary: DataFrame, n: int = 10) -> DataFrame:

@@ -1,13 +1,15 @@
 """Hand-built rows with odd cases, checked against values written out by hand."""
 
 import json
+import random
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from expframe.functions import json as J
 from expframe.functions import ordering
-from expframe.operators import calls, catalog, chat, datasets, evallog, leaderboard, trials
+from expframe.operators import calls, catalog, chat, datasets, evallog, latency, leaderboard, trials
 from expframe.sources import evallog as evallog_source
 from expframe.sources.tables import SCHEMAS
 
@@ -194,7 +196,7 @@ def test_pareto_fronts_and_crowding_three_objectives(spark):
 
 def test_json_text_is_read_strictly(spark):
     texts = {'{"a":1}': True, '{"a":1} xx': False, '{"a":1}{"b":2}': False, '{"a":1},{"b":2}': False, "": False,
-             '{"a":1,"a":2}': False, ' {"a": null} ': True}
+             '{"a":1,"a":2}': True, ' {"a": null} ': True}
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert {r.t: r.ok for r in df.select("t", J.is_object(J.parse("t")).alias("ok")).collect()} == texts
 
@@ -224,3 +226,46 @@ def test_reingestion_replaces_a_run_without_valid_lines(spark, tmp_path):
     for lines, n_clean in ((good, 1), (bad, 0), (good, 1)):
         assert evallog_source.ingest_eval_log(lines, clean, quarantine).count() == n_clean
         assert evallog_source.read_quarantine(spark, quarantine).count() == 1 - n_clean
+
+
+@pytest.mark.parametrize("part_trials", [3, 4096])
+def test_pareto_fronts_do_not_depend_on_the_parts(spark, part_trials):
+    from expframe.operators.pareto import pareto_rank
+    rng = random.Random(2)
+    points = [[float(rng.randint(0, 4)) for _ in range(3)] for _ in range(40)] + [[0.0, 9.0, float("inf")]] * 2
+    left, want = dict(enumerate(points)), {}
+    while left:
+        front = [i for i, p in left.items() if not any(
+            q != p and all(a <= b for a, b in zip(q, p, strict=True)) for q in left.values())]
+        want |= dict.fromkeys(front, max(want.values(), default=0) + 1)
+        left = {i: p for i, p in left.items() if i not in want}
+    studies = spark.createDataFrame([(1, [("a", "minimize")] * 3)],
+                                    "study_id long, objectives array<struct<name:string,goal:string>>")
+    outcomes = spark.createDataFrame([(1, i, "COMPLETE", p) for i, p in enumerate(points)],
+                                     "study_id long, trial_id long, state string, final_values array<double>")
+    got = pareto_rank(outcomes, studies, part_trials=part_trials).collect()
+    assert {r.trial_id: r.front for r in got} == want
+
+
+def test_rounding_of_the_exact_value(spark):
+    rng = random.Random(1)
+    values = [0.015625, 2.133135, 0.046875, -0.015625, 1e300, float("nan"), float("inf"), 0.0, 68719476735.12345]
+    values += [round(rng.uniform(-9, 9), 6) for _ in range(3000)] + [rng.randint(-10 ** 6, 10 ** 6) / 64 for _ in range(500)]
+    values += [rng.uniform(-1, 1) * 10 ** rng.randint(-8, 12) for _ in range(2000)]
+    got = spark.createDataFrame([(v,) for v in values], "v double").select("v", trials.round_binary(F.col("v"), 5).alias("r"))
+    wrong = [r for r in got.collect() if r.r != round(r.v, 5) and r.v == r.v]
+    assert not wrong
+
+
+def test_headers_keep_objects_with_repeated_names(spark):
+    repeated = '{"a": 1, "a": 2}'
+    log = _log(spark, [dict(line_no=1, spec=repeated), dict(line_no=2, final_report=repeated)])
+    assert tuple(evallog.run_headers(log).first()) == ("r1", repeated, repeated)
+    assert [r.kind for r in evallog_source.classify_lines(log).collect()] == ["spec", "report"]
+
+
+def test_warm_up_rounds_of_equal_order_go_by_time(spark):
+    rounds = spark.createDataFrame([("m", "before", 1, t) for t in (float("nan"), 3.0, 1.0, 2.0)],
+                                   "model string, variant string, seq long, time_ms double")
+    assert latency.latency_compare(rounds.where("time_ms < 9"), warmup=2).first().mean_before == 3.0
+    assert latency.latency_compare(rounds, warmup=2).first().n_before == 2

@@ -108,11 +108,11 @@ def test_multi_objective_candidates_match_the_definition(spark):
 
 
 def test_multi_objective_candidates_on_the_tables(spark, data_dir):
-    t = Tables(spark, os.path.join(data_dir, "odd"))
+    t = Tables(spark, os.path.join(data_dir, "sf0.1"))
     ranked = pareto.pareto_rank(trials.trial_outcomes(t.metric_history, t.trials, t.studies), t.studies)
     counts = {r.study_id: r["count"] for r in ranked.groupBy("study_id").count().collect()}
     out = search.multi_objective_candidates(ranked, t.trials, t.studies).collect()
-    assert {r.study_id for r in out} <= {k for k, n in counts.items() if n > 1}
+    assert out and {r.study_id for r in out} <= {k for k, n in counts.items() if n > 1}
 
 
 OUTCOMES = ("study_id long, trial_id long, number long, state string, final_values array<double>, n_values long, "
