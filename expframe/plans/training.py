@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from expframe.operators import calls, datasets, models
+from expframe.operators import calls, datasets, models, resume
 from expframe.session import fresh_dir
 from expframe.sources.evallog import read_clean_log
 from expframe.sources.tables import Tables
@@ -94,3 +94,8 @@ def model_completions(spark: SparkSession, base: str, model_factory: Callable) -
     out = fresh_dir(spark, "sampling_events")
     models.complete(requests, model_factory).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
+
+
+def resume_completions(spark: SparkSession, base: str, answer: Callable, ledger: str) -> DataFrame:
+    """Complete the requests that have no answer yet; ``ledger`` keeps the answers between starts."""
+    return resume.resume_completions(Tables(spark, base).completion_calls, answer, ledger)
