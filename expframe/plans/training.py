@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from expframe.operators import calls, datasets, models, resume
+from expframe.operators import calls, datasets, models, resume, tuning
 from expframe.session import fresh_dir
 from expframe.sources.evallog import read_clean_log
 from expframe.sources.tables import Tables
@@ -99,3 +99,11 @@ def model_completions(spark: SparkSession, base: str, model_factory: Callable) -
 def resume_completions(spark: SparkSession, base: str, answer: Callable, ledger: str) -> DataFrame:
     """Complete the requests that have no answer yet; ``ledger`` keeps the answers between starts."""
     return resume.resume_completions(Tables(spark, base).completion_calls, answer, ledger)
+
+
+def tune_vector_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """A sweep over the labelled vectors with five drawn settings and a broken one; saves the best model."""
+    emb = Tables(spark, base).embeddings
+    settings = [*tuning.draw_settings(5), {"epochs": 0, "learning_rate": 0.1}]
+    return tuning.tune_classifier(emb.where(F.col("vec_id") % 3 != 0), emb.where(F.col("vec_id") % 3 == 0), settings,
+                                  fresh_dir(spark, "tuned_model"), fresh_dir(spark, "tuning_losses"))
