@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from expframe.llm.common import LOWER, RollingHash, map_batches, mix, read_table, scratch, store, text_bytes, word_spans
@@ -104,16 +104,20 @@ def _halves(lines: _Sequence, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     return np.stack(keys, axis=1)
 
 
+def _doc() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+
+
 def repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
-    """Places of all lines that repeat an earlier one: ``doc``, ``line`` (from 0).
+    """Places of all lines that repeat an earlier one: ``doc``, ``version`` (hash of the text), ``line`` (from 0).
 
     A line repeats its copies, however short it is, and lines within one word's
     edit if both have at least ``least_words`` words. Letter case and spacing
     don't count. Blank lines separate others and are never repeated ones. Earlier means a smaller doc_id, then a smaller
-    line number; null ids come last. Rows with the same id are one document: their
-    lines at the same number stand in the same place, and none is earlier.
+    line number; null ids come last and are all the same. Of lines at the same number in rows with the same
+    id none is earlier, so they stay; such rows are told apart by their texts.
     """
-    documents = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc"), "text")
+    documents = documents.select(_doc().alias("doc"), "text", F.xxhash64("text").alias("version"))
     place = F.struct("doc", "line")
 
     def columns(row: np.ndarray, number: np.ndarray, start: np.ndarray, end: np.ndarray, words: np.ndarray,
@@ -124,8 +128,9 @@ def repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
 
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
         row, number, start, end, *_, words = _lines(batch.column(1))
-        return pa.RecordBatch.from_arrays(columns(row, number, start, end, words, batch.column(0)),
-                                          ["doc", "line", "hash", "check"])
+        return pa.RecordBatch.from_arrays([*columns(row, number, start, end, words, batch.column(0)),
+                                           batch.column(2).take(pa.array(row))],
+                                          ["doc", "line", "hash", "check", "version"])
 
     def find_texts(batch: pa.RecordBatch) -> pa.RecordBatch:
         row, number, start, end, data, starts, ends, words = _lines(batch.column(1))
@@ -198,10 +203,10 @@ def repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
         again = distinct.select("hash", "n", "check", place.alias("first")).join(near.withColumn("near", F.lit(True)),
                                                                                  "hash", "left")
         again = again.where("n > 1 or near").select("hash", "first", "near", F.col("check").alias("_check"))
-        places = map_batches(documents, find, "doc long, line int, hash long, check long")
+        places = map_batches(documents, find, "doc long, line int, hash long, check long, version long")
         repeated = places.join(again, "hash").where((F.col("check") == F.col("_check"))
                                                      & (F.col("near") | (F.col("first") < place)))
-        return store(repeated.select("doc", "line").distinct(), "repeated-lines")
+        return store(repeated.select("doc", "version", "line").distinct(), "repeated-lines")
 
 
 def drop_repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame:
@@ -212,9 +217,10 @@ def drop_repeated_lines(documents: DataFrame, least_words: int = 8) -> DataFrame
     one are replaced.
     """
     documents = documents.drop("n_lines", "n_dropped")
-    doc = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
-    repeated = repeated_lines(documents, least_words).groupBy("doc").agg(F.collect_set("line").alias("_drop"))
-    found = documents.withColumn("_doc", doc).join(repeated, F.col("_doc") == F.col("doc"), "left")
+    repeated = repeated_lines(documents, least_words).groupBy("doc", "version").agg(F.collect_set("line").alias("_drop"))
+    repeated = repeated.toDF("_doc", "_version", "_drop")
+    found = (documents.withColumns({"_doc": _doc(), "_version": F.xxhash64("text")})
+             .join(repeated, ["_doc", "_version"], "left"))
     lines = F.split("text", "\n", -1)
     kept = F.filter(lines, lambda _, i: ~F.array_contains("_drop", i))
     dropped = F.col("_drop").isNotNull()

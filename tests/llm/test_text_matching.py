@@ -178,3 +178,11 @@ def test_benchmark_items_in_texts(spark):
         found = decontaminate.find_benchmark_items(_documents(spark, texts), benchmark, block_bytes=block)
         got = {r.doc_id: {k: round(v, 3) for k, v in r.found.items()} for r in found.collect()}
         assert got == {0: {1: 1.0}, 1: {1: round(34 / 38, 3)}, 2: {}, 3: {}, 4: {}, 5: {}, 6: {2: 1.0, 5: 1.0}}
+
+
+def test_rows_with_null_or_repeated_ids_keep_their_own_lines(spark):
+    texts = ["shared\nonly here one", "own first\nshared\nonly here two", "only here three\nonly here four\nshared",
+             "shared\nonly here five", "x\nonly here six"]
+    documents = spark.createDataFrame(list(zip([None, None, None, 1, 1], texts, strict=True)), "doc_id long, text string")
+    got = {r.text for r in lines.drop_repeated_lines(documents).collect()}
+    assert got == {"only here one", "own first\nonly here two", "only here three\nonly here four", texts[3], texts[4]}
