@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from expframe.functions import json as J
 from expframe.functions.ordering import positions
+from expframe.operators.costs import price_completions
 from expframe.operators.evallog import _DUCK_LOG, PIVOT_LEVELS_SQL, dedupe_lines, object_events, pivot_levels
 
 _FIELDS = "map<string,variant>"
@@ -120,3 +121,19 @@ select r.run_id, r.previous_run_id, r.eval_name, count(b.now) as shared, count(*
   count(*) filter (where not before and now) as repaired, avg(before::int) as accuracy_before, avg(now::int) as accuracy_now
 from r left join b using (run_id) where r.previous_run_id is not null group by all
 """
+
+
+SAMPLE_RESULTS = ("run_id string, sample_id string, model_name string, answer string, correct boolean, "
+                  "usage_total_tokens long, completion_cost double")
+
+
+def sample_results(log: DataFrame, runs: DataFrame, rates: DataFrame) -> DataFrame:
+    """Every evaluated sample with the model's answer, whether it was right, its tokens and its price.
+
+    ``answer`` is the first text of the first model call; ``correct`` is null for samples nobody judged.
+    """
+    key = ["run_id", "sample_id"]
+    answers = pivot_levels(log).select(*key, F.get("sampled", F.lit(0)).alias("answer"))
+    flags = sample_flags(log).withColumnRenamed("flag", "correct")
+    priced = price_completions(log, runs, rates).join(answers, key, "left").join(flags, key, "left")
+    return priced.select(*[column.split(" ")[0] for column in SAMPLE_RESULTS.split(", ")])

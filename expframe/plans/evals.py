@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from expframe.operators import chat, costs, evallog, health, records, reports, scoring, widetable
 from expframe.session import fresh_dir, work_dir
+from expframe.sources import export
 from expframe.sources.jsonl import write_records_by_run
 from expframe.sources.tables import Tables
 
@@ -170,6 +171,14 @@ def sample_records(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def export_sample_results(spark: SparkSession, base: str) -> DataFrame:
+    """Every sample's result as Arrow IPC files for other tools, read back from these files."""
+    t = Tables(spark, base)
+    out = fresh_dir(spark, "sample_results")
+    export.publish_arrow_ipc(reports.sample_results(t.eval_log, t.eval_runs, t.price_rates), out)
+    return export.read_published_arrow_ipc(spark, out, reports.SAMPLE_RESULTS)
+
+
 def stringify_nested(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return widetable.stringify_nested(widetable.evals_table(t.eval_log, t.eval_runs, t.price_rates))

@@ -120,6 +120,8 @@ class _ArrowIpcReader(DataSourceReader):
 
     def read(self, partition):
         import pyarrow.ipc as ipc
+        if partition is None:  # an export without rows has no files
+            return
         filesystem, _ = _fs(self.path)
         with filesystem.open_input_file(partition.value) as f:
             reader = ipc.open_file(f)
@@ -171,6 +173,39 @@ def read_arrow_ipc(spark: SparkSession, path: str, schema: str | None = None) ->
     return reader.load(path)
 
 
+def _exports(path: str) -> list[str]:
+    """The complete exports below ``path``, oldest first."""
+    from pyarrow import fs
+    filesystem, root = _fs(path)
+    found = filesystem.get_file_info(fs.FileSelector(root, recursive=False, allow_not_found=True))
+    return sorted(i.base_name for i in found if i.base_name.startswith("export-"))
+
+
+def publish_arrow_ipc(df: DataFrame, path: str) -> str:
+    """Export ``df`` as Arrow IPC files in place of what ``path`` held before; returns their folder.
+
+    Every export gets a folder of its own, ``export-<number>``, that appears when all its files are
+    there. The one with the highest number is valid, so tools that still read an earlier one are not
+    disturbed and nothing of theirs is deleted.
+    """
+    number = max([int(name.removeprefix("export-")) for name in _exports(path)], default=0) + 1
+    staged = f"{path}/_staged-{uuid.uuid4().hex[:12]}"
+    write_arrow_ipc(df, staged)
+    filesystem, root = _fs(path)
+    final = f"export-{number:08d}"
+    filesystem.create_dir(_fs(staged)[1], recursive=True)
+    filesystem.move(_fs(staged)[1], f"{root}/{final}")
+    return f"{path}/{final}"
+
+
+def read_published_arrow_ipc(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The rows of the latest export below ``path``, from its files alone."""
+    exports = _exports(path)
+    if not exports:
+        raise FileNotFoundError(f"no export in {path}")
+    return read_arrow_ipc(spark, f"{path}/{exports[-1]}", schema)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Publish ``df`` as a Parquet table at ``path``, optionally partitioned."""
     w = df.write.mode("overwrite")
