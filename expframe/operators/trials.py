@@ -301,8 +301,8 @@ TRIAL_SUMMARY_SQL = _DUCK_OUTCOMES + _DUCK_SINGLE + """
         where not vnan group by s.trial_id)
 select o.study_id, o.trial_id, o.number, o.state,
   case when so.study_id is not null then o.n_values end::bigint as num_metrics,
-  case when so.study_id is not null then [round(case when so.mn then b.lo else b.hi end, 5)::double]
-       else list_transform(o.final_values, lambda x: round(x, 5)) end as best
+  case when so.study_id is not null then [printf('%.5f', case when so.mn then b.lo else b.hi end)::double]
+       else list_transform(o.final_values, lambda x: printf('%.5f', x)::double) end as best
 from outc o left join so using (study_id) left join b using (trial_id) where o.state = 'COMPLETE'
 """
 
