@@ -2,10 +2,10 @@
 
 import numpy as np
 import pytest
-from compare import duck, rows, sql_rows
 from pyspark.sql import functions as F
 
 from expframe.llm import divergence, negatives
+from tests.compare import duck, rows, sql_rows
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
