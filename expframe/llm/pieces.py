@@ -13,12 +13,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-from expframe.llm.common import map_batches, read_table
+from expframe.llm.common import map_batches, read_table, text_bytes
 
 MARK = "▁"  # stands for a space inside pieces
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
@@ -87,6 +89,11 @@ def _merges(pieces: list[tuple[str, float, int]]) -> list[tuple[str, str]]:
     return [(left, right) for *_, left, right in sorted(found)]
 
 
+def _spans_words(model: PieceModel) -> bool:
+    """Whether some piece reaches over the start of a word."""
+    return any(MARK in piece.lstrip(MARK) for piece, _, kind in model.pieces if kind in (NORMAL, USER_DEFINED))
+
+
 def build_tokenizer(model: PieceModel) -> Tokenizer:
     """The same encoder and decoder as a tokenizers pipeline."""
     unknown = next((i for i, (_, _, kind) in enumerate(model.pieces) if kind == UNKNOWN), None)
@@ -105,8 +112,7 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
     if model.dummy_prefix:
         steps.append(normalizers.Prepend(MARK))
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARK)])
-    inner = any(MARK in piece.lstrip(MARK) for piece, _, kind in model.pieces if kind in (NORMAL, USER_DEFINED))
-    if not inner:  # no piece spans the start of a word, so words can be encoded apart, and their pieces cached
+    if not _spans_words(model):  # words can be encoded apart, and their pieces cached
         tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARK}+[^{MARK}]*|[^{MARK}]+"), "isolated")
     tokenizer.decoder = decoders.Sequence([
         decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(),
@@ -123,32 +129,101 @@ def _coders(content: bytes) -> tuple[Tokenizer, sentencepiece.SentencePieceProce
     return build_tokenizer(read_model(content)), sentencepiece.SentencePieceProcessor(model_proto=content)
 
 
-def encode_pieces(documents: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
+@lru_cache(maxsize=2)
+def _words_stand_alone(content: bytes) -> bool:
+    """Whether the pieces of a text are those of its words, one word after the other.
+
+    So it is if texts are taken as they are, no piece spans the start of a word
+    and a word's first piece can always be told from the bytes before it.
+    """
+    model = read_model(content)
+    plain = not (model.charsmap or model.squeeze_spaces or any(kind == USER_DEFINED for *_, kind in model.pieces))
+    return (plain and model.dummy_prefix and model.byte_fallback and not _spans_words(model)
+            and any(piece == MARK for piece, *_ in model.pieces))
+
+
+def _words(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts with the white space before them, and the number of words before each text.
+
+    Every word starts with the space that parts it from the one before; a text's
+    first word is given one. A single space at the end stays with the last word.
+    """
+    space, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
+    data, offsets = text_bytes(pc.binary_join_element_wise(space, column.cast(pa.large_string()), nothing))
+    start = data == 32
+    start[1:] &= data[:-1] != 32
+    start[offsets[1:] - 1] = False
+    start[offsets[:-1]] = True
+    starts = np.flatnonzero(start)
+    words = pa.LargeStringArray.from_buffers(
+        len(starts), pa.py_buffer(np.append(starts, len(data)).astype(np.int64)), pa.py_buffer(data))
+    return words.dictionary_encode(), np.searchsorted(starts, offsets)
+
+
+def encode_pieces(documents: DataFrame, model: bytes, threads: int = 2, most_words: int = 200_000) -> DataFrame:
     """Every row of ``documents`` with its text's piece ids, and whether they decode to the text.
 
     Adds ``piece_ids``, ``n_pieces``, ``decodes`` (decoding gives the text back)
     and ``parity``: whether the sentencepiece library encodes the text alike. A
     null text counts as empty and has no pieces. Columns named like an added
     one are replaced. Whole texts are encoded, whatever their length.
+
+    Where the model's pieces never depend on the word before, each distinct word
+    is encoded, decoded and compared once; a task remembers up to
+    ``most_words`` of them. A text with a word that fails either comparison is
+    encoded and compared again as a whole.
     """
     added = ["piece_ids", "n_pieces", "decodes", "parity"]
     kept = documents.drop(*added)
     names = kept.columns
     at = names.index("text")
     content = documents.sparkSession.sparkContext.broadcast(model)
+    # The words that this task has seen, their pieces, and whether they passed both comparisons.
+    known: dict[str, int] = {}
+    known_pieces, alike = pa.array([], pa.list_(pa.int32())), np.zeros(0, bool)
 
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
+    def compare(texts: list[str]) -> tuple[pa.Array, list[bool], list[bool]]:
         tokenizer, reference = _coders(content.value)
-        texts = batch.column(at).fill_null("").to_pylist()
         ids = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        decoded = tokenizer.decode_batch(ids, skip_special_tokens=False)
+        decoded = [tokenizer.decode(x, skip_special_tokens=False) for x in ids]  # less work than threads for short texts
         expected = reference.encode(texts, num_threads=1)
+        return (pa.array(ids, pa.list_(pa.int32())), [a == b for a, b in zip(texts, decoded, strict=True)],
+                [a == b for a, b in zip(ids, expected, strict=True)])
+
+    def by_word(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        nonlocal known_pieces, alike
+        words, before = _words(column)
+        distinct = words.dictionary.to_pylist()
+        if len(known) > most_words:
+            known.clear()
+            known_pieces, alike = known_pieces[:0], alike[:0]
+        new = [word for word in distinct if word not in known]
+        if new:
+            known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
+            ids, decodes, parity = compare([word[1:] for word in new])
+            known_pieces = pa.concat_arrays([known_pieces, ids])
+            alike = np.append(alike, np.logical_and(decodes, parity))
+        which = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        pieces = known_pieces.take(pa.array(which))
+        found = pa.ListArray.from_arrays(pieces.offsets.take(pa.array(before)), pieces.flatten())
+        wrong = np.append(0, np.cumsum(~alike[which]))[before]
+        again = np.flatnonzero(np.diff(wrong))
+        decodes, parity = np.ones(len(column), bool), np.ones(len(column), bool)
+        if len(again):
+            ids, decodes[again], parity[again] = compare(column.take(pa.array(again)).to_pylist())
+            place = np.arange(len(column))
+            place[again] = len(column) + np.arange(len(again))
+            found = pa.concat_arrays([found, ids]).take(pa.array(place))
+        return found, decodes, parity
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
+        column = batch.column(at).fill_null("")
+        ids, decodes, parity = (by_word(column) if _words_stand_alone(content.value)
+                                else compare(column.to_pylist()))
         return pa.RecordBatch.from_arrays(
-            [*batch.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int64()),
-             pa.array([a == b for a, b in zip(texts, decoded, strict=True)]),
-             pa.array([a == b for a, b in zip(ids, expected, strict=True)], pa.bool_())],
-            [*names, *added])
+            [*batch.columns, ids, pc.list_value_length(ids).cast(pa.int64()), pa.array(decodes, pa.bool_()),
+             pa.array(parity, pa.bool_())], [*names, *added])
 
     schema = "".join(f"`{c}` {kind}, " for c, kind in kept.dtypes)
     return map_batches(kept, work, f"{schema}piece_ids array<int>, n_pieces long, decodes boolean, parity boolean")

@@ -123,6 +123,17 @@ def test_pieces_match_the_reference_library_and_decode(spark):
     assert [r.decoded for r in got] == [t or "" for t in texts] and all(r.parity and r.decodes for r in got)
 
 
+def test_words_settled_once_give_the_pieces_of_whole_texts(spark):
+    content = pieces.piece_model()
+    tokenizer, _ = pieces._coders(content)
+    texts = ["a b a b", "a  b ", "b ▁ a", "x▁", " a", "a\u3000b a", "", None, "b a\n a"] * 3
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+    for most_words in (0, 200_000):  # forgetting words changes nothing
+        got = pieces.encode_pieces(rows, content, most_words=most_words).orderBy("doc_id").collect()
+        assert [r.piece_ids for r in got] == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert [r.decodes for r in got] == ["▁" not in (t or "") for t in texts] and all(r.parity for r in got)
+
+
 def test_decodes_tells_of_the_decoder_in_use(spark, monkeypatch):
     content = pieces.piece_model()
     _, reference = pieces._coders(content)
