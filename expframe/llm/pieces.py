@@ -130,16 +130,18 @@ def _coders(content: bytes) -> tuple[Tokenizer, sentencepiece.SentencePieceProce
 
 
 @lru_cache(maxsize=2)
-def _words_stand_alone(content: bytes) -> bool:
-    """Whether the pieces of a text are those of its words, one word after the other.
+def _word_starts(content: bytes) -> np.ndarray | None:
+    """By piece id, whether the piece starts a word; None if the pieces of a text aren't those of its words in turn.
 
-    So it is if texts are taken as they are, no piece spans the start of a word
+    They are if texts are taken as they are, no piece spans the start of a word
     and a word's first piece can always be told from the bytes before it.
     """
     model = read_model(content)
     plain = not (model.charsmap or model.squeeze_spaces or any(kind == USER_DEFINED for *_, kind in model.pieces))
-    return (plain and model.dummy_prefix and model.byte_fallback and not _spans_words(model)
-            and any(piece == MARK for piece, *_ in model.pieces))
+    if not (plain and model.dummy_prefix and model.byte_fallback) or _spans_words(model):
+        return None
+    starts = np.array([piece.startswith(MARK) for piece, *_ in model.pieces])
+    return starts if any(piece == MARK for piece, *_ in model.pieces) else None
 
 
 def _words(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -160,7 +162,7 @@ def _words(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode(), np.searchsorted(starts, offsets)
 
 
-def encode_pieces(documents: DataFrame, model: bytes, threads: int = 2, most_words: int = 200_000) -> DataFrame:
+def encode_pieces(documents: DataFrame, model: bytes, threads: int = 2, most_words: int = 500_000) -> DataFrame:
     """Every row of ``documents`` with its text's piece ids, and whether they decode to the text.
 
     Adds ``piece_ids``, ``n_pieces``, ``decodes`` (decoding gives the text back)
@@ -169,7 +171,7 @@ def encode_pieces(documents: DataFrame, model: bytes, threads: int = 2, most_wor
     one are replaced. Whole texts are encoded, whatever their length.
 
     Where the model's pieces never depend on the word before, each distinct word
-    is encoded, decoded and compared once; a task remembers up to
+    is encoded, decoded and compared once, many at a time; a task remembers up to
     ``most_words`` of them. A text with a word that fails either comparison is
     encoded and compared again as a whole.
     """
@@ -190,6 +192,34 @@ def encode_pieces(documents: DataFrame, model: bytes, threads: int = 2, most_wor
         return (pa.array(ids, pa.list_(pa.int32())), [a == b for a, b in zip(texts, decoded, strict=True)],
                 [a == b for a, b in zip(ids, expected, strict=True)])
 
+    def settle(words: list[str]) -> None:
+        """Add new words to the known ones: a thousand as one text, and one by one if that text fails."""
+        nonlocal known_pieces, alike
+        tokenizer, reference = _coders(content.value)
+        plain = [word for word in words if word.count(" ") == 1 < len(word) and MARK not in word]
+        parts = [plain[i:i + 1000] for i in range(0, len(plain), 1000)]
+        texts = ["".join(part)[1:] for part in parts]
+        encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        single = [] if len(plain) == len(words) else list(set(words).difference(plain))
+        added, passed = [known_pieces], [alike]
+        for part, text, found in zip(parts, texts, encoded, strict=True):
+            ids = found.ids
+            flat = np.array(ids, np.int32)
+            first = np.flatnonzero(_word_starts(content.value)[flat])
+            if (len(first) != len(part) or ids != reference.encode(text)
+                    or tokenizer.decode(ids, skip_special_tokens=False) != text):
+                single += part
+                continue
+            known.update(zip(part, range(len(known), len(known) + len(part)), strict=True))
+            added.append(pa.ListArray.from_arrays(pa.array(np.append(first, len(flat)), pa.int32()), pa.array(flat)))
+            passed.append(np.ones(len(part), bool))
+        if single:
+            known.update(zip(single, range(len(known), len(known) + len(single)), strict=True))
+            ids, decodes, parity = compare([word[1:] for word in single])
+            added.append(ids)
+            passed.append(np.logical_and(decodes, parity))
+        known_pieces, alike = pa.concat_arrays(added), np.concatenate(passed)
+
     def by_word(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         nonlocal known_pieces, alike
         words, before = _words(column)
@@ -199,10 +229,7 @@ def encode_pieces(documents: DataFrame, model: bytes, threads: int = 2, most_wor
             known_pieces, alike = known_pieces[:0], alike[:0]
         new = [word for word in distinct if word not in known]
         if new:
-            known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-            ids, decodes, parity = compare([word[1:] for word in new])
-            known_pieces = pa.concat_arrays([known_pieces, ids])
-            alike = np.append(alike, np.logical_and(decodes, parity))
+            settle(new)
         which = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
         pieces = known_pieces.take(pa.array(which))
         found = pa.ListArray.from_arrays(pieces.offsets.take(pa.array(before)), pieces.flatten())
@@ -219,7 +246,7 @@ def encode_pieces(documents: DataFrame, model: bytes, threads: int = 2, most_wor
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
         column = batch.column(at).fill_null("")
-        ids, decodes, parity = (by_word(column) if _words_stand_alone(content.value)
+        ids, decodes, parity = (by_word(column) if _word_starts(content.value) is not None
                                 else compare(column.to_pylist()))
         return pa.RecordBatch.from_arrays(
             [*batch.columns, ids, pc.list_value_length(ids).cast(pa.int64()), pa.array(decodes, pa.bool_()),
