@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
@@ -162,6 +162,22 @@ def _words(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode(), np.searchsorted(starts, offsets)
 
 
+@dataclass
+class _KnownWords:
+    """Words seen so far: their places in ``pieces`` and ``alike``, their piece ids, and whether all comparisons held."""
+
+    places: dict[str, int] = field(default_factory=dict)
+    pieces: pa.Array = field(default_factory=lambda: pa.array([], pa.list_(pa.int32())))
+    alike: np.ndarray = field(default_factory=lambda: np.zeros(0, bool))
+
+    def forget(self) -> None:
+        self.places, self.pieces, self.alike = {}, self.pieces[:0], self.alike[:0]
+
+    def add(self, words: list[str]) -> None:
+        at = len(self.places)
+        self.places.update(zip(words, range(at, at + len(words)), strict=True))
+
+
 def encode_pieces(documents: DataFrame, model: bytes, threads: int = 2, most_words: int = 500_000) -> DataFrame:
     """Every row of ``documents`` with its text's piece ids, and whether they decode to the text.
 
@@ -180,9 +196,7 @@ def encode_pieces(documents: DataFrame, model: bytes, threads: int = 2, most_wor
     names = kept.columns
     at = names.index("text")
     content = documents.sparkSession.sparkContext.broadcast(model)
-    # The words that this task has seen, their pieces, and whether they passed both comparisons.
-    known: dict[str, int] = {}
-    known_pieces, alike = pa.array([], pa.list_(pa.int32())), np.zeros(0, bool)
+    known = _KnownWords()  # each task gets its own
 
     def compare(texts: list[str]) -> tuple[pa.Array, list[bool], list[bool]]:
         tokenizer, reference = _coders(content.value)
@@ -194,14 +208,13 @@ def encode_pieces(documents: DataFrame, model: bytes, threads: int = 2, most_wor
 
     def settle(words: list[str]) -> None:
         """Add new words to the known ones: a thousand as one text, and one by one if that text fails."""
-        nonlocal known_pieces, alike
         tokenizer, reference = _coders(content.value)
         plain = [word for word in words if word.count(" ") == 1 < len(word) and MARK not in word]
         parts = [plain[i:i + 1000] for i in range(0, len(plain), 1000)]
         texts = ["".join(part)[1:] for part in parts]
         encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         single = [] if len(plain) == len(words) else list(set(words).difference(plain))
-        added, passed = [known_pieces], [alike]
+        added, passed = [known.pieces], [known.alike]
         for part, text, found in zip(parts, texts, encoded, strict=True):
             ids = found.ids
             flat = np.array(ids, np.int32)
@@ -210,30 +223,28 @@ def encode_pieces(documents: DataFrame, model: bytes, threads: int = 2, most_wor
                     or tokenizer.decode(ids, skip_special_tokens=False) != text):
                 single += part
                 continue
-            known.update(zip(part, range(len(known), len(known) + len(part)), strict=True))
+            known.add(part)
             added.append(pa.ListArray.from_arrays(pa.array(np.append(first, len(flat)), pa.int32()), pa.array(flat)))
             passed.append(np.ones(len(part), bool))
         if single:
-            known.update(zip(single, range(len(known), len(known) + len(single)), strict=True))
+            known.add(single)
             ids, decodes, parity = compare([word[1:] for word in single])
             added.append(ids)
             passed.append(np.logical_and(decodes, parity))
-        known_pieces, alike = pa.concat_arrays(added), np.concatenate(passed)
+        known.pieces, known.alike = pa.concat_arrays(added), np.concatenate(passed)
 
     def by_word(column: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        nonlocal known_pieces, alike
         words, before = _words(column)
         distinct = words.dictionary.to_pylist()
-        if len(known) > most_words:
-            known.clear()
-            known_pieces, alike = known_pieces[:0], alike[:0]
-        new = [word for word in distinct if word not in known]
+        if len(known.places) > most_words:
+            known.forget()
+        new = [word for word in distinct if word not in known.places]
         if new:
             settle(new)
-        which = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
-        pieces = known_pieces.take(pa.array(which))
+        which = np.fromiter(map(known.places.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        pieces = known.pieces.take(pa.array(which))
         found = pa.ListArray.from_arrays(pieces.offsets.take(pa.array(before)), pieces.flatten())
-        wrong = np.append(0, np.cumsum(~alike[which]))[before]
+        wrong = np.append(0, np.cumsum(~known.alike[which]))[before]
         again = np.flatnonzero(np.diff(wrong))
         decodes, parity = np.ones(len(column), bool), np.ones(len(column), bool)
         if len(again):
