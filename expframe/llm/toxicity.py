@@ -60,32 +60,35 @@ def maximal_segments(scores: list[tuple[int, int, float]]) -> list[tuple[int, in
     scores more than any overlapping one, and none can be made better by
     lengthening or shortening it.
     """
-    found: list[list[float]] = []  # first piece's start, last piece's end, sum before it, sum with it
+    # First piece's start, last piece's end, sum before it, sum with it, and the nearest earlier segment with a
+    # lower sum before it. Following these links passes over every segment once.
+    found: list[tuple[int, int, float, float, int]] = []
     total = 0.0
     for start, end, score in scores:
         before, total = total, total + score
         if score <= 0:
             continue
-        new = [start, end, before, total]
-        while found:
-            left = len(found) - 1
-            while left >= 0 and found[left][2] >= new[2]:
-                left -= 1
-            if left < 0 or found[left][3] >= new[3]:
+        lower = len(found) - 1
+        while True:
+            while lower >= 0 and found[lower][2] >= before:
+                lower = found[lower][4]
+            if lower < 0 or found[lower][3] >= total:
                 break
-            new[0], new[2] = found[left][0], found[left][2]
-            del found[left:]
-        found.append(new)
-    return [(int(a), int(b), right - left) for a, b, left, right in found]
+            start, _, before, _, earlier = found[lower]
+            del found[lower:]
+            lower = earlier
+        found.append((start, end, before, total, lower))
+    return [(int(a), int(b), right - left) for a, b, left, right, _ in found]
 
 
-def token_odds(training: DataFrame, prior: float = 0.5, background: float = 500.0, certain: float = 3.0,
-               most: int = 50_000) -> ToxicityModel:
+def token_odds(training: DataFrame, prior: float = 0.5, background: float = 500.0,
+               certain: float = 3.0) -> ToxicityModel:
     """Learn token log-odds from ``training`` (text, toxic); uncalibrated.
 
     A token counts once per document. Its prior is ``prior`` plus ``background``
     times its share of all counts. Tokens whose log-odds exceed 0 by ``certain``
-    standard deviations are marked, at most the ``most`` surest of them.
+    standard deviations are marked. All of them are kept, so their number is
+    bounded by the words of ``training``, which should be a bounded sample.
     """
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         _, _, _, rows, hashes = _tokens(batch.column(0))
@@ -113,14 +116,15 @@ def token_odds(training: DataFrame, prior: float = 0.5, background: float = 500.
         odds = F.log(t / (all_t + whole - t)) - F.log(c / (all_c + whole - c))
         sure = odds / F.sqrt(1 / t + 1 / c)
         marked = (counts.select("token", "t", "c", odds.alias("odds"), sure.alias("sure"))
-                  .where(F.col("sure") >= certain).orderBy(F.desc("sure"), "token").limit(most).collect())
+                  .where(F.col("sure") >= certain).drop("sure").toArrow())
     finally:
         counts.unpersist()
-    rest_t, rest_c = all_t - sum(r.t for r in marked), all_c - sum(r.c for r in marked)
-    tokens = np.array([r.token for r in marked], np.int64).view(np.uint64)
+    tokens, in_toxic, in_clean, weights = (marked[name].to_numpy() for name in ("token", "t", "c", "odds"))
+    tokens = tokens.view(np.uint64)
     order = np.argsort(tokens)
+    rest_t, rest_c = all_t - in_toxic.sum(), all_c - in_clean.sum()
     other = min(-1e-3, np.log(max(rest_t, 1) / all_t) - np.log(max(rest_c, 1) / all_c))
-    return ToxicityModel(tokens[order], np.array([r.odds for r in marked])[order], float(other))
+    return ToxicityModel(tokens[order], weights[order], float(other))
 
 
 def toxic_segments(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -128,8 +132,9 @@ def toxic_segments(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     ``segments`` lists start and end (in UTF-8 bytes of the text) and score, in
     text order. Null, empty and clean texts have none, and a best score of 0.
+    Columns named like an added one are replaced.
     """
-    keep = [c for c in documents.columns if c != "text"]
+    keep = [c for c in documents.columns if c not in ("text", "n_tokens", "best", "segments")]
     broadcast = documents.sparkSession.sparkContext.broadcast(model)
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
 
