@@ -1,10 +1,11 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped into lines, one for each block of the page. Lines in menus,
-adverts, forms and the like weigh nothing, nor do lines outside the article
-where the page marks one. Over the others, text lengths are summed in a sliding
-window of lines: the main text starts where the sum surges. From there on, all
-lines that weigh something belong to it.
+adverts, forms and the like are left out, and so are lines outside the article
+where the page marks one that holds most of its text. Elsewhere text lengths are
+summed in a sliding window of lines, where lines of mere links weigh nothing:
+text between two points where the sum dives to nothing belongs to the main text
+if the sum surges in between.
 """
 
 from __future__ import annotations
@@ -30,13 +31,17 @@ SIDE_ROLES = frozenset("alert banner complementary contentinfo dialog form menu
 SIDE_WORDS = frozenset("""ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
     cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice notices pagination popup promo
     promotion related replies respond share sharing sidebar social sponsor sponsored subscribe widget""".split())
+# First words of class names that describe a page's layout, as in "has-sidebar", and say nothing of the element itself.
+LAYOUT_WORDS = frozenset("has hide is layout no not show with without".split())
 ARTICLE = frozenset({"article", "main"})
 
+# An unclosed tag or comment reaches to the end of the page. A tag with quoted attributes ends at the next "<" at the
+# latest, so however the quotes fall, the page is read a fixed number of times at most.
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|textarea|xmp)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-    |<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^'">]|"[^"]*"|'[^']*')*+)>
-    |<(?P<close2>/?)(?P<name2>[a-zA-Z][^\s/>]*)[^>]*>
-    |<[!?/][^>]*>""", re.S | re.I | re.X)
+    |<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^'"<>]++|"[^"]*"|'[^']*')*+)>
+    |<(?P<close2>/?)(?P<name2>[a-zA-Z][^\s/>]*+)[^>]*+(?:>|\Z)
+    |<[!?/][^>]*+(?:>|\Z)""", re.S | re.I | re.X)
 _MARKS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORDS = re.compile(r"[A-Za-z][a-z]*")
 
@@ -49,24 +54,34 @@ def _is_side(name: str, attributes: str, in_article: bool) -> bool:
         if key.lower() == "role":
             if value.lower() in SIDE_ROLES:
                 return True
-        elif name not in ("html", "body") and any(w.lower() in SIDE_WORDS for w in _WORDS.findall(value)):
-            return True
+        elif name not in ("html", "body", "main") and any(w.lower() in SIDE_WORDS for w in _WORDS.findall(value)):
+            if any(_names_side(one) for one in value.split()):
+                return True
     return False
 
 
-def page_lines(page: str) -> list[tuple[str, bool, bool]]:
-    """The page's blocks in order: text, whether it stands in side matter, whether in an article."""
-    lines: list[tuple[str, bool, bool]] = []
+def _names_side(class_name: str) -> bool:
+    words = [w.lower() for w in _WORDS.findall(class_name)]
+    return bool(words) and words[0] not in LAYOUT_WORDS and not SIDE_WORDS.isdisjoint(words)
+
+
+def page_lines(page: str) -> list[tuple[str, bool, bool, bool]]:
+    """The page's blocks in order: text, whether it stands in side matter, whether in an article, whether all is links."""
+    lines: list[tuple[str, bool, bool, bool]] = []
     text: list[str] = []
     open_: list[tuple[str, bool, bool]] = []  # elements that are open: name, side matter, article
     count = {"side": 0, "article": 0}
     names: dict[str, int] = {}
+    in_link = False
+    only_links = True  # so far in this line
 
     def end_line() -> None:
+        nonlocal only_links
         line = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if line:
-            lines.append((line, count["side"] > 0, count["article"] > 0))
+            lines.append((line, count["side"] > 0, count["article"] > 0, only_links))
+        only_links = True
 
     def leave() -> None:
         name, side, article = open_.pop()
@@ -76,11 +91,15 @@ def page_lines(page: str) -> list[tuple[str, bool, bool]]:
 
     at = 0
     for m in _TOKEN.finditer(page):
-        text.append(page[at:m.start()])
+        piece = page[at:m.start()]
+        text.append(piece)
+        only_links = only_links and (in_link or not piece or piece.isspace())
         at = m.end()
         name = (m["name"] or m["name2"] or "").lower()
         if not name:
             continue
+        if name == "a":
+            in_link = not (m["close"] or m["close2"])
         if name == "br":
             text.append("\n")
         closing = bool(m["close"] or m["close2"])
@@ -109,11 +128,15 @@ def page_lines(page: str) -> list[tuple[str, bool, bool]]:
             while names.get("head"):
                 leave()
         article = name in ARTICLE
+        if name == "main" and name not in names:  # what holds the page's main part is no side matter, whatever its class
+            open_[:] = [(outer, False, inside) for outer, _, inside in open_]
+            count["side"] = 0
         open_.append((name, side, article))
         names[name] = names.get(name, 0) + 1
         count["side"] += side
         count["article"] += article
     text.append(page[at:])
+    only_links = only_links and (in_link or at == len(page))
     end_line()
     return lines
 
@@ -121,21 +144,31 @@ def page_lines(page: str) -> list[tuple[str, bool, bool]]:
 def main_text(page: str | None, window: int = 3, surge: int = 80) -> str:
     """The main text of one page: its blocks joined by an empty line, or "" if it has none.
 
-    Windows of ``window`` lines are summed. The text starts at the first line of
-    a window that reaches ``surge`` characters (or a fifth of the page's highest
-    sum, if that is less). Later lines stay however short they are, unless they
-    are side matter. Where the page marks an article, its tags alone decide.
+    Side matter is left out. Where the page marks articles that hold at least
+    half of the other text, their lines alone are kept, and all of them.
+    Otherwise windows of ``window`` lines are summed, in which lines of mere links
+    weigh nothing. That many such lines in a row, as in a menu, part the page into
+    stretches. A stretch is main text if one of its windows reaches ``surge``
+    characters (or a fifth of the page's highest sum, if that is less). Then it is
+    kept from its first to its last line that weighs something, however short.
     """
-    lines = page_lines(page or "")
-    marked = any(article and not side for _, side, article in lines)
-    weights = [0 if side or marked and not article else len(line) for line, side, article in lines]
+    lines = [(line, article, link) for line, side, article, link in page_lines(page or "") if not side]
+    marked = [line for line, article, _ in lines if article]
+    if sum(map(len, marked)) * 2 >= sum(len(line) for line, *_ in lines):
+        return "\n\n".join(marked)
+    weights = [0 if link else len(line) for line, _, link in lines]
     sums = [sum(weights[i:i + window]) for i in range(len(weights))]
-    least = 1 if marked else min(surge, max(sums, default=0) / 5)
-    kept, inside = [], False
-    for (line, _, _), weight, total in zip(lines, weights, sums, strict=True):
-        inside = inside or total >= least > 0
-        if inside and weight:
-            kept.append(line)
+    least = min(surge, max(sums) / 5)
+    kept: list[str] = []
+    start = end = highest = 0
+    for i, total in enumerate([*sums, 0]):
+        highest = max(highest, total)
+        if total and weights[i]:
+            start, end = (start if end > start else i), i + 1
+        if not total:  # the sum dives: neither this line nor the next ones weigh anything
+            if highest >= least:
+                kept += [line for line, *_ in lines[start:end]]
+            start = end = highest = 0
     return "\n\n".join(kept)
 
 

@@ -48,6 +48,41 @@ def test_main_text_of_made_up_pages():
     assert html.main_text("text only") == "text only"
 
 
+def test_the_article_is_kept_whatever_wraps_it():
+    text = "Words of an article that is long enough to stand out from what is around it. " * 2
+    text = text.strip()
+    assert html.main_text(f'<div class="layout has-sidebar"><article><p>{text}</p></article></div>') == text
+    assert html.main_text(f'<main class="no-comments"><p>{text}</p></main>') == text
+    assert html.main_text(f'<div class="menu"><main><p>{text}</p></main></div>') == text
+    assert html.main_text(f"<h1>Title</h1><p>by A</p><p>May</p><p>4 min</p><p>{text}</p>").startswith("Title\n\nby A")
+    assert text in html.main_text(f"<article>Teaser</article><div><p>{text}</p><p>{text}</p></div>")
+    assert html.main_text(f'<main><p>{text}</p></main><div class="user-comments"><article>Hm</article></div>') == text
+
+
+def test_main_text_of_unmarked_pages_by_brute_force():
+    rng = random.Random(3)
+    for _ in range(300):
+        sizes = [rng.choice([0, 0, 0, 5, 20, 90]) for _ in range(rng.randint(0, 25))]
+        page = "".join(f"<p>{i:02}{'x' * (n - 2)}</p>" if n else f"<p><a>{i:02}</a></p>" for i, n in enumerate(sizes))
+        highest = max((sum(sizes[i:i + 3]) for i in range(len(sizes))), default=0)
+        stretches: list[list[int]] = []
+        for i, n in enumerate(sizes):
+            if n and (not stretches or i - stretches[-1][-1] > 3):
+                stretches.append([])
+            if n:
+                stretches[-1].append(i)
+        kept = [i for lines in stretches for i in range(lines[0], lines[-1] + 1)
+                if max(sum(sizes[a:a + 3]) for a in range(lines[0], lines[-1] + 1)) >= min(80, highest / 5)]
+        expected = [f"{i:02}{'x' * (sizes[i] - 2)}" for i in kept if highest]
+        assert html.main_text(page) == "\n\n".join(expected)
+
+
+def test_unclosed_tags_are_read_once():
+    for piece in ("<a ", '<a ">"', "</", "<!x", "<a<", "<script ", "<nav><main>"):
+        found = html.main_text("text" + piece * (1_000_000 // len(piece)))  # hours if each were read to the end
+        assert found.rstrip('"') == "text"  # quotes after a closed tag are text
+
+
 def test_quality_counts_and_held_out_labels(spark, folder):
     assert quality.text_counts(b"a b c\n \na b c\nd a b c") == (10, 1, 9)
     assert quality.text_counts(b"") == (0, 0, 0)
@@ -78,6 +113,22 @@ def test_segments_are_the_best_ones():
         assert all(b <= c for (_, b, _), (c, _, _) in zip(found, found[1:], strict=False))
 
 
+def test_segments_equal_the_recursive_definition():
+    def expected(scores, at=0):  # the best run, then the same on both sides of it
+        runs = [(sum(scores[a:b]), a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+        total, a, b = max(runs, default=(0, 0, 0))
+        if total <= 0:
+            return []
+        return [*expected(scores[:a], at), (at + a, at + b), *expected(scores[b:], at + b)]
+    rng = random.Random(2)
+    for _ in range(300):
+        scores = [rng.uniform(-3, 3) for _ in range(rng.randint(0, 14))]
+        found = toxicity.maximal_segments([(i, i + 1, s) for i, s in enumerate(scores)])
+        assert [(a, b) for a, b, _ in found] == expected(scores)
+    isolated = [piece for i in range(200_000) for piece in ((0, 0, -5.0), (i, i + 1, 1.0))]
+    assert len(toxicity.maximal_segments(isolated)) == 200_000  # hours if each looked back over all others
+
+
 def test_held_out_toxicity(spark, folder):
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     got = toxicity.document_toxicity(spark, folder).join(labels, "doc_id").collect()
