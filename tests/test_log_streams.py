@@ -2,6 +2,9 @@
 
 import glob
 
+from pyspark.sql import functions as F
+
+from expframe.sources import evallog
 from expframe.sources.tables import SCHEMAS
 from expframe.streaming import jobs
 
@@ -26,3 +29,11 @@ def test_a_batch_gives_each_run_one_file_and_repeats_nothing(spark, tmp_path):
     # three runs in two batches; a run at the border of two tasks has a file from each
     assert len(glob.glob(f"{clean}/run_id=*/*/*.parquet")) <= 2 * (3 + 8)
     assert len(glob.glob(f"{bad}/*/*.parquet")) <= 2 * 8
+
+
+def test_ingestion_makes_no_folders_for_runs_without_invalid_lines(spark, tmp_path):
+    clean, bad = str(tmp_path / "clean"), str(tmp_path / "bad")
+    lines = _lines(spark).where((F.col("run_id") == "r0") | (F.col("line_no") % 10 != 0))
+    assert evallog.ingest_eval_log(lines, clean, bad).count() == 3 * 54
+    assert evallog.read_quarantine(spark, bad).count() == 6
+    assert len(glob.glob(f"{bad}/run_id=*")) == 1
