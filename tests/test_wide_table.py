@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from expframe.operators import widetable
 from expframe.plans import evals
+from expframe.sources.tables import SCHEMAS
 from tests.compare import canon, rows, same
 
 FOLDERS = ["sf0.001", "odd"]
@@ -34,3 +36,13 @@ def test_wide_table_matches_its_parts(spark, data_dir, folder):
     assert same(got, want)
     assert wide.count() == wide.select(*key).distinct().count()
     wide.unpersist()
+
+
+def test_transcripts_are_made_after_the_join_with_run_settings(spark):
+    tables = [spark.createDataFrame([], SCHEMAS[name]) for name in ("eval_log", "eval_runs")]
+    rates = spark.createDataFrame([(1, "m", 0.5)], SCHEMAS["price_rates"])
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    plan = widetable.evals_table(*tables, rates)._jdf.queryExecution().analyzed().toString()
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    above, below = plan.split("Join", 1)
+    assert "AS html#" in above and "AS html#" not in below
