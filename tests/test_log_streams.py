@@ -1,5 +1,6 @@
 """Logs and metric histories that arrive in parts: few files, no repeats, one sorted pass."""
 
+import datetime
 import glob
 
 from pyspark.sql import functions as F
@@ -37,3 +38,30 @@ def test_ingestion_makes_no_folders_for_runs_without_invalid_lines(spark, tmp_pa
     assert evallog.ingest_eval_log(lines, clean, bad).count() == 3 * 54
     assert evallog.read_quarantine(spark, bad).count() == 6
     assert len(glob.glob(f"{bad}/run_id=*")) == 1
+
+
+START = datetime.datetime(2026, 5, 1)
+
+
+def _sweep(spark, n_trials=7):
+    """Made-up trials of one study that minimizes its loss; the last one is still running and always worse."""
+    trials = spark.createDataFrame([(t, 1, t, f"run{t}", "finished" if t < n_trials - 1 else "running", None, None, None)
+                                    for t in range(n_trials)], SCHEMAS["trials"])
+    studies = spark.createDataFrame([(1, [("loss", "minimize")])],
+                                    "study_id long, objectives array<struct<name:string,goal:string>>")
+    history = spark.createDataFrame([(f"run{t}", step, "loss", float(t), START) for t in range(n_trials) for step in range(3)],
+                                    SCHEMAS["metric_history"])
+    return history, trials, studies
+
+
+def test_progress_does_not_depend_on_the_order_of_equal_times(spark, tmp_path):
+    _, trials, studies = _sweep(spark)
+    got = []
+    for order in ((1.0, 2.0), (2.0, 1.0)):
+        landing, out, checkpoint = (str(tmp_path / f"{name}{order[0]}") for name in ("landing", "out", "checkpoint"))
+        for value in order:
+            part = spark.createDataFrame([("run1", 5, "loss", value, START)], SCHEMAS["metric_history"])
+            part.coalesce(1).write.mode("append").parquet(landing)
+            jobs.trial_progress_stream(spark, landing, trials, studies, out, checkpoint)
+        got += [tuple(r) for r in jobs.read_trial_progress(spark, out).collect()]
+    assert got == [(1, 1, 1, 5, 2.0, 1.0)] * 2
