@@ -65,3 +65,17 @@ def test_progress_does_not_depend_on_the_order_of_equal_times(spark, tmp_path):
             jobs.trial_progress_stream(spark, landing, trials, studies, out, checkpoint)
         got += [tuple(r) for r in jobs.read_trial_progress(spark, out).collect()]
     assert got == [(1, 1, 1, 5, 2.0, 1.0)] * 2
+
+
+def test_alerts_number_the_history_once(spark, tmp_path, monkeypatch):
+    history, trials, studies = _sweep(spark)
+    calls, number = [], jobs.metric_history_steps
+    monkeypatch.setattr(jobs, "metric_history_steps", lambda *tables: calls.append(1) or number(*tables))
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    for step in (2, 0, 1):
+        history.where(F.col("_step") == step).coalesce(1).write.mode("append").parquet(landing)
+        jobs.prune_alerts_stream(spark, landing, history, trials, studies, out, checkpoint)
+    assert len(calls) == 3
+    assert [tuple(r) for r in jobs.read_prune_alerts(spark, out).collect()] == [(1, 6, 0, 6.0, 2.5)]
+    written = spark.read.parquet(out).orderBy("revision").select("step", "revision").collect()
+    assert [tuple(r) for r in written] == [(2, 0), (0, 1)]
