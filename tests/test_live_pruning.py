@@ -69,3 +69,19 @@ def test_alerts_follow_late_rows(spark, tmp_path, seed):
     revisions = spark.read.parquet(f"{out}/alerts").count()
     live.live_pruning_stream(spark, landing, trial_table, studies, out, checkpoint)
     assert spark.read.parquet(f"{out}/alerts").count() == revisions
+
+
+def test_steps_may_go_on_in_the_next_batch_of_rows(spark):
+    trials, history = _sweeps(3)
+    studies = spark.createDataFrame([(0, [("loss", "minimize")]), (1, [("loss", "maximize")])],
+                                    "study_id long, objectives array<struct<name:string,goal:string>>")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "3")
+    try:
+        losing = live.first_losing_values(spark.createDataFrame(history, SCHEMAS["metric_history"]),
+                                          spark.createDataFrame(trials, SCHEMAS["trials"]), studies)
+        got = {r.trial_id: tuple(r) for r in losing.collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert got and got == _plain(trials, history, [True, False])
