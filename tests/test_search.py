@@ -41,6 +41,14 @@ def test_held_parameters_equal_trials_of_the_reduced_space(spark):
     assert sum(_params(got.where("sampler = 'grid'")).values()) == 4
 
 
+def test_trials_of_several_seeds_are_drawn_at_once(spark):
+    space = json.dumps({"parameters": SPACE})
+    studies = _studies(spark, (1, None, space, 3), (2, None, space, 2))
+    both = search.random_trials(studies.withColumn("draw", F.explode(F.array(F.lit(5), F.lit(6)))), seed="draw")
+    want = [(seed, *r) for seed in (5, 6) for r in search.random_trials(studies, seed=seed).collect()]
+    assert sorted((r.draw, r.study_id, r.idx, r.params) for r in both.collect()) == sorted(want)
+
+
 def test_grid_of_a_wholly_held_space_is_one_point(spark):
     studies = _studies(spark, (1, None, '{"parameters": {"lr": {"min": 0.1, "max": 0.2}}}', 2))
     counts = {r.sampler: r["count"] for r in search.fixed_param_trials(studies, {"lr": 0.1}).groupBy("sampler").count().collect()}
